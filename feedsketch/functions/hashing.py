@@ -18,7 +18,7 @@ from __future__ import annotations
 import hashlib
 from functools import lru_cache
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MERSENNE_PRIME = 2**31 - 1
@@ -43,23 +43,37 @@ def key_digest_parts(key: Column, seed: int) -> tuple[Column, Column]:
 
 
 def hash_family(u: Column, v: Column, seed: int, count: int) -> Column:
-    """array<long> of the ``count`` hash values of a key digested to (u, v)."""
-    coeffs = F.array(
+    """array<long> of the ``count`` hash values of a key digested to (u, v).
+
+    The array is built from one expression per hash, so ``u`` and ``v`` are
+    referenced many times and the optimizer keeps the digest in a separate
+    projection: each key is digested once, not once per hash.
+    """
+    prime = F.lit(MERSENNE_PRIME)
+    return F.array(
         *[
-            F.struct(F.lit(a).cast("long").alias("a"), F.lit(b).cast("long").alias("b"),
-                     F.lit(c).cast("long").alias("c"))
+            F.pmod(F.lit(a) * u + F.lit(b) * v + F.lit(c), prime)
             for a, b, c in hash_coefficients(seed, count)
         ]
     )
-    return F.transform(coeffs, lambda k: F.pmod(k["a"] * u + k["b"] * v + k["c"], F.lit(MERSENNE_PRIME)))
 
 
 def key_hashes(key: Column, seed: int, count: int) -> Column:
-    """array<long> of the ``count`` hash values of ``key``."""
+    """array<long> of the ``count`` hash values of ``key``.
+
+    Prefer ``with_key_hashes`` on a DataFrame: it digests each row once.
+    """
     u, v = key_digest_parts(key, seed)
     return hash_family(u, v, seed, count)
 
 
+def with_key_hashes(df: DataFrame, key: str, seed: int, count: int, name: str = "_hashes") -> DataFrame:
+    """Add ``name``: the ``count`` hash values of column ``key``, digesting each row once."""
+    u, v = key_digest_parts(F.col(key), seed)
+    digested = df.withColumn("_u", u).withColumn("_v", v)
+    return digested.withColumn(name, hash_family(F.col("_u"), F.col("_v"), seed, count)).drop("_u", "_v")
+
+
 def python_key_hashes(key, seed: int, count: int) -> list[int]:
     """The same family evaluated in Python, for small checks."""
     digest = hashlib.md5(f"{seed}:{key}".encode()).hexdigest()

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedsketch.functions.hashing import key_hashes
+from feedsketch.functions.hashing import with_key_hashes
 from feedsketch.operators.ranking import by_count_then_key, top_k
 from feedsketch.operators.scan import prefix_scan
 
@@ -27,10 +27,14 @@ def cms_shape(eps: float, delta: float) -> tuple[int, int]:
     return math.ceil(math.log(1.0 / delta)), math.ceil(math.e / eps)
 
 
-def cms_columns(key: Column, eps: float, delta: float, seed: int) -> Column:
-    """array<int> of the key's column in each row of the sketch."""
+def with_cms_positions(df: DataFrame, key: str, eps: float, delta: float, seed: int) -> DataFrame:
+    """Add ``row, col`` rows: one per sketch row, the key's column in it (posexplode)."""
     depth, width = cms_shape(eps, delta)
-    return F.transform(key_hashes(key, seed, depth), lambda h: F.pmod(h, F.lit(width)).cast("int"))
+    hashed = with_key_hashes(df, key, seed, depth)
+    cols = [c for c in df.columns]
+    return hashed.select(
+        *cols, F.posexplode(F.transform("_hashes", lambda h: F.pmod(h, F.lit(width)).cast("int"))).alias("row", "col")
+    )
 
 
 def exact_counts(df: DataFrame, key: str, by: Sequence[str], name: str = "n") -> DataFrame:
@@ -43,10 +47,7 @@ def cms_cells_from_counts(
     seed: int = 1, n: str = "n",
 ) -> DataFrame:
     """Count-Min cells from pre-counted keys: ``by..., row, col, n``."""
-    exploded = counts.select(
-        *by, F.col(n).alias("_n"),
-        F.posexplode(cms_columns(F.col(key), eps, delta, seed)).alias("row", "col"),
-    )
+    exploded = with_cms_positions(counts.select(*by, key, F.col(n).alias("_n")), key, eps, delta, seed)
     return (
         exploded.groupBy(*by, "row", "col")
         .agg(F.sum("_n").alias("n"))
@@ -79,9 +80,7 @@ def cms_estimate(
 
     ``probes`` holds ``by..., key`` rows; a cell missing from ``cells`` is 0.
     """
-    positions = probes.select(
-        *by, key, F.posexplode(cms_columns(F.col(key), eps, delta, seed)).alias("row", "col")
-    )
+    positions = with_cms_positions(probes.select(*by, key), key, eps, delta, seed)
     joined = positions.join(cells, [*by, "row", "col"], "left")
     return joined.groupBy(*by, key).agg(F.min(F.coalesce(F.col("n"), F.lit(0))).cast("long").alias(name))
 
@@ -128,48 +127,131 @@ def carry_forward(changes: DataFrame, keys: Sequence[str], bucket: str, index: D
     return expanded.join(index.select(bucket, "idx"), "idx").drop("idx")
 
 
-def top_overall(
-    counts: DataFrame, key: str, bucket: str, k: int, block: Column, margin: Column | None = None,
+def _merge_top(entries: Column, k: int) -> Column:
+    """The k best distinct keys of an array of ``struct(neg_n, key)`` entries.
+
+    Entries sort by count descending then key ascending; a key's first
+    entry is its largest count, later ones are skipped.
+    """
+    ordered = F.sort_array(entries)
+    empty = F.array().cast("array<struct<neg_n:bigint,key:bigint>>")
+    return F.aggregate(
+        ordered,
+        empty,
+        lambda acc, x: F.when(
+            (F.size(acc) >= k) | F.exists(acc, lambda y: y["key"] == x["key"]), acc
+        ).otherwise(F.concat(acc, F.array(x))),
+    )
+
+
+def running_top_k(
+    counts: DataFrame, key: str, bucket: str, k: int, block: Column, block_buckets: int = 128
 ) -> DataFrame:
-    """Top ``k`` keys by count so far after every non-empty bucket.
-
-    ``counts`` holds ``bucket, key, n`` for the active keys of each bucket.
-    Keys absent from a bucket keep their totals.  Returns ``bucket, key,
-    n_overall, lower``: every key that can be in the top k at that bucket,
-    with its running count; rank the result with ``top_k``.
-
-    A key whose count is below the k-th largest count at a bucket cannot be
-    in that bucket's top k.  A lower bound for that k-th count, valid from
-    then on because counts never fall, is the k-th largest running count
-    among the keys active in any bucket so far.  Only keys at or above the
-    bound (minus ``margin``, a per-bucket slack column of ``idx``-joined
-    buckets) are carried forward through the buckets in which they are
-    idle, instead of every key through every bucket.
+    """Top ``k`` keys by count so far after every non-empty bucket: ``bucket, rank, key, n``.
+
+    ``counts`` holds ``bucket, key, n`` for the keys active in each bucket;
+    idle keys keep their totals.  Counts only grow, so a key in the top k
+    after bucket B is in the top k of the keys active in its own last bucket
+    before B, with its running count then.  The top k so far is therefore
+    the top k of the merged per-bucket top-k lists up to B (a key's latest,
+    largest count winning), an associative merge that is scanned in blocks
+    of ``block_buckets`` buckets: within a block, then across block
+    summaries.  No key is carried through buckets where it is idle.
     """
     run = running_counts(counts, key, bucket)
-    # k-th largest running count among the keys active in each bucket.
-    kth = (
-        top_k(run, [bucket], by_count_then_key("n_overall", key), k)
-        .where(F.col("rank") == k)
-        .select(bucket, F.col("n_overall").alias("_kth"))
+    local = top_k(run, [bucket], by_count_then_key("n_overall", key), k)
+    entry = F.struct((-F.col("n_overall")).cast("long").alias("neg_n"), F.col(key).cast("long").alias("key"))
+    per_bucket = local.groupBy(bucket).agg(F.collect_list(entry).alias("_top"))
+    index = bucket_index(per_bucket.select(bucket), bucket, block)
+    per_bucket = per_bucket.join(index.select(bucket, "idx"), bucket).withColumn(
+        "_blk", F.floor(F.col("idx") / F.lit(block_buckets)))
+    inside = Window.partitionBy("_blk").orderBy("idx").rowsBetween(Window.unboundedPreceding, 0)
+    per_bucket = per_bucket.withColumn("_prefix", _merge_top(F.flatten(F.collect_list("_top").over(inside)), k))
+    last_in_block = Window.partitionBy("_blk").orderBy(F.col("idx").desc())
+    blocks = (
+        per_bucket.withColumn("_last", F.row_number().over(last_in_block) == 1)
+        .where("_last").select("_blk", F.col("_prefix").alias("_summary"))
     )
-    buckets = counts.select(bucket).distinct()
-    bound = buckets.join(kth, bucket, "left").withColumn("_kth", F.coalesce("_kth", F.lit(0)))
-    bound = prefix_scan(bound, bucket, block, {"_kth": "max"}).select(bucket, F.col("_kth_run").alias("lower"))
-    index = bucket_index(buckets, bucket, block).join(bound, bucket)
-    if margin is not None:
-        index = index.withColumn("lower", F.col("lower") - margin)
-    # Keep activity rows that are candidates in their own bucket.
+    # One row per block: a short, bounded scan.
+    before = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("_blk", _merge_top(F.flatten(F.collect_list("_summary").over(before)), k).alias("_off"))
+    merged = per_bucket.join(blocks, "_blk").select(
+        bucket, _merge_top(F.concat(F.coalesce("_off", F.array()), F.col("_prefix")), k).alias("_top"))
+    return merged.select(bucket, F.posexplode("_top").alias("_pos", "_e")).select(
+        bucket, (F.col("_pos") + 1).cast("int").alias("rank"),
+        F.col("_e.key").alias(key), (-F.col("_e.neg_n")).cast("long").alias("n"))
+
+
+def candidates_above(
+    counts: DataFrame, key: str, bucket: str, threshold: DataFrame, index: DataFrame, block_buckets: int = 64,
+) -> DataFrame:
+    """Every (bucket, key) whose count so far is at least that bucket's threshold.
+
+    ``threshold`` holds ``bucket, threshold``; ``index`` is ``bucket_index``.
+    Each running count holds from its bucket until the key's next active
+    bucket.  Spans are first cut to the blocks of ``block_buckets`` buckets
+    whose smallest threshold the count reaches, then to single buckets, so
+    keys far below the thresholds are not carried through every bucket.
+    Returns ``bucket, key, n_overall``.
+    """
+    thr = index.join(threshold, bucket).withColumn("_blk", F.floor(F.col("idx") / F.lit(block_buckets)))
+    blk_min = thr.groupBy("_blk").agg(F.min("threshold").alias("_blk_min"))
     w = Window.partitionBy(key).orderBy("idx")
-    run = (
-        run.join(index.select(bucket, "idx", "last_idx", "lower"), bucket)
-        .withColumn("_next", F.lead("idx").over(w))
-        .where(F.col("n_overall") >= F.col("lower"))
-        .withColumn("_end", F.coalesce(F.col("_next") - 1, F.col("last_idx")))
+    spans = (
+        running_counts(counts, key, bucket)
+        .join(index, bucket)
+        .withColumn("_end", F.coalesce(F.lead("idx").over(w) - 1, F.col("last_idx")))
+        .select(key, "n_overall", "idx", "_end")
+    )
+    by_block = spans.select(
+        key, "n_overall", "idx", "_end",
+        F.explode(F.sequence(F.floor(F.col("idx") / block_buckets), F.floor(F.col("_end") / block_buckets))).alias("_blk"),
+    ).join(blk_min, "_blk").where(F.col("n_overall") >= F.col("_blk_min"))
+    by_bucket = by_block.select(
+        key, "n_overall",
+        F.explode(F.sequence(F.greatest(F.col("idx"), F.col("_blk") * block_buckets),
+                             F.least(F.col("_end"), F.col("_blk") * block_buckets + block_buckets - 1))).alias("idx"),
     )
-    expanded = run.select(key, "n_overall", F.explode(F.sequence(F.col("idx"), F.col("_end"))).alias("idx"))
     return (
-        expanded.join(index.select(bucket, "idx", "lower"), "idx")
-        .where(F.col("n_overall") >= F.col("lower"))
-        .select(bucket, key, "n_overall", "lower")
+        by_bucket.join(thr.select("idx", bucket, "threshold"), "idx")
+        .where(F.col("n_overall") >= F.col("threshold"))
+        .select(bucket, key, "n_overall")
+    )
+
+
+def cumulative_cells(cells: DataFrame, bucket: str) -> DataFrame:
+    """Running cell sums: ``bucket, row, col, n`` where ``n`` counts all buckets up to this one.
+
+    Rows exist only where a cell changed; the window is partitioned by cell,
+    so its size is the number of buckets, whatever the data volume.
+    """
+    w = Window.partitionBy("row", "col").orderBy(bucket).rowsBetween(Window.unboundedPreceding, 0)
+    return cells.select(bucket, "row", "col", F.sum("n").over(w).cast("long").alias("n"))
+
+
+def cms_running_estimate(
+    cumulative: DataFrame, probes: DataFrame, key: str, bucket: str, eps: float = 0.01,
+    delta: float = 1e-10, seed: int = 1, name: str = "estimate",
+) -> DataFrame:
+    """Estimate of ``key`` from the merged sketch of all buckets up to ``bucket``.
+
+    ``probes`` holds ``bucket, key`` rows; ``cumulative`` is ``cumulative_cells``.
+    Each probe cell takes the latest cumulative value at or before its
+    bucket: an as-of lookup done as one window per cell over the union of
+    cell changes and probes.
+    """
+    positions = with_cms_positions(probes.select(bucket, key), key, eps, delta, seed)
+    changes = cumulative.select(
+        bucket, F.lit(None).cast(probes.schema[key].dataType).alias(key), "row", "col",
+        F.lit(0).alias("_kind"), F.col("n").alias("_value"),
+    )
+    asked = positions.select(bucket, key, "row", "col", F.lit(1).alias("_kind"),
+                             F.lit(None).cast("long").alias("_value"))
+    w = Window.partitionBy("row", "col").orderBy(bucket, "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    looked_up = (
+        changes.unionByName(asked)
+        .withColumn("_asof", F.last("_value", ignorenulls=True).over(w))
+        .where(F.col("_kind") == 1)
     )
+    return looked_up.groupBy(bucket, key).agg(
+        F.min(F.coalesce(F.col("_asof"), F.lit(0))).cast("long").alias(name))
