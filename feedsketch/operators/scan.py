@@ -9,7 +9,7 @@ The work spreads over as many tasks as there are blocks.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,29 +23,34 @@ def prefix_scan(
     block: Column,
     columns: Mapping[str, str],
     suffix: str = "_run",
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``<col><suffix>``: the aggregate of ``col`` over all rows up to this one.
 
     ``columns`` maps column name to ``"sum"``, ``"max"`` or ``"min"``.  Rows
     are ordered by ``order``; ``block`` must be a non-decreasing function of
     it.  Rows with equal ``order`` values must be unique (pre-aggregate
-    first).
+    first).  With ``by``, each group is scanned separately.
     """
+    by = list(by)
     blocked = df.withColumn("_block", block)
-    totals = blocked.groupBy("_block").agg(
+    totals = blocked.groupBy(*by, "_block").agg(
         *[_COMBINE[how](name).alias(name) for name, how in columns.items()]
     )
     # The block table has one row per block: small by construction.
-    before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*by).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        "_block",
+        *by, "_block",
         *[_COMBINE[how](name).over(before).alias(f"_off_{name}") for name, how in columns.items()],
     )
-    inside = Window.partitionBy("_block").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    inside = Window.partitionBy(*by, "_block").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     scanned = blocked
     for name, how in columns.items():
         scanned = scanned.withColumn(f"_in_{name}", _COMBINE[how](name).over(inside))
-    joined = scanned.join(offsets, "_block", "left")
+    # Group keys may be null (a null group is still a group): join null-safely.
+    renamed = offsets.select(*[F.col(c).alias(f"_g_{c}") for c in by], *[c for c in offsets.columns if c not in by])
+    cond = [scanned["_block"] == renamed["_block"]] + [scanned[c].eqNullSafe(renamed[f"_g_{c}"]) for c in by]
+    joined = scanned.join(renamed, cond, "left").drop(renamed["_block"]).drop(*[f"_g_{c}" for c in by])
     for name, how in columns.items():
         inner, off = F.col(f"_in_{name}"), F.col(f"_off_{name}")
         if how == "sum":
