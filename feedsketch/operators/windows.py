@@ -19,20 +19,21 @@ from pyspark.sql import functions as F
 from feedsketch.functions.time import bucket_seconds, floor_time
 
 
-def sliding_counts(df: DataFrame, ts: str, key: str, window=300, slide=1) -> DataFrame:
-    """Occurrences of each key per sliding window: ``window_end, key, n`` (n > 0 only).
+def pane_counts(df: DataFrame, ts: str, key: str, slide=1) -> DataFrame:
+    """Occurrences per pane: ``_pane`` (pane start, epoch microseconds), ``key``, ``_n``."""
+    s_s = bucket_seconds(slide)
+    return (
+        df.select(F.unix_micros(floor_time(ts, s_s)).alias("_pane"), key)
+        .groupBy("_pane", key).agg(F.count("*").alias("_n"))
+    )
 
-    ``df`` has one row per occurrence.  The window must be a whole multiple
-    of the slide.
-    """
+
+def sliding_from_panes(panes: DataFrame, key: str, window=300, slide=1) -> DataFrame:
+    """Sliding counts from pane counts (see ``pane_counts``): ``window_end, key, n`` with n > 0."""
     w_s, s_s = bucket_seconds(window), bucket_seconds(slide)
     if w_s % s_s:
         raise ValueError("window length must be a multiple of the slide")
     w_us, s_us = w_s * 1_000_000, s_s * 1_000_000
-    panes = (
-        df.select(F.unix_micros(floor_time(ts, s_s)).alias("_pane"), key)
-        .groupBy("_pane", key).agg(F.count("*").alias("_n"))
-    )
     changes = panes.select(
         key, F.explode(F.array(
             F.struct((F.col("_pane") + s_us).alias("_at"), F.col("_n").alias("_d")),
@@ -51,3 +52,12 @@ def sliding_counts(df: DataFrame, ts: str, key: str, window=300, slide=1) -> Dat
         F.explode(F.sequence(F.col("_at"), F.col("_until") - s_us, F.lit(s_us))).alias("_end"),
     )
     return ends.select(F.timestamp_micros("_end").alias("window_end"), key, "n")
+
+
+def sliding_counts(df: DataFrame, ts: str, key: str, window=300, slide=1) -> DataFrame:
+    """Occurrences of each key per sliding window: ``window_end, key, n`` (n > 0 only).
+
+    ``df`` has one row per occurrence.  The window must be a whole multiple
+    of the slide.
+    """
+    return sliding_from_panes(pane_counts(df, ts, key, slide), key, window, slide)
