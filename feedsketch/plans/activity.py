@@ -14,7 +14,15 @@ from feedsketch.functions.time import floor_time
 from feedsketch.operators import frequency as fq
 from feedsketch.operators.ranking import by_count_then_key, top_k
 from feedsketch.operators.scan import prefix_scan
-from feedsketch.plans.common import authors_by_bucket, feed, save_report, scan_block, watch_accounts
+from feedsketch.plans.sql_fragments import bucket as sql_bucket
+from feedsketch.plans.common import (
+    authors_by_bucket,
+    feed,
+    resolve_out,
+    save_report,
+    scan_block,
+    watch_accounts,
+)
 
 EPS, DELTA, SEED, SHARE = 0.01, 1e-10, 1, 0.001
 
@@ -23,6 +31,55 @@ def _counts(spark: SparkSession, root: str, length) -> DataFrame:
     return fq.exact_counts(authors_by_bucket(feed(spark, root), length), "user_id", ["bucket"])
 
 
+_COUNTS_SQL = f"""
+SELECT {sql_bucket(100)} AS bucket, "user".id AS user_id, CAST(count(*) AS BIGINT) AS n
+FROM feed_posts WHERE "user".id IS NOT NULL GROUP BY ALL
+"""
+
+# Reference SQL: rows per author per 100-second arrival bucket.
+USER_COUNTS_SQL = _COUNTS_SQL
+
+# Reference SQL: per bucket and active author, rows in the bucket and rows so far.
+RUNNING_USER_COUNTS_SQL = f"""
+SELECT bucket, user_id, n AS n_batch,
+       CAST(sum(n) OVER (PARTITION BY user_id ORDER BY bucket) AS BIGINT) AS n_overall
+FROM ({_COUNTS_SQL})
+"""
+
+# Reference SQL: five authors with most rows per bucket, count desc then id asc.
+TOP_USERS_BY_COUNT_SQL = f"""
+SELECT bucket, CAST(rank AS INTEGER) AS rank, user_id, n FROM (
+  SELECT *, row_number() OVER (PARTITION BY bucket ORDER BY n DESC, user_id) AS rank FROM ({_COUNTS_SQL}))
+WHERE rank <= 5
+"""
+
+# Reference SQL: the five largest author ids per bucket with their counts.
+TOP_USERS_BY_KEY_SQL = f"""
+SELECT bucket, CAST(rank AS INTEGER) AS rank, user_id, n FROM (
+  SELECT *, row_number() OVER (PARTITION BY bucket ORDER BY user_id DESC) AS rank FROM ({_COUNTS_SQL}))
+WHERE rank <= 5
+"""
+
+# Reference SQL: after each bucket, five authors with most rows so far (idle authors keep totals).
+TOP_USERS_OVERALL_SQL = f"""
+WITH c AS ({_COUNTS_SQL}),
+run AS (SELECT bucket, user_id, sum(n) OVER (PARTITION BY user_id ORDER BY bucket) AS tot FROM c),
+buckets AS (SELECT DISTINCT bucket FROM c),
+latest AS (SELECT b.bucket, r.user_id, max(r.tot) AS n FROM buckets b JOIN run r ON r.bucket <= b.bucket
+           GROUP BY b.bucket, r.user_id)
+SELECT bucket, CAST(rank AS INTEGER) AS rank, user_id, CAST(n AS BIGINT) AS n FROM (
+  SELECT *, row_number() OVER (PARTITION BY bucket ORDER BY n DESC, user_id) AS rank FROM latest)
+WHERE rank <= 5
+"""
+
+# Reference SQL: items per 100-second bucket and items up to it.
+CMS_TOTAL_SQL = f"""
+SELECT bucket, n_total, CAST(sum(n_total) OVER (ORDER BY bucket) AS BIGINT) AS n_overall FROM (
+  SELECT {sql_bucket(100)} AS bucket, CAST(count(*) AS BIGINT) AS n_total
+  FROM feed_posts WHERE "user".id IS NOT NULL GROUP BY ALL)
+"""
+
+
 def user_counts(spark: SparkSession, root: str, length=100) -> DataFrame:
     """Rows per author per arrival bucket."""
     return _counts(spark, root, length).select("bucket", "user_id", F.col("n").cast("long"))
@@ -178,9 +235,15 @@ def approx_top_users_overall(spark: SparkSession, root: str, length=100, k: int
 
 
 def most_active_users(spark: SparkSession, root: str, length=100, k: int = 5, share=SHARE, eps=EPS,
-                      delta=DELTA, seed=SEED, out: str | None = None) -> DataFrame:
+                      delta=DELTA, seed=SEED, out: str | None = "checkpoint") -> DataFrame:
     """Four rankings per bucket: exact and Count-Min, of the bucket and of all buckets so far."""
-    counts = _counts(spark, root, length)
+    report = most_active_from_counts(_counts(spark, root, length), length, k, share, eps, delta, seed)
+    return save_report(report, resolve_out(spark, out, "most_active_users")) if out else report
+
+
+def most_active_from_counts(counts: DataFrame, length=100, k: int = 5, share=SHARE, eps=EPS, delta=DELTA,
+                            seed=SEED) -> DataFrame:
+    """The four rankings from per-bucket author counts ``bucket, user_id, n``."""
     exact_batch = top_k(counts, ["bucket"], by_count_then_key("n", "user_id"), k).select(
         "bucket", F.lit("exact").alias("method"), F.lit("batch").alias("scope"), "rank", "user_id", "n")
     exact_overall = _top_overall(counts, length, k).select(
@@ -191,11 +254,10 @@ def most_active_users(spark: SparkSession, root: str, length=100, k: int = 5, sh
     cms_overall_rank = _approx_top_overall(counts, length, k, share, eps, delta, seed).select(
         "bucket", F.lit("cms").alias("method"), F.lit("overall").alias("scope"), "rank", "user_id",
         F.col("estimate").alias("n"))
-    report = (
+    return (
         exact_batch.unionByName(exact_overall).unionByName(cms_batch).unionByName(cms_overall_rank)
         .select("bucket", "method", "scope", F.col("rank").cast("int"), "user_id", F.col("n").cast("long"))
     )
-    return save_report(report, out) if out else report
 
 
 def hashtag_heavy_hitters(spark: SparkSession, root: str, length=3600, share: float = 0.001,

@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 from feedsketch.functions.text import tokens
 from feedsketch.functions.time import day_of, hour_of
 from feedsketch.operators import distinct
-from feedsketch.plans.common import authors_by_bucket, feed, follows, save_report, scan_block
+from feedsketch.plans.sql_fragments import bucket as sql_bucket
+from feedsketch.plans.common import authors_by_bucket, feed, follows, save_report, scan_block, resolve_out
+
+
+# Reference SQL: exact distinct authors and rows per one-second arrival bucket.
+DISTINCT_USERS_EXACT_SQL = f"""
+SELECT bucket, CAST(count(DISTINCT uid) AS BIGINT) AS n_users, CAST(count(*) AS BIGINT) AS n_rows
+FROM (SELECT {sql_bucket(1)} AS bucket, "user".id AS uid FROM feed_posts WHERE "user".id IS NOT NULL)
+GROUP BY bucket
+"""
 
 
 def distinct_users_exact(spark: SparkSession, root: str, length=1) -> DataFrame:
@@ -20,12 +29,32 @@ def distinct_users_exact(spark: SparkSession, root: str, length=1) -> DataFrame:
     )
 
 
+# Reference SQL: authors first seen per one-second bucket and distinct authors so far.
+DISTINCT_USERS_RUNNING_SQL = f"""
+WITH r AS (SELECT {sql_bucket(1)} AS bucket, "user".id AS uid FROM feed_posts WHERE "user".id IS NOT NULL),
+first AS (SELECT uid, min(bucket) AS bucket FROM r GROUP BY uid),
+fresh AS (SELECT bucket, count(*) AS n FROM first GROUP BY bucket),
+buckets AS (SELECT DISTINCT bucket FROM r)
+SELECT b.bucket, CAST(coalesce(f.n, 0) AS BIGINT) AS n_new,
+       CAST(sum(coalesce(f.n, 0)) OVER (ORDER BY b.bucket) AS BIGINT) AS n_overall
+FROM buckets b LEFT JOIN fresh f ON f.bucket = b.bucket
+"""
+
+
 def distinct_users_running(spark: SparkSession, root: str, length=1) -> DataFrame:
     """Per arrival bucket: authors first seen in it and distinct authors so far."""
     rows = authors_by_bucket(feed(spark, root), length)
     return distinct.running_distinct(rows, "user_id", "bucket", scan_block(length))
 
 
+# Reference SQL: whole-feed distinct authors, rows and rows without an author.
+DISTINCT_USERS_TOTAL_SQL = """
+SELECT CAST(count(DISTINCT "user".id) AS BIGINT) AS n_users, CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(count(*) FILTER (WHERE "user".id IS NULL) AS BIGINT) AS n_null_user
+FROM feed_posts
+"""
+
+
 def distinct_users_total(spark: SparkSession, root: str) -> DataFrame:
     """Distinct authors, rows, and rows without an author over the whole feed."""
     return feed(spark, root).agg(
@@ -35,13 +64,13 @@ def distinct_users_total(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def hll_sketches(spark: SparkSession, root: str, length=1, lg_k: int = 18, out: str | None = None) -> DataFrame:
+def hll_sketches(spark: SparkSession, root: str, length=1, lg_k: int = 18, out: str | None = "checkpoint") -> DataFrame:
     """One HyperLogLog sketch of authors per arrival bucket, optionally saved for later merges."""
     rows = authors_by_bucket(feed(spark, root), length)
     sketches = distinct.hll_sketches(rows, "user_id", ["bucket"], lg_k).select(
         "bucket", F.col("lg_k").cast("int"), "sketch", F.col("estimate").cast("long")
     )
-    return save_report(sketches, out) if out else sketches
+    return save_report(sketches, resolve_out(spark, out, "hll_sketches")) if out else sketches
 
 
 def hll_overall(spark: SparkSession, root: str, length=1, lg_k: int = 18) -> DataFrame:
@@ -113,7 +142,7 @@ def distinct_tokens_daily(spark: SparkSession, root: str, lg_k: int = 18) -> Dat
 
 
 def audience_size(
-    spark: SparkSession, root: str, length=1, lg_k: int = 18, out: str | None = None
+    spark: SparkSession, root: str, length=1, lg_k: int = 18, out: str | None = "checkpoint"
 ) -> DataFrame:
     """Distinct authors per arrival batch and so far, exactly and by HyperLogLog.
 
@@ -132,4 +161,4 @@ def audience_size(
         "bucket", F.col("estimate").alias("approx_overall"))
     report = batch.join(running, "bucket").join(approx_running, "bucket").select(
         "bucket", "exact_batch", "approx_batch", "exact_overall", "approx_overall")
-    return save_report(report, out) if out else report
+    return save_report(report, resolve_out(spark, out, "audience_size")) if out else report

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedsketch.functions.time import bucket_seconds, floor_time
+from feedsketch.session import new_run_dir
 from feedsketch.operators.scan import block_of, default_block_seconds
 from feedsketch.sources import (
     read_feed,
@@ -47,6 +48,14 @@ def scan_block(length) -> Column:
     return block_of("bucket", default_block_seconds(bucket_seconds(length)))
 
 
+def resolve_out(spark: SparkSession, out: str | None, name: str) -> str | None:
+    """Where a report is written: ``out`` itself, or with ``out="checkpoint"`` a fresh
+    folder under the session's checkpoint root (shared storage on a cluster)."""
+    if out == "checkpoint":
+        return new_run_dir(spark, name) + "/report"
+    return out
+
+
 def save_report(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as a Parquet table at ``path`` (replacing it) and read it back."""
     writer = df.write.mode("overwrite")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from feedsketch.functions.time import day_of, hour_of
 from feedsketch.operators import quantiles as qt
-from feedsketch.plans.common import feed, save_report
+from feedsketch.plans.sql_fragments import DAY as SQL_DAY
+from feedsketch.plans.common import feed, save_report, resolve_out
 
 DEFAULT_RANGES = ((0, 1), (1, 10), (10, 100), (100, 1000), (1000, 100000), (100000, 2**62))
 
@@ -24,6 +25,67 @@ def _daily(spark: SparkSession, root: str, level: int) -> DataFrame:
     return qt.range_summary(_likes(spark, root), "like_count", ["day"], level)
 
 
+_LIKES_SQL = f"""
+SELECT {SQL_DAY} AS day, make_timestamp(epoch_us(received_at) - epoch_us(received_at) % 3600000000) AS hour,
+       like_count, repost_count FROM feed_posts WHERE like_count IS NOT NULL
+"""
+
+# Reference SQL: daily like-count leaves at level 0 with count and sum.
+LIKE_RANGE_SUMMARY_SQL = f"""
+SELECT day, 0 AS level, like_count AS leaf, CAST(like_count AS DOUBLE) AS lower, CAST(like_count + 1 AS DOUBLE) AS upper,
+       CAST(count(*) AS BIGINT) AS n, CAST(sum(like_count) AS BIGINT) AS total
+FROM ({_LIKES_SQL}) GROUP BY day, like_count
+"""
+
+# Reference SQL: whole-feed like-count leaves at level 0 with summed repost counts.
+LIKE_PAYLOAD_SUMMARY_SQL = f"""
+SELECT like_count AS leaf, CAST(like_count AS DOUBLE) AS lower, CAST(like_count + 1 AS DOUBLE) AS upper,
+       CAST(count(*) AS BIGINT) AS n, CAST(coalesce(sum(repost_count), 0) AS BIGINT) AS payload
+FROM ({_LIKES_SQL}) GROUP BY like_count
+"""
+
+# Reference SQL: daily summary coarsened four levels (leaves 16 wide).
+SUMMARY_COARSEN_SQL = f"""
+SELECT day, 4 AS level, like_count >> 4 AS leaf, CAST((like_count >> 4) * 16 AS DOUBLE) AS lower,
+       CAST(((like_count >> 4) + 1) * 16 AS DOUBLE) AS upper, CAST(count(*) AS BIGINT) AS n,
+       CAST(sum(like_count) AS BIGINT) AS total
+FROM ({_LIKES_SQL}) GROUP BY day, like_count >> 4
+"""
+
+# Reference SQL: per day, the unit leaf holding each quartile (rank max(1, ceil(p N))).
+QUANTILE_BOUNDS_SQL = f"""
+WITH leaves AS (SELECT day, like_count AS leaf, count(*) AS n FROM ({_LIKES_SQL}) GROUP BY ALL),
+run AS (SELECT day, leaf, sum(n) OVER (PARTITION BY day ORDER BY leaf) AS c, sum(n) OVER (PARTITION BY day) AS total
+        FROM leaves),
+ps AS (SELECT unnest([0.25, 0.5, 0.75]) AS p)
+SELECT day, CAST(p AS DOUBLE) AS p, CAST(min(leaf) AS DOUBLE) AS lower, CAST(min(leaf) + 1 AS DOUBLE) AS upper
+FROM run CROSS JOIN ps WHERE c >= greatest(1, ceil(p * total)) GROUP BY day, p
+"""
+
+# Reference SQL: count and repost bounds over the default ranges from 16-wide leaves.
+RANGE_BOUNDS_SQL = f"""
+WITH leaves AS (SELECT like_count >> 4 AS leaf, count(*) AS n, coalesce(sum(repost_count), 0) AS payload
+                FROM ({_LIKES_SQL}) GROUP BY ALL),
+ranges AS (SELECT * FROM (VALUES (0, 1), (1, 10), (10, 100), (100, 1000), (1000, 100000),
+                                 (100000, 4611686018427387904)) AS t(a, b))
+SELECT CAST(a AS BIGINT) AS range_lower, CAST(b AS BIGINT) AS range_upper,
+  CAST(coalesce(sum(n) FILTER (WHERE leaf * 16 >= a AND (leaf + 1) * 16 <= b), 0) AS BIGINT) AS count_lower,
+  CAST(coalesce(sum(n) FILTER (WHERE leaf * 16 < b AND (leaf + 1) * 16 > a), 0) AS BIGINT) AS count_upper,
+  CAST(coalesce(sum(payload) FILTER (WHERE leaf * 16 >= a AND (leaf + 1) * 16 <= b), 0) AS BIGINT) AS payload_lower,
+  CAST(coalesce(sum(payload) FILTER (WHERE leaf * 16 < b AND (leaf + 1) * 16 > a), 0) AS BIGINT) AS payload_upper
+FROM ranges CROSS JOIN leaves GROUP BY a, b
+"""
+
+# Reference SQL: daily and whole-feed like-count leaves (level 0).
+RANGE_SUMMARY_ROLLUP_SQL = f"""
+SELECT 'day' AS scope, make_timestamp(epoch_us(hour) - epoch_us(hour) % 86400000000) AS period, like_count AS leaf,
+       CAST(count(*) AS BIGINT) AS n, CAST(sum(like_count) AS BIGINT) AS total
+FROM ({_LIKES_SQL}) GROUP BY ALL
+UNION ALL
+SELECT 'all', NULL, like_count, CAST(count(*) AS BIGINT), CAST(sum(like_count) AS BIGINT) FROM ({_LIKES_SQL}) GROUP BY ALL
+"""
+
+
 def like_range_summary(spark: SparkSession, root: str, level: int = 0) -> DataFrame:
     """Per arrival day, leaves of width 2^level with the count and sum of like counts."""
     summary = _daily(spark, root, level)
@@ -124,7 +186,7 @@ def range_summary_rollup(spark: SparkSession, root: str, level: int = 0) -> Data
         overall.select(F.lit("all").alias("scope"), "period", "leaf", "n", "total"))
 
 
-def like_quantile_report(spark: SparkSession, root: str, level: int = 0, out: str | None = None) -> DataFrame:
+def like_quantile_report(spark: SparkSession, root: str, level: int = 0, out: str | None = "checkpoint") -> DataFrame:
     """One row per day: count, extent, half counts and quartile intervals of like counts."""
     summary = _daily(spark, root, level)
     ext = qt.extent(summary, ["day"], level)
@@ -140,4 +202,4 @@ def like_quantile_report(spark: SparkSession, root: str, level: int = 0, out: st
     report = ext.join(halves, "day").join(bounds, "day").select(
         "day", "count", F.col("lower").alias("ext_lower"), F.col("upper").alias("ext_upper"),
         "lower_half_n", "upper_half_n", *cols)
-    return save_report(report, out) if out else report
+    return save_report(report, resolve_out(spark, out, "like_quantile_report")) if out else report

@@ -11,10 +11,72 @@ from feedsketch.functions.text import hashtags, tokens
 from feedsketch.functions.time import bucket_seconds, day_of, floor_time
 from feedsketch.operators.ranking import by_count_then_key, top_k
 from feedsketch.operators.windows import sliding_counts
-from feedsketch.plans.common import feed, save_report
+from feedsketch.plans.sql_fragments import DAY as SQL_DAY
+from feedsketch.plans.sql_fragments import TOKENS as SQL_TOKENS
+from feedsketch.plans.sql_fragments import bucket as sql_bucket
+from feedsketch.plans.common import feed, save_report, resolve_out
 from feedsketch.sources import flat_posts
 
 
+# Reference SQL: the flat post form.
+READ_POSTS_SQL = """
+SELECT post_id, make_timestamp(epoch_us(received_at)) AS ts, "user".id AS user_id, text FROM feed_posts
+"""
+
+# Reference SQL: one row per post row and token position.
+POST_TOKENS_SQL = f"""
+SELECT post_id, make_timestamp(epoch_us(received_at)) AS received_at,
+       CAST(generate_subscripts(toks, 1) - 1 AS INTEGER) AS pos, unnest(toks) AS token
+FROM (SELECT post_id, received_at, {SQL_TOKENS} AS toks FROM feed_posts)
+"""
+
+# Reference SQL: posts, tokens and distinct tokens per 120-second bucket.
+TOKEN_COUNTS_SQL = f"""
+WITH r AS (SELECT {sql_bucket(120)} AS bucket, {SQL_TOKENS} AS toks FROM feed_posts WHERE text IS NOT NULL),
+p AS (SELECT bucket, CAST(count(*) AS BIGINT) AS n_posts, CAST(sum(len(toks)) AS BIGINT) AS n_tokens
+      FROM r GROUP BY bucket),
+d AS (SELECT bucket, count(DISTINCT tok) AS n FROM (SELECT bucket, unnest(toks) AS tok FROM r) GROUP BY bucket)
+SELECT p.bucket, n_posts, n_tokens, CAST(coalesce(d.n, 0) AS BIGINT) AS n_distinct
+FROM p LEFT JOIN d ON d.bucket = p.bucket
+"""
+
+_TAGS_SQL = f"""
+SELECT received_at, tag FROM (SELECT received_at, unnest({SQL_TOKENS}) AS tag FROM feed_posts)
+WHERE starts_with(tag, '#')
+"""
+
+# Reference SQL: hashtag occurrences per one-hour arrival bucket.
+HASHTAG_COUNTS_SQL = f"""
+SELECT {sql_bucket(3600)} AS bucket, tag, CAST(count(*) AS BIGINT) AS n FROM ({_TAGS_SQL}) GROUP BY ALL
+"""
+
+_SLIDING_SQL = f"""
+SELECT make_timestamp((sec + k) * 1000000) AS window_end, tag, CAST(sum(n) AS BIGINT) AS n
+FROM (SELECT epoch_us(received_at) // 1000000 AS sec, tag, count(*) AS n FROM ({_TAGS_SQL}) GROUP BY ALL),
+     range(1, 301) AS t(k)
+GROUP BY ALL
+"""
+
+# Reference SQL: every hashtag's count per 300-second window sliding by one second.
+SLIDING_HASHTAG_COUNTS_SQL = _SLIDING_SQL
+
+# Reference SQL: the ten most frequent hashtags of every sliding window.
+TRENDING_HASHTAGS_SQL = f"""
+SELECT window_end, CAST(rank AS INTEGER) AS rank, tag, n FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_end ORDER BY n DESC, tag) AS rank FROM ({_SLIDING_SQL}))
+WHERE rank <= 10
+"""
+
+# Reference SQL: the ten most used hashtags per arrival day and over the whole feed.
+TOP_HASHTAGS_DAILY_SQL = f"""
+WITH d AS (SELECT {SQL_DAY} AS day, tag, count(*) AS n FROM ({_TAGS_SQL}) GROUP BY ALL),
+both_scopes AS (SELECT day, tag, n FROM d UNION ALL SELECT NULL, tag, sum(n) FROM d GROUP BY tag)
+SELECT day, CAST(rank AS INTEGER) AS rank, tag, CAST(n AS BIGINT) AS n FROM (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY n DESC, tag) AS rank FROM both_scopes)
+WHERE rank <= 10
+"""
+
+
 def read_posts(spark: SparkSession, root: str) -> DataFrame:
     """The feed in flat post form (post_id, ts, user_id, text), nothing dropped."""
     return flat_posts(feed(spark, root))
@@ -60,7 +122,7 @@ def sliding_hashtag_counts(spark: SparkSession, root: str, window=300, slide=1)
 
 
 def trending_hashtags(
-    spark: SparkSession, root: str, window=300, slide=1, k: int = 10, out: str | None = None
+    spark: SparkSession, root: str, window=300, slide=1, k: int = 10, out: str | None = "checkpoint"
 ) -> DataFrame:
     """The k most frequent hashtags of every sliding arrival window."""
     counts = sliding_counts(_tags(spark, root), "received_at", "tag", window, slide)
@@ -69,7 +131,8 @@ def trending_hashtags(
     if not out:
         return ranked
     # Clustered by window end so a reader of one window touches few files.
-    return save_report(ranked.repartitionByRange("window_end").sortWithinPartitions("window_end", "rank"), out)
+    clustered = ranked.repartitionByRange("window_end").sortWithinPartitions("window_end", "rank")
+    return save_report(clustered, resolve_out(spark, out, "trending_hashtags"))
 
 
 def trending_hashtags_at(

@@ -28,15 +28,25 @@ from feedsketch.functions.time import bucket_seconds, floor_time
 from feedsketch.operators import frequency as fq
 from feedsketch.operators.ranking import by_count_then_key, top_k
 from feedsketch.operators.windows import sliding_from_panes
+from feedsketch.plans import activity as activity_plans
 from feedsketch.plans import words as word_plans
+from feedsketch.session import new_run_dir
 from feedsketch.sources import read_feed_stream
 from feedsketch.streaming.state import BatchState
 
 
+FEED_FILES = "feed_posts*.parquet"
+
+
 def _source(spark: SparkSession, source_dir: str, file_glob: str | None, max_files: int | None) -> DataFrame:
     return read_feed_stream(spark, source_dir, file_glob, max_files)
 
 
+def _state(spark: SparkSession, run_dir: str | None, name: str) -> BatchState:
+    """State of one run of job ``name``: ``run_dir``, or a new folder under the checkpoint root."""
+    return BatchState(spark, run_dir or new_run_dir(spark, name))
+
+
 def _run(stream: DataFrame, state: BatchState, name: str, handler, mode: str = "append",
          available_now: bool = True) -> None:
     writer = (
@@ -87,10 +97,10 @@ def _latest_report(state: BatchState, name: str, keys: list[str], schema: T.Stru
 RUNNING_DISTINCT_SCHEMA = T.StructType([T.StructField("exact", T.LongType()), T.StructField("estimate", T.LongType())])
 
 
-def running_distinct_stream(spark: SparkSession, source_dir: str, run_dir: str, file_glob: str | None = None,
+def running_distinct_stream(spark: SparkSession, source_dir: str, run_dir: str | None = None, file_glob: str | None = FEED_FILES,
                             max_files: int | None = None, lg_k: int = 18) -> DataFrame:
     """One running count of distinct authors, exact (deduplication state) and by HyperLogLog."""
-    state = BatchState(spark, run_dir)
+    state = _state(spark, run_dir, "running_distinct_stream")
     authors = _source(spark, source_dir, file_glob, max_files).select(F.col("user.id").alias("user_id")).where(
         F.col("user_id").isNotNull())
     totals = authors.dropDuplicates(["user_id"]).groupBy().agg(
@@ -107,14 +117,14 @@ CELL_SCHEMA = T.StructType([T.StructField(n, t) for n, t in
                             [("row", T.IntegerType()), ("col", T.IntegerType()), ("n", T.LongType())]])
 
 
-def cms_state_stream(spark: SparkSession, source_dir: str, run_dir: str, file_glob: str | None = None,
+def cms_state_stream(spark: SparkSession, source_dir: str, run_dir: str | None = None, file_glob: str | None = FEED_FILES,
                      max_files: int | None = None, eps: float = 0.01, delta: float = 1e-10, seed: int = 1) -> DataFrame:
     """The whole-feed Count-Min sketch of authors as streaming aggregation state.
 
     The state is one counter per cell (depth x width), so complete output
     stays the size of the sketch whatever the feed's volume.
     """
-    state = BatchState(spark, run_dir)
+    state = _state(spark, run_dir, "cms_state_stream")
     authors = _source(spark, source_dir, file_glob, max_files).select(F.col("user.id").alias("user_id")).where(
         F.col("user_id").isNotNull())
     cells = fq.with_cms_positions(authors, "user_id", eps, delta, seed).groupBy("row", "col").agg(
@@ -130,7 +140,7 @@ def cms_state_stream(spark: SparkSession, source_dir: str, run_dir: str, file_gl
 TOP_SCHEMA = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("n", T.LongType())])
 
 
-def user_counts_stream(spark: SparkSession, source_dir: str, run_dir: str, file_glob: str | None = None,
+def user_counts_stream(spark: SparkSession, source_dir: str, run_dir: str | None = None, file_glob: str | None = FEED_FILES,
                        max_files: int | None = None, k: int = 5) -> DataFrame:
     """Per-author totals as streaming state, and the overall top k.
 
@@ -138,7 +148,7 @@ def user_counts_stream(spark: SparkSession, source_dir: str, run_dir: str, file_
     mode).  Totals only grow, so the new top k lies within the previous top
     k and the changed authors; nothing else is read.
     """
-    state = BatchState(spark, run_dir)
+    state = _state(spark, run_dir, "user_counts_stream")
     totals = (
         _source(spark, source_dir, file_glob, max_files).select(F.col("user.id").alias("user_id"))
         .where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count("*").cast("long").alias("n"))
@@ -158,14 +168,14 @@ HOURLY_SCHEMA = T.StructType([T.StructField("bucket", T.TimestampType()), T.Stru
                               T.StructField("n", T.LongType())])
 
 
-def hashtag_counts_stream(spark: SparkSession, source_dir: str, run_dir: str, file_glob: str | None = None,
+def hashtag_counts_stream(spark: SparkSession, source_dir: str, run_dir: str | None = None, file_glob: str | None = FEED_FILES,
                           max_files: int | None = None, length=3600) -> DataFrame:
     """Hourly hashtag counts kept current; each batch writes the counts it changed.
 
     Buckets are arrival hours, so a row is never late for its own bucket and
     nothing is dropped.  The report is each (bucket, tag)'s latest count.
     """
-    state = BatchState(spark, run_dir)
+    state = _state(spark, run_dir, "hashtag_counts_stream")
     counts = (
         _source(spark, source_dir, file_glob, max_files)
         .select(floor_time("received_at", length).alias("bucket"), F.explode(hashtags("text")).alias("tag"))
@@ -189,14 +199,14 @@ AUDIENCE_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
     ("exact_overall", T.LongType()), ("approx_overall", T.LongType())]])
 
 
-def audience_size_stream(spark: SparkSession, source_dir: str, run_dir: str, file_glob: str | None = None,
+def audience_size_stream(spark: SparkSession, source_dir: str, run_dir: str | None = None, file_glob: str | None = FEED_FILES,
                          max_files: int | None = None, length=1, lg_k: int = 18, finish: bool = True) -> DataFrame:
     """Distinct authors per arrival bucket and so far, exactly and by HyperLogLog, from a stream.
 
     State: the set of authors seen (with the bucket each was first seen
     in) and the overall sketch with its exact size, one partition per batch.
     """
-    state = BatchState(spark, run_dir)
+    state = _state(spark, run_dir, "audience_size_stream")
     rows = _source(spark, source_dir, file_glob, max_files).select(
         floor_time("received_at", length).alias("bucket"), F.col("user.id").alias("user_id")).where(
         F.col("user_id").isNotNull())
@@ -251,11 +261,11 @@ WORD_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
     ("mismatch", T.BooleanType()), ("false_positive", T.BooleanType())]])
 
 
-def word_watch_stream(spark: SparkSession, source_dir: str, run_dir: str, word: str = "politic",
-                      file_glob: str | None = None, max_files: int | None = None, length=120,
+def word_watch_stream(spark: SparkSession, source_dir: str, run_dir: str | None = None, word: str = "politic",
+                      file_glob: str | None = FEED_FILES, max_files: int | None = None, length=120,
                       fpp: float = 0.005, seed: int = 1, finish: bool = True) -> DataFrame:
     """The batch word check on a stream: each finished bucket's filter is built from it alone."""
-    state = BatchState(spark, run_dir)
+    state = _state(spark, run_dir, "word_watch_stream")
     rows = _source(spark, source_dir, file_glob, max_files).where(F.col("text").isNotNull()).select(
         floor_time("received_at", length).alias("bucket"), "text")
 
@@ -278,7 +288,7 @@ TRENDING_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
     ("window_end", T.TimestampType()), ("rank", T.IntegerType()), ("tag", T.StringType()), ("n", T.LongType())]])
 
 
-def trending_hashtags_stream(spark: SparkSession, source_dir: str, run_dir: str, file_glob: str | None = None,
+def trending_hashtags_stream(spark: SparkSession, source_dir: str, run_dir: str | None = None, file_glob: str | None = FEED_FILES,
                              max_files: int | None = None, window=300, slide=1, k: int = 10,
                              finish: bool = True) -> DataFrame:
     """Top k hashtags of every sliding arrival window, each window reported once it has closed.
@@ -287,7 +297,7 @@ def trending_hashtags_stream(spark: SparkSession, source_dir: str, run_dir: str,
     reported.  A window ending at E is closed once every row before E has
     arrived, that is once a later pane has started.
     """
-    state = BatchState(spark, run_dir)
+    state = _state(spark, run_dir, "trending_hashtags_stream")
     s_us, w_us = bucket_seconds(slide) * 1_000_000, bucket_seconds(window) * 1_000_000
     rows = _source(spark, source_dir, file_glob, max_files).select(
         F.unix_micros(floor_time("received_at", slide)).alias("bucket"), F.explode(hashtags("text")).alias("tag"))
@@ -327,7 +337,7 @@ EVENT_TRENDING_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
     ("tag", T.StringType()), ("n", T.LongType())]])
 
 
-def trending_hashtags_event_time(spark: SparkSession, source_dir: str, run_dir: str, file_glob: str | None = None,
+def trending_hashtags_event_time(spark: SparkSession, source_dir: str, run_dir: str | None = None, file_glob: str | None = FEED_FILES,
                                  max_files: int | None = None, window="300 seconds", slide="60 seconds",
                                  lateness="10 minutes", k: int = 10) -> DataFrame:
     """Top k hashtags per creation-time window; rows later than the watermark are dropped.
@@ -335,7 +345,7 @@ def trending_hashtags_event_time(spark: SparkSession, source_dir: str, run_dir:
     Windows are emitted once the watermark (latest creation time seen minus
     ``lateness``) passes their end, so each is final when reported.
     """
-    state = BatchState(spark, run_dir)
+    state = _state(spark, run_dir, "trending_hashtags_event_time")
     counts = (
         _source(spark, source_dir, file_glob, max_files)
         .withWatermark("created_at", lateness)
@@ -358,7 +368,7 @@ EVENT_AUDIENCE_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
     ("approx_overall", T.LongType())]])
 
 
-def audience_size_event_time(spark: SparkSession, source_dir: str, run_dir: str, file_glob: str | None = None,
+def audience_size_event_time(spark: SparkSession, source_dir: str, run_dir: str | None = None, file_glob: str | None = FEED_FILES,
                              max_files: int | None = None, length="1 minute", lateness="10 minutes",
                              lg_k: int = 18) -> DataFrame:
     """Distinct authors per creation-time bucket (HyperLogLog), finalised by watermark, and overall.
@@ -366,7 +376,7 @@ def audience_size_event_time(spark: SparkSession, source_dir: str, run_dir: str,
     Each closed bucket's sketch is merged into a running overall sketch kept
     in batch state, in bucket order.
     """
-    state = BatchState(spark, run_dir)
+    state = _state(spark, run_dir, "audience_size_event_time")
     sketches = (
         _source(spark, source_dir, file_glob, max_files)
         .withWatermark("created_at", lateness)
@@ -398,3 +408,42 @@ def audience_size_event_time(spark: SparkSession, source_dir: str, run_dir: str,
 
     _run(sketches, state, "audience_event_time", handler, mode="append")
     return state.read("report", EVENT_AUDIENCE_SCHEMA).drop("batch")
+
+
+COUNT_ROWS = T.StructType([T.StructField("bucket", T.TimestampType()), T.StructField("user_id", T.LongType())])
+COUNTS_SCHEMA = T.StructType([T.StructField("bucket", T.TimestampType()), T.StructField("user_id", T.LongType()),
+                              T.StructField("n", T.LongType())])
+RANKING_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
+    ("bucket", T.TimestampType()), ("method", T.StringType()), ("scope", T.StringType()), ("rank", T.IntegerType()),
+    ("user_id", T.LongType()), ("n", T.LongType())]])
+
+
+def most_active_users_stream(spark: SparkSession, source_dir: str, run_dir: str | None = None,
+                             file_glob: str | None = FEED_FILES, max_files: int | None = None, length=100,
+                             k: int = 5, share: float = 0.001, eps: float = 0.01, delta: float = 1e-10,
+                             seed: int = 1, finish: bool = True) -> DataFrame:
+    """Exact and Count-Min top authors per finished bucket and overall, from a stream.
+
+    State is this query's own: the per-bucket author counts of every
+    finished bucket (from which exact totals and sketch cells of any prefix
+    follow).  Each batch ranks its finished buckets against that state and
+    appends the rankings.
+    """
+    state = _state(spark, run_dir, "most_active_users_stream")
+    rows = _source(spark, source_dir, file_glob, max_files).select(
+        floor_time("received_at", length).alias("bucket"), F.col("user.id").alias("user_id")).where(
+        F.col("user_id").isNotNull())
+
+    def process(done: DataFrame, batch_id: int, _newest) -> None:
+        counts = done.groupBy("bucket", "user_id").agg(F.count("*").cast("long").alias("n"))
+        state.write("counts", counts, batch_id)
+        history = state.read("counts", COUNTS_SCHEMA, batch_id + 1).drop("batch")
+        fresh = counts.select("bucket").distinct()
+        ranked = activity_plans.most_active_from_counts(history, length, k, share, eps, delta, seed)
+        state.write("report", ranked.join(fresh, "bucket", "left_semi"), batch_id)
+
+    handler = _HoldBack(state, COUNT_ROWS, process)
+    _run(rows, state, "most_active_users", handler)
+    if finish:
+        handler.finish()
+    return _latest_report(state, "report", ["bucket", "method", "scope", "rank"], RANKING_SCHEMA)
