@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedsketch.operators.joins import join_on
 from feedsketch.operators.scan import prefix_scan
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -85,14 +86,14 @@ def halves(summary: DataFrame, by: Sequence[str], level: int = 0) -> DataFrame:
     """Counts and totals below and at or above the extent's midpoint, both halves always present."""
     ext = extent(summary, by, level).withColumn("mid", (F.col("lower") + F.col("upper")) / 2)
     leaf_lower, _ = edges(F.col("leaf"), level)
-    tagged = summary.join(ext.drop("count"), list(by), "inner").withColumn("_below", leaf_lower < F.col("mid"))
+    tagged = join_on(summary, ext.drop("count"), by).withColumn("_below", leaf_lower < F.col("mid"))
     sums = tagged.groupBy(*by).agg(
         F.sum(F.when(F.col("_below"), F.col("n")).otherwise(0)).cast("long").alias("n_lower"),
         F.sum(F.when(F.col("_below"), F.col("total")).otherwise(0)).cast("long").alias("t_lower"),
         F.sum(F.when(~F.col("_below"), F.col("n")).otherwise(0)).cast("long").alias("n_upper"),
         F.sum(F.when(~F.col("_below"), F.col("total")).otherwise(0)).cast("long").alias("t_upper"),
     )
-    both = ext.join(sums, list(by), "inner")
+    both = join_on(ext, sums, by)
     lower_half = both.select(*by, F.lit("lower").alias("half"), F.col("lower"), F.col("mid").alias("upper"),
                              F.col("n_lower").alias("n"), F.col("t_lower").alias("total"))
     upper_half = both.select(*by, F.lit("upper").alias("half"), F.col("mid").alias("lower"), F.col("upper"),
@@ -111,7 +112,7 @@ def quantile_bounds(summary: DataFrame, by: Sequence[str], level: int = 0,
     scanned = prefix_scan(summary.select(*by, "leaf", "n"), "leaf", block, {"n": "sum"}, by=by)
     sizes = summary.groupBy(*by).agg(F.sum("n").cast("long").alias("n_values"))
     ps_col = F.array(*[F.lit(float(p)) for p in ps])
-    ranked = scanned.join(sizes, list(by), "inner") if by else scanned.join(sizes, how="inner")
+    ranked = join_on(scanned, sizes, by)
     ranked = ranked.select(*by, "leaf", "n_run", "n_values", F.explode(ps_col).alias("p"))
     rank = F.greatest(F.lit(1), F.ceil(F.col("p") * F.col("n_values")))
     first = ranked.where(F.col("n_run") >= rank).groupBy(*by, "p", "n_values").agg(F.min("leaf").alias("leaf"))

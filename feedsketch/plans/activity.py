@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from feedsketch.functions.text import hashtags
 from feedsketch.functions.time import floor_time
 from feedsketch.operators import frequency as fq
+from feedsketch.operators.joins import join_on
 from feedsketch.operators.ranking import by_count_then_key, top_k
 from feedsketch.operators.scan import prefix_scan
 from feedsketch.plans.sql_fragments import bucket as sql_bucket
@@ -155,7 +156,7 @@ def cms_estimate_watch(spark: SparkSession, root: str, eps: float = 0.001, delta
     exact = probes.join(counts, "user_id", "left").select(
         "user_id", F.coalesce("n", F.lit(0)).cast("long").alias("exact"))
     return (
-        exact.join(est, "user_id").join(n_total, how="inner")
+        join_on(exact.join(est, "user_id"), n_total, [])
         .select(F.col("user_id").alias("account_id"), "exact", "estimate", "n_total")
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedsketch.functions.text import tokens
 from feedsketch.functions.time import day_of, hour_of
 from feedsketch.operators import distinct
+from feedsketch.operators.joins import join_on
 from feedsketch.plans.sql_fragments import bucket as sql_bucket
 from feedsketch.plans.common import authors_by_bucket, feed, follows, save_report, scan_block, resolve_out
 
@@ -79,7 +80,7 @@ def hll_overall(spark: SparkSession, root: str, length=1, lg_k: int = 18) -> Dat
     sketches = distinct.hll_sketches(rows, "user_id", ["bucket"], lg_k)
     merged = sketches.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("long").alias("estimate"))
     exact = rows.agg(F.countDistinct("user_id").cast("long").alias("exact"))
-    return exact.join(merged, how="inner").select("exact", "estimate")
+    return join_on(exact, merged, []).select("exact", "estimate")
 
 
 def hll_rollup(spark: SparkSession, root: str, lg_k: int = 18) -> DataFrame:
@@ -100,7 +101,7 @@ def hll_rollup(spark: SparkSession, root: str, lg_k: int = 18) -> DataFrame:
         F.lit("hour").alias("level"), F.col("hour").alias("period"), "exact", "estimate")
     day_rows = daily.join(exact_day, "day").select(
         F.lit("day").alias("level"), F.col("day").alias("period"), "exact", "estimate")
-    all_rows = overall.join(exact_all, how="inner").select(
+    all_rows = join_on(overall, exact_all, []).select(
         F.lit("all").alias("level"), F.lit(None).cast("timestamp").alias("period"), "exact", "estimate")
     return hour_rows.unionByName(day_rows).unionByName(all_rows).select(
         "level", "period", F.col("exact").cast("long"), F.col("estimate").cast("long"))
@@ -135,7 +136,7 @@ def distinct_tokens_daily(spark: SparkSession, root: str, lg_k: int = 18) -> Dat
     sketches = distinct.hll_sketches(per_day_pairs, "token", ["day"], lg_k)
     overall = distinct.hll_merge(sketches, [])
     days = sketches.join(exact_day, "day").select("day", "exact", "estimate")
-    everything = overall.join(exact_all, how="inner").select(
+    everything = join_on(overall, exact_all, []).select(
         F.lit(None).cast("date").alias("day"), "exact", "estimate")
     return days.unionByName(everything).select(
         "day", F.col("exact").cast("long"), F.col("estimate").cast("long"))
