@@ -192,15 +192,21 @@ def approx_top_users(spark: SparkSession, root: str, length=100, k: int = 5, sha
     return _approx_top_batch(_counts(spark, root, length), k, share, eps, delta, seed)
 
 
-def _approx_top_overall(counts: DataFrame, length, k: int, share, eps, delta, seed) -> DataFrame:
+def _approx_top_overall(counts: DataFrame, length, k: int, share, eps, delta, seed,
+                        block_buckets: int = 64) -> DataFrame:
     """Top k by the merged sketch so far, among authors heavy in some bucket so far.
 
-    Estimates are evaluated only for authors whose exact count so far is at
-    least the k-th largest exact count minus ``eps * N``: the sketch never
-    undercounts, and overcounts by more than ``eps * N`` only with
-    probability ``delta``, so no other author can reach the top k.
+    Estimates never decrease from one bucket to the next.  Buckets are cut
+    into blocks of ``block_buckets``; every candidate's estimate is looked up
+    at each block's last bucket only.  The k-th largest estimate at the end
+    of the previous block, among authors whose estimate then already meets
+    the threshold of this block's end, bounds the k-th estimate at every
+    bucket of this block from below; an author whose estimate at this
+    block's end is below that bound cannot be in the top k anywhere in the
+    block.  Only the remaining authors are evaluated bucket by bucket.
     """
     block = scan_block(length)
+    g = block_buckets
     sizes = counts.groupBy("bucket").agg(F.sum("n").cast("long").alias("n_total"))
     sizes = prefix_scan(sizes, "bucket", block, {"n_total": "sum"}).select(
         "bucket", F.col("n_total_run").alias("n_so_far"))
@@ -209,21 +215,39 @@ def _approx_top_overall(counts: DataFrame, length, k: int, share, eps, delta, se
         est.where(F.col("estimate") >= F.lit(share) * F.col("n_total"))
         .groupBy("user_id").agg(F.min("bucket").alias("first_heavy"))
     )
-    kth = (
-        fq.running_top_k(counts, "user_id", "bucket", k, block)
-        .where(F.col("rank") == k).select("bucket", F.col("n").alias("_kth"))
-    )
-    threshold = sizes.join(kth, "bucket", "left").select(
-        "bucket", (F.coalesce(F.col("_kth"), F.lit(0)) - F.lit(eps) * F.col("n_so_far")).alias("threshold"))
-    index = fq.bucket_index(counts.select("bucket"), "bucket", block)
-    candidates = fq.candidates_above(counts, "user_id", "bucket", threshold, index)
-    candidates = (
-        candidates.join(first_heavy, "user_id")
-        .where(F.col("first_heavy") <= F.col("bucket")).select("bucket", "user_id")
+    index = fq.bucket_index(counts.select("bucket"), "bucket", block).join(sizes, "bucket").withColumn(
+        "_blk", F.floor(F.col("idx") / g))
+    ends = (
+        index.groupBy("_blk").agg(F.max("idx").alias("idx"))
+        .join(index.select("idx", F.col("bucket").alias("end_bucket"), F.col("n_so_far").alias("end_n")), "idx")
+        .select("_blk", F.col("idx").alias("end_idx"), "end_bucket", "end_n")
     )
+    heavy = first_heavy.join(
+        index.select(F.col("bucket").alias("first_heavy"), F.col("idx").alias("fh_idx"), "last_idx"), "first_heavy")
+    at_ends = heavy.select(
+        "user_id", "fh_idx",
+        F.explode(F.sequence(F.floor(F.col("fh_idx") / g), F.floor(F.col("last_idx") / g))).alias("_blk"),
+    ).join(ends, "_blk")
     cells = fq.cms_cells_from_counts(counts, "user_id", ["bucket"], eps, delta, seed)
     cumulative = fq.cumulative_cells(cells, "bucket")
-    overall = fq.cms_running_estimate(cumulative, candidates, "user_id", "bucket", eps, delta, seed)
+    end_est = fq.cms_running_estimate(
+        cumulative, at_ends.select(F.col("end_bucket").alias("bucket"), "user_id"), "user_id", "bucket",
+        eps, delta, seed,
+    ).withColumnRenamed("bucket", "end_bucket").join(at_ends, ["end_bucket", "user_id"])
+    # Lower bound for block b from the end of block b - 1.
+    previous = end_est.select("user_id", "estimate", (F.col("_blk") + 1).alias("_blk")).join(
+        ends.select("_blk", "end_n"), "_blk").where(F.col("estimate") >= F.lit(share) * F.col("end_n"))
+    bound = (
+        top_k(previous, ["_blk"], by_count_then_key("estimate", "user_id"), k)
+        .where(F.col("rank") == k).select("_blk", F.col("estimate").alias("_bound"))
+    )
+    survivors = end_est.join(bound, "_blk", "left").where(
+        F.col("estimate") >= F.coalesce(F.col("_bound"), F.lit(0)))
+    per_bucket = survivors.select(
+        "user_id",
+        F.explode(F.sequence(F.greatest(F.col("fh_idx"), F.col("_blk") * g), F.col("end_idx"))).alias("idx"),
+    ).join(index.select("idx", "bucket"), "idx").select("bucket", "user_id")
+    overall = fq.cms_running_estimate(cumulative, per_bucket, "user_id", "bucket", eps, delta, seed)
     scored = overall.join(sizes, "bucket").where(F.col("estimate") >= F.lit(share) * F.col("n_so_far"))
     return top_k(scored, ["bucket"], by_count_then_key("estimate", "user_id"), k).select(
         "bucket", "rank", "user_id", "estimate")

@@ -126,3 +126,25 @@ def test_connected_components_follow_chains(spark):
     edges = spark.createDataFrame([(5, 4), (4, 3), (3, 2), (7, 8)], "src long, dst long")
     labels = {r["node"]: r["label"] for r in sim.connected_components(nodes, edges).collect()}
     assert labels == {1: 1, 2: 2, 3: 2, 4: 2, 5: 2, 6: 6, 7: 7, 8: 7}
+
+
+def test_cms_overall_ranking_equals_evaluating_every_candidate(spark, small):
+    from feedsketch.plans import activity
+    from feedsketch.plans.common import scan_block
+
+    got = sorted(map(tuple, activity.approx_top_users_overall(spark, small).collect()))
+    counts = activity._counts(spark, small, 100)
+    sizes = prefix_scan(counts.groupBy("bucket").agg(F.sum("n").alias("n_total")), "bucket", scan_block(100),
+                        {"n_total": "sum"}).select("bucket", F.col("n_total_run").alias("n_so_far"))
+    est = activity._batch_estimates(counts, 0.01, 1e-10, 1)
+    first = est.where(F.col("estimate") >= 0.001 * F.col("n_total")).groupBy("user_id").agg(
+        F.min("bucket").alias("bucket"))
+    index = fq.bucket_index(counts.select("bucket"), "bucket", scan_block(100))
+    everyone = fq.carry_forward(first, ["user_id"], "bucket", index)
+    cells = fq.cms_cells_from_counts(counts, "user_id", ["bucket"])
+    overall = fq.cms_running_estimate(fq.cumulative_cells(cells, "bucket"), everyone, "user_id", "bucket")
+    scored = overall.join(sizes, "bucket").where(F.col("estimate") >= 0.001 * F.col("n_so_far"))
+    from feedsketch.operators.ranking import by_count_then_key, top_k
+    want = sorted(map(tuple, top_k(scored, ["bucket"], by_count_then_key("estimate", "user_id"), 5).select(
+        "bucket", "rank", "user_id", "estimate").collect()))
+    assert got == want
