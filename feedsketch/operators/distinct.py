@@ -9,7 +9,8 @@ Running ("so far") estimates for every bucket are computed from registers
 instead of by unioning a growing sketch per bucket, which would serialise a
 2^lg_k-register sketch once per output row.  Each key contributes to one
 register; a register only changes when a key raises its maximum, so the
-per-bucket changes of the estimator's sums are scanned over time.
+per-bucket changes of the register-value histogram are scanned over time
+and each bucket's histogram gives the estimate.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,17 +85,55 @@ def _register_and_rank(key: Column, lg_k: int) -> tuple[Column, Column]:
     return index.cast("int"), rank.cast("int")
 
 
-def hll_estimate_from_sums(z: Column, zeros: Column, lg_k: int) -> Column:
-    """HyperLogLog estimate from Z = sum 2^-M_j and the number of zero registers.
-
-    The raw harmonic-mean estimate, with linear counting when it is below
-    2.5 m and some register is still zero (Flajolet et al., 2007).
+def _sigma(x: float) -> float:
+    if x == 1.0:
+        return math.inf
+    y, z = 1.0, x
+    while True:
+        x *= x
+        previous = z
+        z += x * y
+        y += y
+        if z == previous:
+            return z
+
+
+def _tau(x: float) -> float:
+    if x == 0.0 or x == 1.0:
+        return 0.0
+    y, z = 1.0, 1.0 - x
+    while True:
+        x = math.sqrt(x)
+        previous = z
+        y *= 0.5
+        z -= (1.0 - x) ** 2 * y
+        if z == previous:
+            return z / 3.0
+
+
+def estimate_from_histogram(histogram, lg_k: int) -> float:
+    """Cardinality from the counts of registers holding each value 0 .. 65 - lg_k.
+
+    The improved raw estimator of Ertl ("New cardinality estimation
+    algorithms for HyperLogLog sketches", 2017), unbiased from small to
+    very large cardinalities without empirical correction tables.
     """
     m = float(2**lg_k)
-    alpha = 0.7213 / (1 + 1.079 / m)
-    raw = F.lit(alpha * m * m) / z
-    linear = F.lit(m) * F.log(F.lit(m) / zeros)
-    return F.round(F.when((raw <= 2.5 * m) & (zeros > 0), linear).otherwise(raw)).cast("long")
+    q = 64 - lg_k
+    c = [float(v) for v in histogram]
+    z = m * _tau(1.0 - c[q + 1] / m)
+    for k in range(q, 0, -1):
+        z = 0.5 * (z + c[k])
+    z += m * _sigma(c[0] / m)
+    return (0.5 / math.log(2)) * m * m / z
+
+
+def _estimator_udf(lg_k: int):
+    @F.pandas_udf("long")
+    def estimate(histograms: pd.Series) -> pd.Series:
+        return histograms.map(lambda h: int(round(estimate_from_histogram(h, lg_k))))
+
+    return estimate
 
 
 def running_hll(df: DataFrame, key: str, bucket: str, block: Column, lg_k: int = 18) -> DataFrame:
@@ -110,22 +151,18 @@ def running_hll(df: DataFrame, key: str, bucket: str, block: Column, lg_k: int =
     cells = cells.groupBy("reg", bucket).agg(F.max("rho").alias("rho"))
     earlier = Window.partitionBy("reg").orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     cells = cells.withColumn("old", F.coalesce(F.max("rho").over(earlier), F.lit(0)))
-    changes = cells.where(F.col("rho") > F.col("old")).select(
-        bucket,
-        (F.pow(F.lit(2.0), -F.col("rho")) - F.pow(F.lit(2.0), -F.col("old"))).alias("dz"),
-        F.when(F.col("old") == 0, F.lit(-1)).otherwise(F.lit(0)).alias("dzero"),
-    )
-    per_bucket = changes.groupBy(bucket).agg(F.sum("dz").alias("dz"), F.sum("dzero").alias("dzero"))
+    changes = cells.where(F.col("rho") > F.col("old")).select(bucket, "old", "rho")
+    # Per bucket, the change in the number of registers holding each value.
+    values = range(66 - lg_k)
+    per_bucket = changes.groupBy(bucket).agg(*[
+        (F.count_if(F.col("rho") == v) - F.count_if(F.col("old") == v)).alias(f"_c{v}") for v in values
+    ])
     per_bucket = buckets.join(per_bucket, bucket, "left").select(
-        bucket,
-        F.coalesce("dz", F.lit(0.0)).alias("dz"),
-        F.coalesce("dzero", F.lit(0)).cast("long").alias("dzero"),
-    )
-    scanned = prefix_scan(per_bucket, bucket, block, {"dz": "sum", "dzero": "sum"})
+        bucket, *[F.coalesce(F.col(f"_c{v}"), F.lit(0)).cast("long").alias(f"_c{v}") for v in values])
+    scanned = prefix_scan(per_bucket, bucket, block, {f"_c{v}": "sum" for v in values})
     m = 2**lg_k
-    z = F.lit(float(m)) + F.col("dz_run")
-    zeros = F.lit(m) + F.col("dzero_run")
-    return scanned.select(bucket, hll_estimate_from_sums(z, zeros, lg_k).alias("estimate"))
+    histogram = F.array(*[(F.col(f"_c{v}_run") + (m if v == 0 else 0)).cast("long") for v in values])
+    return scanned.select(bucket, _estimator_udf(lg_k)(histogram).alias("estimate"))
 
 
 def standard_error(lg_k: int) -> float:

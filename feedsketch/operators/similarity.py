@@ -8,8 +8,8 @@ signatures estimates the sets' Jaccard similarity.
 
 Partial signatures are computed per Arrow batch with NumPy (one matrix of
 ``batch x num_hashes`` hash values), then merged by a grouped Spark ``min``
-per set and position, so a set spread over many partitions, or holding a
-third of all rows, is still merged by partial aggregation.
+per position, so a set spread over many partitions, or holding a third of
+all rows, is still merged by partial aggregation.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from feedsketch.functions.hashing import MERSENNE_PRIME, hash_coefficients, key_
 def _partial_signatures(num_hashes: int, seed: int):
     coeffs = np.array(hash_coefficients(seed, num_hashes), dtype=np.int64)
     a, b, c = coeffs[:, 0], coeffs[:, 1], coeffs[:, 2]
+    prime = MERSENNE_PRIME
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -36,33 +37,33 @@ def _partial_signatures(num_hashes: int, seed: int):
             ids = pdf["set_id"].to_numpy()
             u = pdf["_u"].to_numpy(dtype=np.int64)[:, None]
             v = pdf["_v"].to_numpy(dtype=np.int64)[:, None]
-            hashed = (a[None, :] * u + b[None, :] * v + c[None, :]) % MERSENNE_PRIME
+            hashed = (a[None, :] * u + b[None, :] * v + c[None, :]) % prime
             order = np.argsort(ids, kind="stable")
             ids_sorted = ids[order]
             starts = np.flatnonzero(np.r_[True, ids_sorted[1:] != ids_sorted[:-1]])
             mins = np.minimum.reduceat(hashed[order], starts, axis=0)
-            sets = np.repeat(ids_sorted[starts], num_hashes)
-            yield pd.DataFrame({
-                "set_id": sets,
-                "pos": np.tile(np.arange(num_hashes, dtype=np.int32), len(starts)),
-                "h": mins.reshape(-1),
-            })
+            sizes = np.diff(np.r_[starts, len(ids_sorted)])
+            yield pd.DataFrame({"set_id": ids_sorted[starts], "_n": sizes, "sig": mins.tolist()})
 
     return run
 
 
 def minhash_signatures(sets: DataFrame, num_hashes: int = 256, seed: int = 1) -> DataFrame:
-    """``set_id, n_elements, signature array<long>`` from distinct ``set_id, element`` rows."""
+    """``set_id, n_elements, signature array<long>`` from distinct ``set_id, element`` rows.
+
+    Each Arrow batch yields one partial signature per set it holds; the
+    partials of a set are merged by one ``min`` per position, an ordinary
+    aggregate that Spark combines in each task before the shuffle.
+    """
     key_type = sets.schema["set_id"].dataType.simpleString()
     u, v = key_digest_parts(F.col("element").cast("string"), seed)
     digested = sets.select("set_id", u.alias("_u"), v.alias("_v"))
     partial = digested.mapInPandas(_partial_signatures(num_hashes, seed),
-                                   schema=f"set_id {key_type}, pos int, h long")
-    merged = partial.groupBy("set_id", "pos").agg(F.min("h").alias("h"))
-    sigs = merged.groupBy("set_id").agg(F.array_sort(F.collect_list(F.struct("pos", "h"))).alias("_s"))
-    sizes = sets.groupBy("set_id").agg(F.count("*").cast("long").alias("n_elements"))
-    return sigs.join(sizes, "set_id").select(
-        "set_id", "n_elements", F.transform("_s", lambda x: x["h"]).alias("signature"))
+                                   schema=f"set_id {key_type}, _n long, sig array<long>")
+    return partial.groupBy("set_id").agg(
+        F.sum("_n").cast("long").alias("n_elements"),
+        F.array(*[F.min(F.col("sig")[i]) for i in range(num_hashes)]).alias("signature"),
+    )
 
 
 def merge_signatures(a, b):

@@ -161,6 +161,11 @@ def cms_estimate_watch(spark: SparkSession, root: str, eps: float = 0.001, delta
     )
 
 
+def batch_estimates(counts: DataFrame, eps=EPS, delta=DELTA, seed=SEED) -> DataFrame:
+    """Per bucket and active author: exact count ``n``, sketch ``estimate`` and bucket size ``n_total``."""
+    return _batch_estimates(counts, eps, delta, seed)
+
+
 def _batch_estimates(counts: DataFrame, eps, delta, seed) -> DataFrame:
     """Per bucket and active author: exact count, sketch estimate and bucket size N."""
     cells = fq.cms_cells_from_counts(counts, "user_id", ["bucket"], eps, delta, seed)
@@ -193,7 +198,7 @@ def approx_top_users(spark: SparkSession, root: str, length=100, k: int = 5, sha
 
 
 def _approx_top_overall(counts: DataFrame, length, k: int, share, eps, delta, seed,
-                        block_buckets: int = 64) -> DataFrame:
+                        block_buckets: int = 64, prior_heavy: DataFrame | None = None) -> DataFrame:
     """Top k by the merged sketch so far, among authors heavy in some bucket so far.
 
     Estimates never decrease from one bucket to the next.  Buckets are cut
@@ -211,10 +216,14 @@ def _approx_top_overall(counts: DataFrame, length, k: int, share, eps, delta, se
     sizes = prefix_scan(sizes, "bucket", block, {"n_total": "sum"}).select(
         "bucket", F.col("n_total_run").alias("n_so_far"))
     est = _batch_estimates(counts, eps, delta, seed)
-    first_heavy = (
-        est.where(F.col("estimate") >= F.lit(share) * F.col("n_total"))
-        .groupBy("user_id").agg(F.min("bucket").alias("first_heavy"))
-    )
+    heavy_rows = est.where(F.col("estimate") >= F.lit(share) * F.col("n_total")).select(
+        "user_id", F.col("bucket").alias("first_heavy"))
+    if prior_heavy is not None:
+        # The summary bucket of the past is not a bucket of its own: its heavy
+        # authors are those heavy in some earlier bucket.
+        marker = F.to_timestamp(F.lit(HISTORY_BUCKET))
+        heavy_rows = heavy_rows.where(F.col("first_heavy") != marker).unionByName(prior_heavy)
+    first_heavy = heavy_rows.groupBy("user_id").agg(F.min("first_heavy").alias("first_heavy"))
     index = fq.bucket_index(counts.select("bucket"), "bucket", block).join(sizes, "bucket").withColumn(
         "_blk", F.floor(F.col("idx") / g))
     ends = (
@@ -266,9 +275,34 @@ def most_active_users(spark: SparkSession, root: str, length=100, k: int = 5, sh
     return save_report(report, resolve_out(spark, out, "most_active_users")) if out else report
 
 
+HISTORY_BUCKET = "1970-01-01 00:00:00"
+
+
 def most_active_from_counts(counts: DataFrame, length=100, k: int = 5, share=SHARE, eps=EPS, delta=DELTA,
-                            seed=SEED) -> DataFrame:
-    """The four rankings from per-bucket author counts ``bucket, user_id, n``."""
+                            seed=SEED, history: DataFrame | None = None,
+                            history_heavy: DataFrame | None = None) -> DataFrame:
+    """The four rankings from per-bucket author counts ``bucket, user_id, n``.
+
+    ``history`` (``user_id, n``: totals of all earlier buckets) and
+    ``history_heavy`` (``user_id``: authors heavy in some earlier bucket) let
+    a caller rank new buckets against a summary of the past instead of all
+    of its buckets.  The summary becomes one bucket before the others: its
+    counts give the totals so far and its Count-Min cells the merged sketch,
+    since cells of disjoint rows add.  Its own rows are not reported.
+    """
+    prior_heavy = None
+    if history is not None:
+        marker = F.to_timestamp(F.lit(HISTORY_BUCKET))
+        counts = counts.unionByName(history.select(marker.alias("bucket"), "user_id", F.col("n").cast("long")))
+        if history_heavy is not None:
+            prior_heavy = history_heavy.select("user_id", marker.alias("first_heavy"))
+    report = _four_rankings(counts, length, k, share, eps, delta, seed, prior_heavy)
+    if history is not None:
+        report = report.where(F.col("bucket") != F.to_timestamp(F.lit(HISTORY_BUCKET)))
+    return report
+
+
+def _four_rankings(counts: DataFrame, length, k, share, eps, delta, seed, prior_heavy) -> DataFrame:
     exact_batch = top_k(counts, ["bucket"], by_count_then_key("n", "user_id"), k).select(
         "bucket", F.lit("exact").alias("method"), F.lit("batch").alias("scope"), "rank", "user_id", "n")
     exact_overall = _top_overall(counts, length, k).select(
@@ -276,7 +310,8 @@ def most_active_from_counts(counts: DataFrame, length=100, k: int = 5, share=SHA
     cms_batch = _approx_top_batch(counts, k, share, eps, delta, seed).select(
         "bucket", F.lit("cms").alias("method"), F.lit("batch").alias("scope"), "rank", "user_id",
         F.col("estimate").alias("n"))
-    cms_overall_rank = _approx_top_overall(counts, length, k, share, eps, delta, seed).select(
+    cms_overall_rank = _approx_top_overall(counts, length, k, share, eps, delta, seed,
+                                           prior_heavy=prior_heavy).select(
         "bucket", F.lit("cms").alias("method"), F.lit("overall").alias("scope"), "rank", "user_id",
         F.col("estimate").alias("n"))
     return (

@@ -57,8 +57,12 @@ def resolve_out(spark: SparkSession, out: str | None, name: str) -> str | None:
 
 
 def save_report(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``df`` as a Parquet table at ``path`` (replacing it) and read it back."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` as a new Parquet table at ``path`` and read it back.
+
+    The write fails if ``path`` exists: a report never replaces data it did
+    not create.
+    """
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

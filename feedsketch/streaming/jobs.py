@@ -413,6 +413,7 @@ def audience_size_event_time(spark: SparkSession, source_dir: str, run_dir: str
 COUNT_ROWS = T.StructType([T.StructField("bucket", T.TimestampType()), T.StructField("user_id", T.LongType())])
 COUNTS_SCHEMA = T.StructType([T.StructField("bucket", T.TimestampType()), T.StructField("user_id", T.LongType()),
                               T.StructField("n", T.LongType())])
+HEAVY_SCHEMA = T.StructType([T.StructField("user_id", T.LongType())])
 RANKING_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
     ("bucket", T.TimestampType()), ("method", T.StringType()), ("scope", T.StringType()), ("rank", T.IntegerType()),
     ("user_id", T.LongType()), ("n", T.LongType())]])
@@ -424,10 +425,11 @@ def most_active_users_stream(spark: SparkSession, source_dir: str, run_dir: str
                              seed: int = 1, finish: bool = True) -> DataFrame:
     """Exact and Count-Min top authors per finished bucket and overall, from a stream.
 
-    State is this query's own: the per-bucket author counts of every
-    finished bucket (from which exact totals and sketch cells of any prefix
-    follow).  Each batch ranks its finished buckets against that state and
-    appends the rankings.
+    State is this query's own: every author's total so far and the set of
+    authors heavy in some finished bucket, one partition per batch.  A batch
+    ranks its finished buckets against that summary of the past (see
+    ``most_active_from_counts``), so its cost follows the number of authors
+    seen, not the number of buckets behind it.
     """
     state = _state(spark, run_dir, "most_active_users_stream")
     rows = _source(spark, source_dir, file_glob, max_files).select(
@@ -435,12 +437,19 @@ def most_active_users_stream(spark: SparkSession, source_dir: str, run_dir: str
         F.col("user_id").isNotNull())
 
     def process(done: DataFrame, batch_id: int, _newest) -> None:
-        counts = done.groupBy("bucket", "user_id").agg(F.count("*").cast("long").alias("n"))
-        state.write("counts", counts, batch_id)
-        history = state.read("counts", COUNTS_SCHEMA, batch_id + 1).drop("batch")
-        fresh = counts.select("bucket").distinct()
-        ranked = activity_plans.most_active_from_counts(history, length, k, share, eps, delta, seed)
-        state.write("report", ranked.join(fresh, "bucket", "left_semi"), batch_id)
+        counts = done.groupBy("bucket", "user_id").agg(F.count("*").cast("long").alias("n")).persist()
+        history = state.read("totals", TOP_SCHEMA, batch_id).groupBy("user_id").agg(F.max("n").alias("n"))
+        heavy = state.read("heavy", HEAVY_SCHEMA, batch_id).select("user_id").distinct()
+        ranked = activity_plans.most_active_from_counts(counts, length, k, share, eps, delta, seed, history, heavy)
+        state.write("report", ranked, batch_id)
+        added = counts.groupBy("user_id").agg(F.sum("n").alias("_add"))
+        totals = added.join(history, "user_id", "left").select(
+            "user_id", (F.col("_add") + F.coalesce(F.col("n"), F.lit(0))).cast("long").alias("n"))
+        state.write("totals", totals, batch_id)
+        est = activity_plans.batch_estimates(counts, eps, delta, seed)
+        fresh = est.where(F.col("estimate") >= F.lit(share) * F.col("n_total")).select("user_id").distinct()
+        state.write("heavy", fresh.join(heavy, "user_id", "left_anti"), batch_id)
+        counts.unpersist()
 
     handler = _HoldBack(state, COUNT_ROWS, process)
     _run(rows, state, "most_active_users", handler)

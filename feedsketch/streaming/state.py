@@ -1,10 +1,12 @@
 """State tables for micro-batch reports.
 
 Each ``foreachBatch`` call reads state written by earlier batches and
-writes its own partition ``batch=<id>`` of each table, replacing that
-partition only.  A batch replayed after a failure therefore overwrites its
-own output instead of adding to it, and a restarted query continues from
-the state of the last committed batch.  All tables live under one run
+writes its own partition ``batch=<id>`` of each table once.  A partition
+appears only when its write job commits; a batch replayed after a failure
+finds the partitions it already committed and leaves them as they are (the
+source replays the same rows, so they hold the same result), so nothing is
+counted twice and nothing is deleted.  A restarted query continues from the
+state of the last committed batch.  All tables live under one run
 folder on shared storage, beside the query's checkpoint.
 """
 
@@ -27,17 +29,21 @@ class BatchState:
         return f"{self.root}/checkpoint/{name}"
 
     def exists(self, name: str) -> bool:
+        return self._exists(self.path(name))
+
+    def _exists(self, location: str) -> bool:
         jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        path = jvm.org.apache.hadoop.fs.Path(location)
         fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(path)
 
     def write(self, name: str, df: DataFrame, batch_id: int) -> None:
-        """Replace partition ``batch=batch_id`` of table ``name`` with ``df``."""
+        """Add partition ``batch=batch_id`` of table ``name``, unless a replay finds it committed."""
+        if self._exists(f"{self.path(name)}/batch={int(batch_id)}"):
+            return
         (
             df.withColumn("batch", F.lit(int(batch_id)).cast("long"))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch").parquet(self.path(name))
+            .write.mode("append").partitionBy("batch").parquet(self.path(name))
         )
 
     def read(self, name: str, schema: T.StructType, before: int | None = None) -> DataFrame:
