@@ -85,55 +85,67 @@ def _register_and_rank(key: Column, lg_k: int) -> tuple[Column, Column]:
     return index.cast("int"), rank.cast("int")
 
 
-def _sigma(x: float) -> float:
-    if x == 1.0:
-        return math.inf
-    y, z = 1.0, x
-    while True:
-        x *= x
-        previous = z
-        z += x * y
-        y += y
-        if z == previous:
-            return z
-
-
-def _tau(x: float) -> float:
-    if x == 0.0 or x == 1.0:
-        return 0.0
-    y, z = 1.0, 1.0 - x
-    while True:
-        x = math.sqrt(x)
-        previous = z
-        y *= 0.5
-        z -= (1.0 - x) ** 2 * y
-        if z == previous:
-            return z / 3.0
-
-
-def estimate_from_histogram(histogram, lg_k: int) -> float:
-    """Cardinality from the counts of registers holding each value 0 .. 65 - lg_k.
+def _make_estimator(lg_k: int):
+    """A function from a register-value histogram (values 0 .. 65 - lg_k) to a cardinality.
 
     The improved raw estimator of Ertl ("New cardinality estimation
     algorithms for HyperLogLog sketches", 2017), unbiased from small to
-    very large cardinalities without empirical correction tables.
+    very large cardinalities without empirical correction tables.  It is
+    built from nested functions so that Spark ships it to Python workers by
+    value, without importing this package there.
     """
     m = float(2**lg_k)
     q = 64 - lg_k
-    c = [float(v) for v in histogram]
-    z = m * _tau(1.0 - c[q + 1] / m)
-    for k in range(q, 0, -1):
-        z = 0.5 * (z + c[k])
-    z += m * _sigma(c[0] / m)
-    return (0.5 / math.log(2)) * m * m / z
+    alpha = 0.5 / math.log(2)
+
+    def sigma(x: float) -> float:
+        if x == 1.0:
+            return math.inf
+        y, z = 1.0, x
+        while True:
+            x *= x
+            previous = z
+            z += x * y
+            y += y
+            if z == previous:
+                return z
+
+    def tau(x: float) -> float:
+        if x == 0.0 or x == 1.0:
+            return 0.0
+        y, z = 1.0, 1.0 - x
+        while True:
+            x = math.sqrt(x)
+            previous = z
+            y *= 0.5
+            z -= (1.0 - x) ** 2 * y
+            if z == previous:
+                return z / 3.0
+
+    def estimate(histogram) -> float:
+        c = [float(v) for v in histogram]
+        z = m * tau(1.0 - c[q + 1] / m)
+        for k in range(q, 0, -1):
+            z = 0.5 * (z + c[k])
+        z += m * sigma(c[0] / m)
+        return alpha * m * m / z
+
+    return estimate
+
+
+def estimate_from_histogram(histogram, lg_k: int) -> float:
+    """Cardinality from the counts of registers holding each value (see ``_make_estimator``)."""
+    return _make_estimator(lg_k)(histogram)
 
 
 def _estimator_udf(lg_k: int):
+    estimate = _make_estimator(lg_k)
+
     @F.pandas_udf("long")
-    def estimate(histograms: pd.Series) -> pd.Series:
-        return histograms.map(lambda h: int(round(estimate_from_histogram(h, lg_k))))
+    def estimate_column(histograms: pd.Series) -> pd.Series:
+        return histograms.map(lambda h: int(round(estimate(h))))
 
-    return estimate
+    return estimate_column
 
 
 def running_hll(df: DataFrame, key: str, bucket: str, block: Column, lg_k: int = 18) -> DataFrame:

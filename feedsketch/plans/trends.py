@@ -140,12 +140,17 @@ def trending_hashtags_at(
 ) -> DataFrame:
     """The k most frequent hashtags of the window of ``length`` seconds ending at ``end``.
 
-    ``end`` defaults to noon UTC of the first day of February 3rd 2026 only
-    as an example; pass the window you want.
+    Without ``end``, the window is the feed's last: it ends at the first
+    whole second after the latest arrival.
     """
-    end_ts = F.to_timestamp(F.lit(str(end or "2026-02-03 12:00:00")))
+    posts = feed(spark, root)
+    if end is None:
+        latest = posts.agg(F.max("received_at")).collect()[0][0]
+        end_ts = floor_time(F.lit(latest), 1) + F.expr("INTERVAL 1 SECOND")
+    else:
+        end_ts = F.to_timestamp(F.lit(str(end)))
     start_ts = end_ts - F.make_interval(secs=F.lit(bucket_seconds(length)))
-    tags = feed(spark, root).where(
+    tags = posts.where(
         (F.col("received_at") >= start_ts) & (F.col("received_at") < end_ts)
     ).select(F.explode(hashtags("text")).alias("tag"))
     counts = tags.groupBy("tag").agg(F.count("*").cast("long").alias("n"))

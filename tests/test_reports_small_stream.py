@@ -68,7 +68,7 @@ def test_word_presence(spark, folder):
            for r in words.word_watch(spark, folder, out=None).collect()}
     # Bucket 0 has "politics" only: the substring check hits, the token check does not.
     assert got[at(0)][0] == 16 and got[at(0)][2:4] == (False, True)
-    assert got[at(0)][4] == (got[at(0)][1] != True)
+    assert got[at(0)][4] == (not got[at(0)][1])
     assert got[at(120)] == (2, True, True, True, False, False)
     assert got[at(240)][0] == 2 and got[at(240)][2:4] == (False, False)
     assert got[at(600)][0] == 0 and got[at(600)][2:4] == (False, False)
