@@ -9,8 +9,7 @@ Running ("so far") estimates for every bucket are computed from registers
 instead of by unioning a growing sketch per bucket, which would serialise a
 2^lg_k-register sketch once per output row.  Each key contributes to one
 register; a register only changes when a key raises its maximum, so the
-per-bucket changes of the register-value histogram are scanned over time
-and each bucket's histogram gives the estimate.
+per-bucket changes of the estimator's register sums are scanned over time.
 """
 
 from __future__ import annotations
@@ -18,7 +17,6 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-import pandas as pd
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -85,67 +83,34 @@ def _register_and_rank(key: Column, lg_k: int) -> tuple[Column, Column]:
     return index.cast("int"), rank.cast("int")
 
 
-def _make_estimator(lg_k: int):
-    """A function from a register-value histogram (values 0 .. 65 - lg_k) to a cardinality.
+def _series(x: Column, term) -> Column:
+    """Sum of ``term(x, k)`` for k = 1 .. 64 (enough for double precision)."""
+    return F.aggregate(F.sequence(F.lit(1), F.lit(64)), F.lit(0.0), lambda acc, k: acc + term(x, k.cast("double")))
 
-    The improved raw estimator of Ertl ("New cardinality estimation
-    algorithms for HyperLogLog sketches", 2017), unbiased from small to
-    very large cardinalities without empirical correction tables.  It is
-    built from nested functions so that Spark ships it to Python workers by
-    value, without importing this package there.
+
+def hll_estimate_column(low_sum: Column, zeros: Column, maxed: Column, lg_k: int) -> Column:
+    """HyperLogLog estimate from three sums over the 2^lg_k registers.
+
+    ``low_sum`` is the sum of 2^-M over registers with 1 <= M <= q (q = 64 -
+    lg_k), ``zeros`` the number of registers at 0 and ``maxed`` the number at
+    q + 1.  This is the improved raw estimator of Ertl ("New cardinality
+    estimation algorithms for HyperLogLog sketches", 2017),
+
+        E = m^2 / (2 ln 2) / (m sigma(zeros / m) + low_sum + m tau(1 - maxed / m) 2^-q),
+
+    unbiased from small to very large cardinalities without correction
+    tables; sigma and tau are its two power series.
     """
     m = float(2**lg_k)
     q = 64 - lg_k
-    alpha = 0.5 / math.log(2)
-
-    def sigma(x: float) -> float:
-        if x == 1.0:
-            return math.inf
-        y, z = 1.0, x
-        while True:
-            x *= x
-            previous = z
-            z += x * y
-            y += y
-            if z == previous:
-                return z
-
-    def tau(x: float) -> float:
-        if x == 0.0 or x == 1.0:
-            return 0.0
-        y, z = 1.0, 1.0 - x
-        while True:
-            x = math.sqrt(x)
-            previous = z
-            y *= 0.5
-            z -= (1.0 - x) ** 2 * y
-            if z == previous:
-                return z / 3.0
-
-    def estimate(histogram) -> float:
-        c = [float(v) for v in histogram]
-        z = m * tau(1.0 - c[q + 1] / m)
-        for k in range(q, 0, -1):
-            z = 0.5 * (z + c[k])
-        z += m * sigma(c[0] / m)
-        return alpha * m * m / z
-
-    return estimate
-
-
-def estimate_from_histogram(histogram, lg_k: int) -> float:
-    """Cardinality from the counts of registers holding each value (see ``_make_estimator``)."""
-    return _make_estimator(lg_k)(histogram)
-
-
-def _estimator_udf(lg_k: int):
-    estimate = _make_estimator(lg_k)
-
-    @F.pandas_udf("long")
-    def estimate_column(histograms: pd.Series) -> pd.Series:
-        return histograms.map(lambda h: int(round(estimate(h))))
-
-    return estimate_column
+    x0 = zeros.cast("double") / F.lit(m)
+    x1 = F.lit(1.0) - maxed.cast("double") / F.lit(m)
+    sigma = x0 + _series(x0, lambda x, k: F.pow(x, F.pow(F.lit(2.0), k)) * F.pow(F.lit(2.0), k - 1))
+    tau = (F.lit(1.0) - x1 - _series(
+        x1, lambda x, k: F.pow(F.lit(1.0) - F.pow(x, F.pow(F.lit(2.0), -k)), 2) * F.pow(F.lit(2.0), -k))) / 3
+    tau = F.when((x1 == 0) | (x1 == 1), F.lit(0.0)).otherwise(tau)
+    z = F.lit(m) * sigma + low_sum + F.lit(m * 2.0 ** -q) * tau
+    return F.when(x0 == 1, F.lit(0)).otherwise(F.round(F.lit(m * m / (2 * math.log(2))) / z)).cast("long")
 
 
 def running_hll(df: DataFrame, key: str, bucket: str, block: Column, lg_k: int = 18) -> DataFrame:
@@ -163,18 +128,25 @@ def running_hll(df: DataFrame, key: str, bucket: str, block: Column, lg_k: int =
     cells = cells.groupBy("reg", bucket).agg(F.max("rho").alias("rho"))
     earlier = Window.partitionBy("reg").orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     cells = cells.withColumn("old", F.coalesce(F.max("rho").over(earlier), F.lit(0)))
+    q = 64 - lg_k
     changes = cells.where(F.col("rho") > F.col("old")).select(bucket, "old", "rho")
-    # Per bucket, the change in the number of registers holding each value.
-    values = range(66 - lg_k)
-    per_bucket = changes.groupBy(bucket).agg(*[
-        (F.count_if(F.col("rho") == v) - F.count_if(F.col("old") == v)).alias(f"_c{v}") for v in values
-    ])
+
+    def low(v):
+        return F.when((v >= 1) & (v <= q), F.pow(F.lit(2.0), -v)).otherwise(F.lit(0.0))
+
+    # Per bucket: the change of the estimator's three register sums.
+    per_bucket = changes.groupBy(bucket).agg(
+        F.sum(low(F.col("rho")) - low(F.col("old"))).alias("_low"),
+        (-F.count_if(F.col("old") == 0)).alias("_zeros"),
+        F.count_if(F.col("rho") == q + 1).alias("_maxed"),
+    )
     per_bucket = buckets.join(per_bucket, bucket, "left").select(
-        bucket, *[F.coalesce(F.col(f"_c{v}"), F.lit(0)).cast("long").alias(f"_c{v}") for v in values])
-    scanned = prefix_scan(per_bucket, bucket, block, {f"_c{v}": "sum" for v in values})
-    m = 2**lg_k
-    histogram = F.array(*[(F.col(f"_c{v}_run") + (m if v == 0 else 0)).cast("long") for v in values])
-    return scanned.select(bucket, _estimator_udf(lg_k)(histogram).alias("estimate"))
+        bucket, F.coalesce("_low", F.lit(0.0)).alias("_low"),
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("_zeros", "_maxed")])
+    scanned = prefix_scan(per_bucket, bucket, block, {"_low": "sum", "_zeros": "sum", "_maxed": "sum"})
+    zeros = F.lit(2**lg_k) + F.col("_zeros_run")
+    return scanned.select(bucket, hll_estimate_column(F.col("_low_run"), zeros, F.col("_maxed_run"), lg_k)
+                          .alias("estimate"))
 
 
 def standard_error(lg_k: int) -> float:

@@ -82,21 +82,23 @@ def test_bloom_filters_have_no_false_negatives_and_merge_by_or(spark):
     assert bf.bloom_shape(1, 0.005) == (12, 8)
 
 
-def test_histogram_estimator_is_accurate_across_ranges():
+def test_register_estimator_is_accurate_across_ranges(spark):
     import numpy as np
 
-    from feedsketch.operators.distinct import estimate_from_histogram
+    from feedsketch.operators.distinct import hll_estimate_column
 
     lg_k = 12
     m, q = 2**lg_k, 64 - lg_k
     rng = np.random.default_rng(2)
+    rows = []
     for n in [50, 3000, 12000, 40000, 300000]:
-        hashes = [int(x) for x in rng.integers(0, 2**63, size=n, dtype=np.int64)]
         registers = [0] * m
-        for h in hashes:
+        for h in (int(x) for x in rng.integers(0, 2**63, size=n, dtype=np.int64)):
             h = (h << 1) | (h & 1)
             index, rest = h >> (64 - lg_k), (h << lg_k) & (2**64 - 1)
-            rank = min(64 - rest.bit_length(), q) + 1
-            registers[index] = max(registers[index], rank)
-        histogram = np.bincount(registers, minlength=q + 2)
-        assert abs(estimate_from_histogram(histogram, lg_k) - n) <= max(2, 4 * 1.04 / 64 * n)
+            registers[index] = max(registers[index], min(64 - rest.bit_length(), q) + 1)
+        low = sum(2.0 ** -r for r in registers if 1 <= r <= q)
+        rows.append((n, low, registers.count(0), registers.count(q + 1)))
+    df = spark.createDataFrame(rows, "n long, low double, zeros long, maxed long")
+    for r in df.select("n", hll_estimate_column(F.col("low"), F.col("zeros"), F.col("maxed"), lg_k).alias("e")).collect():
+        assert abs(r["e"] - r["n"]) <= max(2, 4 * 1.04 / 64 * r["n"])
