@@ -182,43 +182,6 @@ def running_top_k(
         F.col("_e.key").alias(key), (-F.col("_e.neg_n")).cast("long").alias("n"))
 
 
-def candidates_above(
-    counts: DataFrame, key: str, bucket: str, threshold: DataFrame, index: DataFrame, block_buckets: int = 64,
-) -> DataFrame:
-    """Every (bucket, key) whose count so far is at least that bucket's threshold.
-
-    ``threshold`` holds ``bucket, threshold``; ``index`` is ``bucket_index``.
-    Each running count holds from its bucket until the key's next active
-    bucket.  Spans are first cut to the blocks of ``block_buckets`` buckets
-    whose smallest threshold the count reaches, then to single buckets, so
-    keys far below the thresholds are not carried through every bucket.
-    Returns ``bucket, key, n_overall``.
-    """
-    thr = index.join(threshold, bucket).withColumn("_blk", F.floor(F.col("idx") / F.lit(block_buckets)))
-    blk_min = thr.groupBy("_blk").agg(F.min("threshold").alias("_blk_min"))
-    w = Window.partitionBy(key).orderBy("idx")
-    spans = (
-        running_counts(counts, key, bucket)
-        .join(index, bucket)
-        .withColumn("_end", F.coalesce(F.lead("idx").over(w) - 1, F.col("last_idx")))
-        .select(key, "n_overall", "idx", "_end")
-    )
-    by_block = spans.select(
-        key, "n_overall", "idx", "_end",
-        F.explode(F.sequence(F.floor(F.col("idx") / block_buckets), F.floor(F.col("_end") / block_buckets))).alias("_blk"),
-    ).join(blk_min, "_blk").where(F.col("n_overall") >= F.col("_blk_min"))
-    by_bucket = by_block.select(
-        key, "n_overall",
-        F.explode(F.sequence(F.greatest(F.col("idx"), F.col("_blk") * block_buckets),
-                             F.least(F.col("_end"), F.col("_blk") * block_buckets + block_buckets - 1))).alias("idx"),
-    )
-    return (
-        by_bucket.join(thr.select("idx", bucket, "threshold"), "idx")
-        .where(F.col("n_overall") >= F.col("threshold"))
-        .select(bucket, key, "n_overall")
-    )
-
-
 def cumulative_cells(cells: DataFrame, bucket: str) -> DataFrame:
     """Running cell sums: ``bucket, row, col, n`` where ``n`` counts all buckets up to this one.
 
