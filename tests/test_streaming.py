@@ -33,24 +33,20 @@ def _land(parts, folder, upto):
             os.utime(target, (1_000_000 + i, 1_000_000 + i))
 
 
-def _two_phase(job, parts, tmp_path, **kw):
+def _two_phase(spark, job, parts, tmp_path, **kw):
+    """Run ``job`` on the first half of the files, stop, land the rest and resume."""
     source, run = str(tmp_path / "source"), str(tmp_path / "run")
     _land(parts, source, 2)
     first = dict(kw)
     if "finish" in job.__code__.co_varnames:
         first["finish"] = False
-    job(job_spark(), source, run, max_files=1, **first)
+    job(spark, source, run, max_files=1, **first)
     _land(parts, source, len(parts))
-    return job(job_spark(), source, run, max_files=1, **kw)
-
-
-def job_spark():
-    from pyspark.sql import SparkSession
-    return SparkSession.getActiveSession()
+    return job(spark, source, run, max_files=1, **kw)
 
 
 def test_audience_size_stream_equals_table(spark, small, landed, tmp_path):
-    got = _two_phase(jobs.audience_size_stream, landed, tmp_path)
+    got = _two_phase(spark, jobs.audience_size_stream, landed, tmp_path)
     want = audience.audience_size(spark, small, out=None)
     assert rows(got.select("bucket", "exact_batch", "exact_overall")) == rows(
         want.select("bucket", "exact_batch", "exact_overall"))
@@ -59,38 +55,38 @@ def test_audience_size_stream_equals_table(spark, small, landed, tmp_path):
 
 
 def test_word_watch_stream_equals_table(spark, small, landed, tmp_path):
-    got = _two_phase(jobs.word_watch_stream, landed, tmp_path)
+    got = _two_phase(spark, jobs.word_watch_stream, landed, tmp_path)
     assert rows(got) == rows(words.word_watch(spark, small, out=None))
 
 
 def test_trending_stream_equals_table(spark, small, landed, tmp_path):
-    got = _two_phase(jobs.trending_hashtags_stream, landed, tmp_path)
+    got = _two_phase(spark, jobs.trending_hashtags_stream, landed, tmp_path)
     assert rows(got) == rows(trends.trending_hashtags(spark, small, out=None))
 
 
 def test_most_active_stream_equals_table(spark, small, landed, tmp_path):
-    got = _two_phase(jobs.most_active_users_stream, landed, tmp_path)
+    got = _two_phase(spark, jobs.most_active_users_stream, landed, tmp_path)
     assert rows(got) == rows(activity.most_active_users(spark, small, out=None))
 
 
 def test_running_totals_survive_a_restart(spark, small, landed, tmp_path):
-    distinct = _two_phase(jobs.running_distinct_stream, landed, tmp_path / "d").collect()[0]
+    distinct = _two_phase(spark, jobs.running_distinct_stream, landed, tmp_path / "d").collect()[0]
     assert distinct["exact"] == audience.distinct_users_total(spark, small).collect()[0]["n_users"]
-    cells = _two_phase(jobs.cms_state_stream, landed, tmp_path / "c")
+    cells = _two_phase(spark, jobs.cms_state_stream, landed, tmp_path / "c")
     table = activity.cms_cells(spark, small).groupBy("row", "col").agg(F.sum("n").alias("n"))
     assert rows(cells) == rows(table.select("row", "col", F.col("n").cast("long")))
-    hourly = _two_phase(jobs.hashtag_counts_stream, landed, tmp_path / "h")
+    hourly = _two_phase(spark, jobs.hashtag_counts_stream, landed, tmp_path / "h")
     assert rows(hourly) == rows(trends.hashtag_counts(spark, small))
-    top = _two_phase(jobs.user_counts_stream, landed, tmp_path / "u")
+    top = _two_phase(spark, jobs.user_counts_stream, landed, tmp_path / "u")
     totals = activity.user_counts(spark, small).groupBy("user_id").agg(F.sum("n").alias("n"))
     want = sorted(((r["user_id"], r["n"]) for r in totals.collect()), key=lambda x: (-x[1], x[0]))[:5]
     assert [(r["user_id"], r["n"]) for r in sorted(top.collect(), key=lambda r: r["rank"])] == want
 
 
 def test_event_time_jobs_report_closed_windows(spark, landed, tmp_path):
-    trending = _two_phase(jobs.trending_hashtags_event_time, landed, tmp_path / "t")
+    trending = _two_phase(spark, jobs.trending_hashtags_event_time, landed, tmp_path / "t")
     assert trending.count() > 0
     assert trending.groupBy("window_start", "rank").count().where("count > 1").count() == 0
-    sizes = _two_phase(jobs.audience_size_event_time, landed, tmp_path / "a")
+    sizes = _two_phase(spark, jobs.audience_size_event_time, landed, tmp_path / "a")
     ordered = sorted(sizes.collect(), key=lambda r: r["bucket"])
     assert all(a["approx_overall"] <= b["approx_overall"] + 2 for a, b in zip(ordered, ordered[1:]))
