@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedsketch.llm.exact_dedup import exact_duplicates
+from feedsketch.llm.language_id import language_tables, predict_languages
 from feedsketch.llm.line_dedup import drop_repeated_lines
 from feedsketch.llm.pieces import encode_documents
+from feedsketch.llm.quality import score_quality, train_quality
 from feedsketch.llm.token_files import read_token_files, write_token_files
 from feedsketch.session import new_run_dir
 
@@ -22,6 +24,11 @@ def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _fold(folds: int) -> Column:
+    """The fold a document belongs to, from its id alone."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds, F.lit(0))
+
+
 def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the copy of its text that stays."""
     return exact_duplicates(_table(spark, folder, "documents"))
@@ -52,3 +59,18 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, how many lines it loses to earlier documents and a digest of the rest."""
     return drop_repeated_lines(_table(spark, folder, "documents")).select(
         "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, how likely it is good; learned on four fifths of the labels."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    model = train_quality(docs, labels.where(_fold(5) != 0))
+    return score_quality(docs, model).select(
+        "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, its language; learned on three quarters of the documents."""
+    docs = _table(spark, folder, "documents")
+    learned = language_tables(docs.where(_fold(4) != 2))
+    return predict_languages(docs, learned).select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score")
