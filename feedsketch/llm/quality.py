@@ -86,7 +86,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample: int = 4000, cost:
             yield from ((quality, int(b), int(n[b])) for b in np.flatnonzero(n))
 
     known = labels.where("quality in (0, 1) and doc_id is not null").select("doc_id", F.col("quality").cast("int").alias("quality"))
-    texts = docs.select("doc_id", "text").join(known, "doc_id")
+    # Labels grow with the corpus: a merge join at every size.
+    texts = docs.select("doc_id", "text").join(known.hint("merge"), "doc_id")
     counted = map_rows(texts.select("quality", "text"), count, "quality int, bucket int, n long", batch=50000)
     counted = counted.groupBy("quality", "bucket").agg(F.sum("n").alias("n")).toPandas()
     table = np.ones((2, BUCKETS))

@@ -7,10 +7,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedsketch.llm.decontamination import contaminated
 from feedsketch.llm.exact_dedup import exact_duplicates
 from feedsketch.llm.language_id import language_tables, predict_languages
+from feedsketch.llm.license_scan import scan_licenses
 from feedsketch.llm.line_dedup import drop_repeated_lines
+from feedsketch.llm.near_dedup import near_duplicates
 from feedsketch.llm.pieces import encode_documents
+from feedsketch.llm.pseudonyms import pseudonymise_documents
 from feedsketch.llm.quality import score_quality, train_quality
 from feedsketch.llm.token_files import read_token_files, write_token_files
 from feedsketch.session import new_run_dir
@@ -74,3 +78,28 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     learned = language_tables(docs.where(_fold(4) != 2))
     return predict_languages(docs, learned).select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the license phrases and notices in it."""
+    return scan_licenses(_table(spark, folder, "documents"))
+
+
+def personal_data_pseudonyms(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its personal data replaced by pseudonyms of the same format.
+
+    The key comes from the environment variable ``PSEUDONYM_KEY``; without it
+    a fixed one is used, which hides values from readers but not from anyone
+    who knows this library.
+    """
+    return pseudonymise_documents(_table(spark, folder, "documents"), os.environ.get("PSEUDONYM_KEY", "feedsketch"))
+
+
+def near_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, its group of documents with nearly the same word pairs."""
+    return near_duplicates(_table(spark, folder, "documents"), size=2)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that hold benchmark items, as written or with other values put in."""
+    return contaminated(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
