@@ -166,17 +166,17 @@ def pair_overlap(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                       (F.col("_sa") + F.col("_sb") - F.col("n_shared")).cast("long").alias("n_union"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``node, label``: the smallest node id of each node's connected component.
 
     Minimum-label propagation with pointer jumping: each round a node takes
     the smallest label among itself and its neighbours, then the label of
-    that label.  Labels are checkpointed every round (to the session's
+    that label, until no label changes.  Labels are checkpointed every round (to the session's
     checkpoint folder) so the plan does not grow with the number of rounds.
     """
     labels = nodes.select(F.col("node"), F.col("node").alias("label")).distinct()
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    for _ in range(max_rounds):
+    while True:
         offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), "label")
         proposed = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
@@ -188,5 +188,4 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
             F.col("label") != F.col("_old")).limit(1).count()
         labels = jumped
         if changed == 0:
-            break
-    return labels
+            return labels
