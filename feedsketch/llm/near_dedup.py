@@ -7,10 +7,10 @@ as many as make sure that a similar pair meets in one list.  The frequent
 values are skipped, and values no other node has need no list.
 
 Within a list every node is compared with one leader, not with every other
-node, and what links them is merged.  Only where a list still holds several
-groups are its nodes posted again, now under their rarest shingles; this finds
-the links between groups that no leader showed, exactly.  All links are
-confirmed on the full shingle sets.
+node, and what links them is merged.  Where a list still holds several groups, the
+links between them are looked for: in a short list pair by pair, in a long one
+by posting its nodes again, now under their rarest shingles, which no similar
+pair escapes.  All links are confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ from feedsketch.llm.tables import map_rows, stored
 from feedsketch.operators.similarity import connected_components
 
 COORDINATES = 32
+#: Lists up to this length are searched pair by pair.
+SHORT_LIST = 64
 _random = np.random.default_rng(7)
 FACTORS = _random.integers(1, 1 << 63, COORDINATES, dtype="u8") | np.uint64(1)
 SHIFTS = _random.integers(0, 1 << 63, COORDINATES, dtype="u8")
@@ -127,16 +129,28 @@ def near_duplicates(docs: DataFrame, size: int = 5, share: tuple[int, int] = (4,
         return nodes.select(F.col("node").alias(column), F.col("signature").alias(f"_{column}"))
 
     matches = F.expr("aggregate(zip_with(_src, _dst, (a, b) -> if(a = b, 1, 0)), 0, (n, x) -> n + x)")
-    pairs = stored(pairs.join(of("src"), "src").join(of("dst"), "dst").where(matches >= least).select("src", "dst"), "leader-pairs")
+
+    def agreeing(found: DataFrame) -> DataFrame:
+        return found.join(of("src"), "src").join(of("dst"), "dst").where(matches >= least).select("src", "dst")
+
+    pairs = stored(agreeing(pairs), "leader-pairs")
 
     wanted = posted.select("node").distinct()
     texts = stored(docs.select(F.col("doc_id").alias("node"), "text").join(wanted.hint("merge"), "node"), "candidate-texts")
     links = stored(linked(pairs, texts, size, share), "leader-links")
     groups = connected_components(wanted, links)
 
+    def across(posts: DataFrame, token: list[str]) -> DataFrame:
+        """The pairs of nodes under one token that belong to different groups."""
+        left, right = (posts.select(F.col("node").alias(node), F.col("label").alias(f"_{node}"), *token) for node in ("src", "dst"))
+        return left.join(right, token).where("src < dst and _src <> _dst").select("src", "dst").distinct()
+
+    coordinate = ["coordinate", "value"]
     grouped = posted.join(groups, "node")
-    mixed = grouped.groupBy("coordinate", "value").agg(F.min("label").alias("_a"), F.max("label").alias("_b")).where("_a <> _b")
-    rest = grouped.join(mixed, ["coordinate", "value"], "left_semi").select("node", "label").distinct()
+    mixed = grouped.groupBy(*coordinate).agg(F.min("label").alias("_a"), F.max("label").alias("_b"), F.count("*").alias("_n"))
+    grouped = stored(grouped.join(mixed.where("_a <> _b").select(*coordinate, "_n"), coordinate), "mixed-lists")
+    short = agreeing(across(grouped.where(F.col("_n") <= SHORT_LIST), coordinate))
+    rest = grouped.where(F.col("_n") > SHORT_LIST).select("node", "label").distinct()
 
     def exploded(source: Iterator[tuple]) -> Iterator[tuple]:
         for node, text in source:
@@ -146,10 +160,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, share: tuple[int, int] = (4,
     again = map_rows(texts.join(rest, "node").select("node", "text"), exploded, "node long, size long, shingle long", batch=50000)
     allowed = F.col("size") - F.ceil(F.col("size") * share[0] / share[1]) + 1
     again = stored(rarest(stored(again, "rest-shingles"), ["shingle"], allowed).join(rest, "node"), "posted-shingles")
-    left = again.select(F.col("node").alias("src"), F.col("label").alias("_l"), "shingle")
-    right = again.select(F.col("node").alias("dst"), F.col("label").alias("_r"), "shingle")
-    across = left.join(right, "shingle").where("src < dst and _l <> _r").select("src", "dst").distinct()
-    more = stored(linked(across, texts, size, share), "further-links")
+    more = stored(linked(short.union(across(again, ["shingle"])).distinct(), texts, size, share), "further-links")
 
     groups = connected_components(wanted, links.unionByName(more))
     # Equal sets share a node; the texts of a repeated id may have several.
