@@ -50,7 +50,7 @@ def test_compiled_character_map_normalises_as_the_library():
     rules = sentencepiece.SentencePieceNormalizer(rule_name="nmt_nfkc")
     compiled = pieces.sentencepiece_model_pb2.ModelProto.FromString(rules.serialized_model_proto()).normalizer_spec.precompiled_charsmap
     table = pieces.CharacterMap(compiled)
-    for text in ("ﬁ", "①", "Å", "㌔", "Ａ"):
+    for text in ("ﬁ", "①", "\u212b", "㌔", "Ａ"):
         replaced, length = table.longest(text.encode(), 0)
         assert replaced.decode() == rules.normalize(text).lstrip(pieces.SPACE) and length == len(text.encode())
     assert table.longest(b"a", 0) is None
