@@ -49,7 +49,6 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         spark.sparkContext.setCheckpointDir(fallback)
-        spark.conf.set("spark.checkpoint.dir", fallback)
         root = fallback
     return root
 

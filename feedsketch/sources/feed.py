@@ -138,15 +138,14 @@ def read_feed_stream(
 ) -> DataFrame:
     """The feed as a stream of landed Parquet files under ``directory``.
 
-    ``file_glob`` restricts which file names count as feed files, so a
-    folder that holds other tables can still be streamed.
+    ``file_glob`` restricts which names count as the feed, so a folder that
+    holds other tables can still be streamed.  A name may be that of a file or
+    of a folder of part files.
     """
     reader = spark.readStream.schema(FEED_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(directory)
+    return reader.parquet(f"{directory}/{file_glob}" if file_glob else directory)
 
 
 def flat_posts(feed: DataFrame) -> DataFrame:
