@@ -10,7 +10,9 @@ Within a list every node is compared with one leader, not with every other
 node, and what links them is merged.  Where a list still holds several groups, the
 links between them are looked for: in a short list pair by pair, in a long one
 by posting its nodes again, now under their rarest shingles, which no similar
-pair escapes.  All links are confirmed on the full shingle sets.
+pair escapes.  Parity bits of the shingle sets, which bound their difference
+from below, turn most of these pairs away within the join.  All links are
+confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ from feedsketch.operators.similarity import connected_components
 COORDINATES = 32
 #: Lists up to this length are searched pair by pair.
 SHORT_LIST = 64
+#: 64-bit words of parity bits for each set.
+PARITY_WORDS = 8
 _random = np.random.default_rng(7)
 FACTORS = _random.integers(1, 1 << 63, COORDINATES, dtype="u8") | np.uint64(1)
 SHIFTS = _random.integers(0, 1 << 63, COORDINATES, dtype="u8")
@@ -65,6 +69,13 @@ def signature(found: np.ndarray) -> np.ndarray:
     return np.min(parts, axis=0).astype("u4").view("i4")
 
 
+def parity(found: np.ndarray) -> np.ndarray:
+    """Whether an odd number of a set's values falls to each bit.  Two sets differ in at least as many values as bits."""
+    bits = PARITY_WORDS * 64
+    counts = np.bincount((found >> np.uint64(40)).astype("i8") % bits, minlength=bits)
+    return np.packbits((counts & 1).astype("u1")).view("i8")
+
+
 def rarest(tokens: DataFrame, token: list[str], allowed: Column) -> DataFrame:
     """``node`` and token columns: the ``allowed`` rarest tokens of each node, without those of one node only.
 
@@ -110,13 +121,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, share: tuple[int, int] = (4,
     def sets(source: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, text in source:
             found = shingles(text, size)
-            yield (doc_id, len(found), xxhash.xxh3_128_digest(found.tobytes()), signature(found)) if len(found) else (doc_id, 0, None, None)
+            yield (doc_id, len(found), xxhash.xxh3_128_digest(found.tobytes()), signature(found), parity(found)) if len(found) else (doc_id, 0, None, None, None)
 
     least = least_matches(share[0] / share[1])
     rows = stored(map_rows(docs.select("doc_id", "text"), sets,
-                           "doc_id long, n_shingles long, content binary, signature array<int>", batch=5000), "shingle-sets")
+                           "doc_id long, n_shingles long, content binary, signature array<int>, parity array<long>", batch=5000), "shingle-sets")
     known = rows.where("doc_id is not null and content is not null")
-    nodes = known.groupBy("content").agg(F.min("doc_id").alias("node"), F.any_value("signature").alias("signature"))
+    nodes = known.groupBy("content").agg(F.min("doc_id").alias("node"), *(F.any_value(c).alias(c) for c in ("signature", "parity", "n_shingles")))
     nodes = stored(nodes, "shingle-nodes")
 
     tokens = nodes.select("node", F.lit(COORDINATES).alias("size"), F.posexplode("signature").alias("coordinate", "value"))
@@ -141,23 +152,26 @@ def near_duplicates(docs: DataFrame, size: int = 5, share: tuple[int, int] = (4,
     groups = connected_components(wanted, links)
 
     def across(posts: DataFrame, token: list[str]) -> DataFrame:
-        """The pairs of nodes under one token that belong to different groups."""
-        left, right = (posts.select(F.col("node").alias(node), F.col("label").alias(f"_{node}"), *token) for node in ("src", "dst"))
-        return left.join(right, token).where("src < dst and _src <> _dst").select("src", "dst").distinct()
+        """The pairs of nodes under one token that belong to different groups, but for those whose parity bits differ too much."""
+        left, right = (posts.select(F.col("node").alias(node), F.struct("label", "parity", "n_shingles").alias(f"_{node}"), *token) for node in ("src", "dst"))
+        differing = " + ".join(f"bit_count(_src.parity[{i}] ^ _dst.parity[{i}])" for i in range(PARITY_WORDS))
+        near = f"({differing}) * {share[1] + share[0]} <= (_src.n_shingles + _dst.n_shingles) * {share[1] - share[0]}"
+        return left.join(right, token).where(f"src < dst and _src.label <> _dst.label and {near}").select("src", "dst").distinct()
 
     coordinate = ["coordinate", "value"]
+    groups = groups.join(nodes.select("node", "parity", "n_shingles"), "node")
     grouped = posted.join(groups, "node")
     mixed = grouped.groupBy(*coordinate).agg(F.min("label").alias("_a"), F.max("label").alias("_b"), F.count("*").alias("_n"))
     grouped = stored(grouped.join(mixed.where("_a <> _b").select(*coordinate, "_n"), coordinate), "mixed-lists")
     short = agreeing(across(grouped.where(F.col("_n") <= SHORT_LIST), coordinate))
-    rest = grouped.where(F.col("_n") > SHORT_LIST).select("node", "label").distinct()
+    rest = grouped.where(F.col("_n") > SHORT_LIST).select("node", "label", "parity", "n_shingles").distinct()
 
     def exploded(source: Iterator[tuple]) -> Iterator[tuple]:
         for node, text in source:
             found = shingles(text, size)
             yield from ((node, len(found), s) for s in found.view("i8").tolist())
 
-    again = map_rows(texts.join(rest, "node").select("node", "text"), exploded, "node long, size long, shingle long", batch=50000)
+    again = map_rows(texts.join(rest.select("node"), "node").select("node", "text"), exploded, "node long, size long, shingle long", batch=50000)
     allowed = F.col("size") - F.ceil(F.col("size") * share[0] / share[1]) + 1
     again = stored(rarest(stored(again, "rest-shingles"), ["shingle"], allowed).join(rest, "node"), "posted-shingles")
     more = stored(linked(short.union(across(again, ["shingle"])).distinct(), texts, size, share), "further-links")
