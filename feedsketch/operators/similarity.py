@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedsketch.functions.hashing import MERSENNE_PRIME, hash_coefficients, key_digest_parts
+from feedsketch.session import new_run_dir
 
 
 def _partial_signatures(num_hashes: int, seed: int):
@@ -171,21 +172,23 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     Minimum-label propagation with pointer jumping: each round a node takes
     the smallest label among itself and its neighbours, then the label of
-    that label, until no label changes.  Labels are checkpointed every round (to the session's
-    checkpoint folder) so the plan does not grow with the number of rounds.
+    that label, until no label changes.  Labels are written to the session's
+    checkpoint folder every round, so the plan does not grow with the number
+    of rounds.
     """
+    spark = nodes.sparkSession
     labels = nodes.select(F.col("node"), F.col("node").alias("label")).distinct()
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     while True:
-        offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label")
-        proposed = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
+        offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), "label")
+        proposed = labels.withColumn("_old", F.col("label")).unionByName(offered, allowMissingColumns=True).groupBy("node").agg(
+            F.min("label").alias("label"), F.max("_old").alias("_old"))
         jumped = proposed.join(
             proposed.select(F.col("node").alias("label"), F.col("label").alias("_jump")), "label", "left"
-        ).select("node", F.least(F.col("label"), F.coalesce(F.col("_jump"), F.col("label"))).alias("label"))
-        jumped = jumped.checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "node").where(
-            F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
+        ).select("node", F.least("label", "_jump").alias("label"), "_old")
+        path = new_run_dir(spark, "component-labels")
+        jumped.write.parquet(path)
+        written = spark.read.schema(jumped.schema).parquet(path)
+        labels = written.drop("_old")
+        if written.where("label <> _old").isEmpty():
             return labels
