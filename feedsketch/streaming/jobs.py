@@ -12,7 +12,9 @@ batch.  Two state styles are used:
   a finished arrival bucket and on everything before it.  Rows land in
   arrival order, so every bucket before the newest one of a batch is
   complete; the newest is held back and prepended to the next batch.  When
-  a bounded run ends (``finish=True``), the held-back bucket is reported.
+  a run ends (``finish=True``), the returned report includes the held-back
+  bucket as far as it has arrived; the state does not, so a later run that
+  brings more of its rows reports it whole.
 
 Every job returns the current report as a DataFrame.
 """
@@ -73,16 +75,17 @@ class _HoldBack:
             self.state.write("pending", rows, batch_id)
         else:
             self.state.write("pending", rows.where(F.col("bucket") == F.lit(newest)), batch_id)
-            self.process(rows.where(F.col("bucket") < F.lit(newest)), batch_id, newest)
+            self.process(self.state, rows.where(F.col("bucket") < F.lit(newest)), batch_id, newest)
         rows.unpersist()
 
-    def finish(self) -> None:
-        """Report the held-back bucket of the last batch (the input is complete)."""
+    def finish(self) -> BatchState:
+        """The state as it would be if the held-back bucket were complete, kept apart from the query's own."""
         last = self.state.last_batch("pending")
         if last is None:
-            return
-        rows = self.state.latest("pending", self.schema, last + 1)
-        self.process(rows, last + 1, None)
+            return self.state
+        ahead = BatchState(self.state.spark, new_run_dir(self.state.spark, "held-back"), self.state)
+        self.process(ahead, self.state.latest("pending", self.schema), last + 1, None)
+        return ahead
 
 
 def _latest_report(state: BatchState, name: str, keys: list[str], schema: T.StructType) -> DataFrame:
@@ -211,7 +214,7 @@ def audience_size_stream(spark: SparkSession, source_dir: str, run_dir: str | No
         floor_time("received_at", length).alias("bucket"), F.col("user.id").alias("user_id")).where(
         F.col("user_id").isNotNull())
 
-    def process(done: DataFrame, batch_id: int, _newest) -> None:
+    def process(state: BatchState, done: DataFrame, batch_id: int, _newest) -> None:
         if done.isEmpty():
             # Nothing finished: carry the totals forward unchanged.
             state.write("totals", state.latest("totals", TOTALS_SCHEMA, batch_id), batch_id)
@@ -250,7 +253,7 @@ def audience_size_stream(spark: SparkSession, source_dir: str, run_dir: str | No
     handler = _HoldBack(state, AUTHOR_ROWS, process)
     _run(rows, state, "audience_size", handler)
     if finish:
-        handler.finish()
+        state = handler.finish()
     return _latest_report(state, "report", ["bucket"], AUDIENCE_SCHEMA)
 
 
@@ -269,14 +272,14 @@ def word_watch_stream(spark: SparkSession, source_dir: str, run_dir: str | None
     rows = _source(spark, source_dir, file_glob, max_files).where(F.col("text").isNotNull()).select(
         floor_time("received_at", length).alias("bucket"), "text")
 
-    def process(done: DataFrame, batch_id: int, _newest) -> None:
+    def process(state: BatchState, done: DataFrame, batch_id: int, _newest) -> None:
         probed = word_plans.probe_bucket_rows(done.withColumn("toks", tokens("text")), fpp, seed, [word])
         state.write("report", word_plans.word_watch_columns(probed), batch_id)
 
     handler = _HoldBack(state, TEXT_ROWS, process)
     _run(rows, state, "word_watch", handler)
     if finish:
-        handler.finish()
+        state = handler.finish()
     return _latest_report(state, "report", ["bucket", "word"], WORD_SCHEMA)
 
 
@@ -302,7 +305,7 @@ def trending_hashtags_stream(spark: SparkSession, source_dir: str, run_dir: str
     rows = _source(spark, source_dir, file_glob, max_files).select(
         F.unix_micros(floor_time("received_at", slide)).alias("bucket"), F.explode(hashtags("text")).alias("tag"))
 
-    def process(done: DataFrame, batch_id: int, newest) -> None:
+    def process(state: BatchState, done: DataFrame, batch_id: int, newest) -> None:
         panes = done.groupBy(F.col("bucket").alias("_pane"), "tag").agg(F.count("*").alias("_n"))
         state.write("panes", panes, batch_id)
         progress = state.latest("progress", PROGRESS_SCHEMA, batch_id).collect()
@@ -326,7 +329,7 @@ def trending_hashtags_stream(spark: SparkSession, source_dir: str, run_dir: str
     handler = _HoldBack(state, PANE_ROWS, process)
     _run(rows, state, "trending", handler)
     if finish:
-        handler.finish()
+        state = handler.finish()
     return _latest_report(state, "report", ["window_end", "rank"], TRENDING_SCHEMA)
 
 
@@ -436,7 +439,7 @@ def most_active_users_stream(spark: SparkSession, source_dir: str, run_dir: str
         floor_time("received_at", length).alias("bucket"), F.col("user.id").alias("user_id")).where(
         F.col("user_id").isNotNull())
 
-    def process(done: DataFrame, batch_id: int, _newest) -> None:
+    def process(state: BatchState, done: DataFrame, batch_id: int, _newest) -> None:
         counts = done.groupBy("bucket", "user_id").agg(F.count("*").cast("long").alias("n")).persist()
         history = state.read("totals", TOP_SCHEMA, batch_id).groupBy("user_id").agg(F.max("n").alias("n"))
         heavy = state.read("heavy", HEAVY_SCHEMA, batch_id).select("user_id").distinct()
@@ -454,5 +457,5 @@ def most_active_users_stream(spark: SparkSession, source_dir: str, run_dir: str
     handler = _HoldBack(state, COUNT_ROWS, process)
     _run(rows, state, "most_active_users", handler)
     if finish:
-        handler.finish()
+        state = handler.finish()
     return _latest_report(state, "report", ["bucket", "method", "scope", "rank"], RANKING_SCHEMA)

@@ -1,26 +1,31 @@
 """State tables for micro-batch reports.
 
-Each ``foreachBatch`` call reads state written by earlier batches and
-writes its own partition ``batch=<id>`` of each table once.  A partition
-appears only when its write job commits; a batch replayed after a failure
-finds the partitions it already committed and leaves them as they are (the
-source replays the same rows, so they hold the same result), so nothing is
-counted twice and nothing is deleted.  A restarted query continues from the
-state of the last committed batch.  All tables live under one run
-folder on shared storage, beside the query's checkpoint.
+Each ``foreachBatch`` call reads state written by earlier batches and adds
+its own rows to each table once, in a folder of their own.  A folder counts
+only when its write job has committed, so what a lost job left half written
+is never read, and the replayed batch writes a new folder.  A batch replayed
+after it committed a table leaves that table as it is (the source replays the
+same rows, so it holds the same result).  Nothing is counted twice and
+nothing is deleted.  All tables live under one run folder on shared storage,
+beside the query's checkpoint.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
 class BatchState:
-    def __init__(self, spark: SparkSession, root: str):
+    """The state tables under ``root``, on top of those of ``base`` if given, which are only read."""
+
+    def __init__(self, spark: SparkSession, root: str, base: BatchState | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.base = base
 
     def path(self, name: str) -> str:
         return f"{self.root}/state/{name}"
@@ -28,42 +33,36 @@ class BatchState:
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/checkpoint/{name}"
 
-    def exists(self, name: str) -> bool:
-        return self._exists(self.path(name))
-
-    def _exists(self, location: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(location)
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(path)
+    def committed(self, name: str) -> list[tuple[int, str]]:
+        """Batch number and folder of every committed write to table ``name``."""
+        marks = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/*/_SUCCESS")
+        fs = marks.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        folders = [mark.getPath().getParent() for mark in fs.globStatus(marks) or []]
+        found = [(int(folder.getName().split("-")[0]), folder.toString()) for folder in folders]
+        return found + (self.base.committed(name) if self.base else [])
 
     def write(self, name: str, df: DataFrame, batch_id: int) -> None:
-        """Add partition ``batch=batch_id`` of table ``name``, unless a replay finds it committed."""
-        if self._exists(f"{self.path(name)}/batch={int(batch_id)}"):
+        """Add the rows of batch ``batch_id`` to table ``name``, unless a replay finds them committed."""
+        if any(batch == batch_id for batch, _ in self.committed(name)):
             return
         (
             df.withColumn("batch", F.lit(int(batch_id)).cast("long"))
-            .write.mode("append").partitionBy("batch").parquet(self.path(name))
+            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            .parquet(f"{self.path(name)}/{int(batch_id)}-{uuid.uuid4().hex}")
         )
 
-    def read(self, name: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-        """All partitions of ``name`` (those with ``batch < before`` if given)."""
+    def _rows(self, schema: T.StructType, folders: list[str]) -> DataFrame:
         full = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
-        if not self.exists(name):
-            return self.spark.createDataFrame([], full)
-        df = self.spark.read.schema(full).parquet(self.path(name))
-        return df.where(F.col("batch") < before) if before is not None else df
+        return self.spark.read.schema(full).parquet(*folders) if folders else self.spark.createDataFrame([], full)
+
+    def read(self, name: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+        """All rows of ``name`` (those of batches before ``before`` if given), with their ``batch``."""
+        return self._rows(schema, [folder for batch, folder in self.committed(name) if before is None or batch < before])
 
     def latest(self, name: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-        """The most recent partition of ``name`` before ``before`` (empty if none)."""
-        df = self.read(name, schema, before)
-        last = df.agg(F.max("batch").alias("_m")).collect()[0]["_m"]
-        if last is None:
-            return df.limit(0).drop("batch")
-        return df.where(F.col("batch") == last).drop("batch")
+        """What the most recent batch before ``before`` wrote to ``name`` (empty if none)."""
+        last = self.last_batch(name, before)
+        return self._rows(schema, [folder for batch, folder in self.committed(name) if batch == last]).drop("batch")
 
-    def last_batch(self, name: str) -> int | None:
-        if not self.exists(name):
-            return None
-        files = self.spark.read.schema("batch long").parquet(self.path(name))
-        return files.agg(F.max("batch")).collect()[0][0]
+    def last_batch(self, name: str, before: int | None = None) -> int | None:
+        return max((batch for batch, _ in self.committed(name) if before is None or batch < before), default=None)

@@ -37,10 +37,7 @@ def _two_phase(spark, job, parts, tmp_path, **kw):
     """Run ``job`` on the first half of the files, stop, land the rest and resume."""
     source, run = str(tmp_path / "source"), str(tmp_path / "run")
     _land(parts, source, 2)
-    first = dict(kw)
-    if "finish" in job.__code__.co_varnames:
-        first["finish"] = False
-    job(spark, source, run, max_files=1, **first)
+    job(spark, source, run, max_files=1, **kw)
     _land(parts, source, len(parts))
     return job(spark, source, run, max_files=1, **kw)
 
