@@ -140,15 +140,16 @@ def trending_hashtags_at(
 ) -> DataFrame:
     """The k most frequent hashtags of the window of ``length`` seconds ending at ``end``.
 
-    Without ``end``, the window is the feed's last: it ends at the first
-    whole second after the latest arrival.
+    An ``end`` without a time zone is in UTC.  Without ``end``, the window is
+    the feed's last: it ends at the first whole second after the latest arrival.
     """
     posts = feed(spark, root)
     if end is None:
         latest = posts.agg(F.max("received_at")).collect()[0][0]
         end_ts = floor_time(F.lit(latest), 1) + F.expr("INTERVAL 1 SECOND")
     else:
-        end_ts = F.to_timestamp(F.lit(str(end)))
+        moment = dt.datetime.fromisoformat(str(end))
+        end_ts = F.lit(moment if moment.tzinfo else moment.replace(tzinfo=dt.timezone.utc))
     start_ts = end_ts - F.make_interval(secs=F.lit(bucket_seconds(length)))
     tags = posts.where(
         (F.col("received_at") >= start_ts) & (F.col("received_at") < end_ts)
