@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from feedsketch.llm.tables import map_rows
 
 ROUNDS = 8
+PART = 200
 FIRST_DAY, DAYS = date(1900, 1, 1), (date(2100, 1, 1) - date(1900, 1, 1)).days
 
 
@@ -76,12 +77,59 @@ def _refill(shape: str, digits: str) -> str:
     return re.sub("[0-9]", lambda _: next(rest), shape)
 
 
-def card(m: re.Match, key: bytes, undo: bool) -> str | None:
-    digits = re.sub("[^0-9]", "", m[0])
-    if luhn_digit(digits[:-1]) != digits[-1]:
-        return None
-    new = permute_characters(digits[:-1], key, undo)
-    return _refill(m[0], new + luhn_digit(new))
+def _valid(digits: str) -> bool:
+    return luhn_digit(digits[:-1]) == digits[-1]
+
+
+def _stretches(sizes: list[int]) -> list[tuple[int, int]]:
+    """Which neighbouring digit groups, from one up to another, may be a card number, likely ones first.
+
+    There are 13 to 19 digits in up to eight groups, or in all there are.
+    """
+    found = []
+    for first in range(len(sizes)):
+        n = 0
+        for end in range(first + 1, len(sizes) + 1):
+            n += sizes[end - 1]
+            if n > 19:
+                break
+            if n >= 13 and (end - first <= 8 or end - first == len(sizes)):
+                usual = end - first == 1 or tuple(sizes[first:end]) in CARD_GROUPS
+                found.append((not usual, first, -end))
+    return [(first, -end) for _, first, end in sorted(found)]
+
+
+def replace_cards(groups: list[str], key: bytes, undo: bool = False) -> tuple[list[str], int]:
+    """Digit groups that stand side by side with the card numbers among them replaced, and how many there were.
+
+    A stretch of groups is a card number if its check digit is right and that
+    of no likelier stretch it shares digits with is.  A pseudonym that would
+    change the latter is permuted again, so each stretch can be undone by
+    itself, the last one first.
+    """
+    ends = [0]
+    for group in groups:
+        ends.append(ends[-1] + len(group))
+    digits, count = "".join(groups), 0
+    order = _stretches([len(g) for g in groups])
+    ranks: dict[int, list[tuple[int, int]]] = {}
+    for rank, (first, end) in enumerate(order):
+        ranks.setdefault(first, []).append((rank, end))
+    reach = max((end - first for first, end in order), default=0)
+    for rank, (first, end) in sorted(enumerate(order), reverse=undo):
+        start, stop = ends[first], ends[end]
+        if not _valid(digits[start:stop]):
+            continue
+        likelier = [(ends[f], ends[e]) for f in range(max(first - reach, 0), end) for r, e in ranks.get(f, ()) if r < rank and e > first]
+        if any(_valid(digits[a:b]) for a, b in likelier):
+            continue
+        while True:
+            new = permute_characters(digits[start:stop - 1], key, undo)
+            digits = digits[:start] + new + luhn_digit(new) + digits[stop:]
+            if not any(_valid(digits[a:b]) for a, b in likelier):
+                break
+        count += 1
+    return [digits[a:b] for a, b in zip(ends, ends[1:])], count
 
 
 def address(m: re.Match, key: bytes, undo: bool) -> str | None:
@@ -93,8 +141,9 @@ def address(m: re.Match, key: bytes, undo: bool) -> str | None:
 
 
 def phone(m: re.Match, key: bytes, undo: bool) -> str:
-    """The country code stays."""
-    return m[1] + _refill(m[2], permute_characters(re.sub("[^0-9]", "", m[2]), key, undo))
+    """The country code or the zero before an area code stays."""
+    kept, rest = (g for g in m.groups() if g is not None)
+    return kept + _refill(rest, permute_characters(re.sub("[^0-9]", "", rest), key, undo))
 
 
 def day(m: re.Match, key: bytes, undo: bool) -> str | None:
@@ -110,36 +159,71 @@ def day(m: re.Match, key: bytes, undo: bool) -> str | None:
 
 
 def characters(m: re.Match, key: bytes, undo: bool) -> str:
-    return m[1] + permute_characters(m[2], key, undo) + (m[3] if m.re.groups > 2 else "")
-
+    """Long values change part by part, each by a key that depends on the parts before it."""
+    parts = []
+    for start in range(0, len(m[2]), PART):
+        old = m[2][start:start + PART]
+        parts.append(permute_characters(old, key, undo))
+        key = blake2b((parts[-1] if undo else old).encode(), key=key, digest_size=32).digest()
+    return m[1] + "".join(parts) + (m[3] if m.re.groups > 2 else "")
+
+
+#: How card numbers are mostly written, when not in one group.
+CARD_GROUPS = {(4, 4, 4, 4), (4, 6, 5), (4, 6, 4), (4, 4, 4, 4, 3), (4, 4, 5)}
+
+PHONE = re.compile(r"""
+    (\+[0-9]{1,3}[ -])(\(?[0-9]{2,4}\)?(?:[ -]?[0-9]{2,4}){2,4})(?![0-9])
+    # +15551234567
+    | (?<!\w)(\+[0-9]{2})([0-9]{7,13})(?![0-9])
+    # (555) 123-4567, 1-555-123-4567, 555.123.4567
+    | (?<![\w.+])((?:1[ .-])?)((?:\([0-9]{3}\)[ ]?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4})(?![0-9])
+    # 020 7946 0958, (0171) 123-4567, 030/12345678, 01 23 45 67 89, 01711234567
+    | (?<![\w.+])(?<![0-9][ -])(\(?0)([0-9]{1,4}\)?[ /-]{1,2}[0-9]{3,4}[ -][0-9]{3,5}|[0-9]{1,4}\)?[ /-]{1,2}[0-9]{5,8}
+        |[0-9](?:(?:[ ][0-9]{2}){4}|(?:\.[0-9]{2}){4}|(?:-[0-9]{2}){4})|[0-9]{10})(?![0-9])
+    """, re.VERBOSE)
 
 #: Each kind: a sign that a text may hold it, its pattern, and how a match changes (None: it isn't valid, and stays).
 KINDS: dict[str, tuple[str, re.Pattern, Callable]] = {
     "email": ("@", re.compile(r"(?<![\w.+-])()([A-Za-z0-9._%+-]{1,64})(@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"), characters),
-    "secret": ("=", re.compile(r"((?:password|token|secret|key)\s{0,3}=\s{0,3}[\"']?)([A-Za-z0-9_+/-]{8,200})"), characters),
+    "secret": ("=", re.compile(r"((?i:password|token|secret|key)\s{0,3}=\s{0,3}[\"']?)([A-Za-z0-9_+/-]{8,})"), characters),
     "access_key": ("AKIA", re.compile(r"\b(AKIA)([A-Z0-9]{16})\b"), characters),
-    "phone": ("+", re.compile(r"(\+[0-9]{1,3}[ -])(\(?[0-9]{2,4}\)?(?:[ -]?[0-9]{2,4}){2,4})(?![0-9])"), phone),
-    "card": ("", re.compile(r"(?<![0-9.+-])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"), card),
+    "phone": ("", PHONE, phone),
     "ip": (".", re.compile(r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])"), address),
     "date": ("", re.compile(r"(?<![0-9])(?:([0-9]{4})([-/.])([0-9]{2})\2([0-9]{2})|([0-9]{2})([-/.])([0-9]{2})\6([0-9]{4}))(?![0-9])"), day),
 }
+#: Digit groups that may hold card numbers; looked at last, in what the other kinds leave.
+CARD_RUN = re.compile(r"(?<![0-9.+-])[0-9](?:[ -]?[0-9]){12,}")
 NUMBER = re.compile(r"[0-9][0-9 .()/-]{4}")
 
 
 def pseudonymise(text: str, key: bytes, undo: bool = False) -> tuple[str, dict[str, int]]:
     """The text with its personal data replaced, and how often each kind was."""
     found: dict[str, int] = {}
-    if not any(sign in text for sign in ("@", "=", "AKIA")) and not NUMBER.search(text):
+    numbers = NUMBER.search(text)
+    if not numbers and not any(sign in text for sign in ("@", "=", "AKIA")):
         return text, found
     taken: list[tuple[int, int, str]] = []
+
+    def free(start: int, end: int) -> bool:
+        return not any(start < e and s < end for s, e, _ in taken)
+
     for kind, (sign, pattern, change) in KINDS.items():
-        for m in pattern.finditer(text) if sign in text else ():
-            if any(m.start() < end and start < m.end() for start, end, _ in taken):
-                continue
-            new = change(m, key, undo)
-            if new is not None:
-                taken.append((m.start(), m.end(), new))
+        for m in pattern.finditer(text) if sign in text and (sign or numbers) else ():
+            if free(*m.span()) and (new := change(m, key, undo)) is not None:
+                taken.append((*m.span(), new))
                 found[kind] = found.get(kind, 0) + 1
+    for run in CARD_RUN.finditer(text) if numbers else ():
+        together: list[list[re.Match]] = [[]]
+        for group in re.compile("[0-9]+").finditer(text, *run.span()):
+            if free(*group.span()):
+                together[-1].append(group)
+            else:
+                together.append([])
+        for groups in together:
+            new, count = replace_cards([g[0] for g in groups], key, undo)
+            if count:
+                taken += [(*g.span(), digits) for g, digits in zip(groups, new)]
+                found["card"] = found.get("card", 0) + count
     out, at = [], 0
     for start, end, new in sorted(taken):
         out += [text[at:start], new]
@@ -152,7 +236,8 @@ def pseudonymise_documents(docs: DataFrame, key: str, undo: bool = False) -> Dat
 
     Payment card numbers need a right check digit, IP addresses parts up to
     255, and dates a real day from 1900 to 2099; what fails stays as it is.
-    Phone numbers, mail names and access keys are replaced too.  A null text
+    Phone numbers in international and common national formats, mail names,
+    secrets given to a name and access keys are replaced too.  A null text
     stays null.  Repeated rows and null ids give a row each; other columns are
     ignored.
     """

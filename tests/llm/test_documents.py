@@ -124,6 +124,29 @@ def test_pseudonyms_keep_format_and_can_be_undone():
     assert sorted(pseudonyms.permute(i, 50, key) for i in range(50)) == list(range(50))
 
 
+def test_pseudonyms_reach_all_personal_data():
+    """All numbers and secrets here are made up for this test."""
+    key, long = b"a key made up for this test", "aB3" * 1500
+    hidden = {"card 4111 1111 1111 1111 12/26": "4111 1111 1111 1111", "qty 2 4111 1111 1111 1111": "4111 1111 1111 1111",
+              "4111111111111111 123": "4111111111111111", 'TOKEN = "abcdEFGH1234"': "abcdEFGH1234", f"Key={long}": long[-200:],
+              "call (555) 123-4567 now": "123-4567", "555-123-4567": "123-4567", "020 7946 0958": "7946", "030/12345678": "12345678",
+              "5500 0000 0000 0004 4111 1111 1111 1111": "4111 1111"}
+    for text, secret in hidden.items():
+        new, found = pseudonyms.pseudonymise(text, key)
+        assert found and secret not in new and len(new) == len(text)
+        assert pseudonyms.pseudonymise(new, key, undo=True) == (text, found)
+    card = pseudonyms.pseudonymise("4111 1111 1111 1111", key)[0]
+    assert card in pseudonyms.pseudonymise("qty 2 4111 1111 1111 1111 12/26", key)[0]
+
+
+def test_card_numbers_among_other_digit_groups_can_be_undone():
+    key, numbers = b"a key made up for this test", np.random.default_rng(1)
+    for _ in range(300):
+        groups = [str(n) for n in numbers.integers(0, 10 ** numbers.integers(1, 7, 12))]
+        new, count = pseudonyms.replace_cards(groups, key)
+        assert pseudonyms.replace_cards(new, key, undo=True) == (groups, count)
+
+
 def test_classifiers_learn_and_score_odd_rows(spark, docs):
     table = spark.createDataFrame([(i, ("good plain words " if i % 2 else "BAD!! WORDS!! ") * 3) for i in range(40)], SCHEMA)
     labels = spark.createDataFrame([(i, i % 2) for i in range(40)] + [(None, 1), (99, None)], "doc_id long, quality int")
