@@ -71,17 +71,28 @@ def template(text: str, words: Words) -> tuple[np.ndarray, np.ndarray]:
     return kinds[~unit], values[~unit]
 
 
-def windows(text: str | None, size: int, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the windows of ``size`` template words, and the template and values.  At least half of a window must be plain words, or its hash is 0."""
-    kinds, values = template(text or "", words)
-    count = max(len(kinds) - size + 1, 0)
-    mixed, slots = np.zeros(count, "u8"), np.zeros(count, "i4")
+def hashes(codes: np.ndarray, size: int, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
+    """Hashes of the windows of ``size`` codes, or of the chosen ones."""
+    count = max(len(codes) - size + 1, 0)
+    mixed = np.zeros(count, "u8")[chosen]
     for i in range(size):
-        part = kinds[i:i + count]
-        mixed = (mixed ^ part.view("u8")) * np.uint64(0x9E3779B97F4A7C15)
+        mixed = (mixed ^ codes[i:i + count][chosen].view("u8")) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(31)
-        slots += part <= NAME
-    return np.where(slots * 2 <= size, mixed, 0).view("i8"), kinds, values
+    return mixed.view("i8")
+
+
+def windows(kinds: np.ndarray, values: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the windows of ``size`` template words, and which are of the words as written.
+
+    Placeholders stand for values only where at least half of a window is
+    plain words: too many texts share the other templates.
+    """
+    count = max(len(kinds) - size + 1, 0)
+    slots = np.concatenate([[0], np.cumsum(kinds <= NAME)])
+    written = (slots[size:] - slots[:count]) * 2 > size
+    found = hashes(kinds, size)
+    found[written] = hashes(values, size, written)
+    return found, written
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 8, coverage: float = 0.5) -> DataFrame:
@@ -92,33 +103,44 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 8, coverage:
     words stand in the document with consistent slots; ``n_changed`` counts
     the slot values that differ from the item's.
 
-    Clean documents give no row.  Null texts match nothing, nor do items of
-    fewer than ``size`` words.  Rows without an id are passed over; rows that
+    An item of fewer than ``size`` words is one window of its own length, so a
+    very short one is found wherever its words stand together.
+
+    Clean documents give no row.  Null texts match nothing.  Rows without an id are passed over; rows that
     repeat one are one document.  Other columns are ignored.
     """
-    def cut(source: Iterator[tuple], seen: np.ndarray | None = None) -> Iterator[tuple]:
+    def cut(source: Iterator[tuple], seen: np.ndarray | None = None, shorter: tuple[int, ...] = ()) -> Iterator[tuple]:
         words = Words()
         for row_id, text in source:
-            hashes, kinds, values = windows(text, size, words)
-            keep = hashes != 0
-            if seen is not None:
-                places = hashes & (FILTER_BITS - 1)
-                keep &= seen[places >> 3] >> (places & 7).astype("u1") & 1 == 1
-            for at in np.flatnonzero(keep).tolist():
-                slots = values[at:at + size][kinds[at:at + size] <= NAME]
-                yield row_id, at, int(hashes[at]), slots, len(hashes)
-
-    schema = "id long, at int, window long, slots array<long>, n_windows int"
+            kinds, values = template(text or "", words)
+            for length in (size, *shorter) if seen is not None else (min(size, len(kinds)),) if len(kinds) else ():
+                found = [windows(kinds, values, length)]
+                count = len(found[0][0])
+                if length < size:  # a single window must not be lost to a capital letter read as a name
+                    found.append((hashes(values, length), np.ones(count, bool)))
+                for codes, written in found:
+                    keep = np.ones(count, bool)
+                    if seen is not None:
+                        places = codes & (FILTER_BITS - 1)
+                        keep = seen[places >> 3] >> (places & 7).astype("u1") & 1 == 1
+                    for at in np.flatnonzero(keep).tolist():
+                        own = values[at:at + length]
+                        slots = own if written[at] else np.where(kinds[at:at + length] <= NAME, own, 0)
+                        yield row_id, at, int(codes[at]), slots, length, count
+
+    schema = "id long, at int, window long, slots array<long>, length int, n_windows int"
     items = stored(map_rows(benchmark.where("item_id is not null").select("item_id", "text"), cut, schema), "benchmark-windows")
 
     # A filter of fixed size, however large the benchmark: most windows of a corpus end here and are never shuffled.
     place = F.col("window").bitwiseAND(FILTER_BITS - 1)
     bits = items.groupBy(F.shiftright(place, 3).cast("int").alias("at")).agg(
-        F.bit_or(F.expr("shiftleft(1, cast(window & 7 as int))")).alias("bits")).toPandas()
+        F.bit_or(F.expr("shiftleft(1, cast(window & 7 as int))")).alias("bits"),
+        F.collect_set("length").alias("lengths")).toPandas()
     seen = np.zeros(FILTER_BITS // 8, "u1")
     seen[bits["at"].to_numpy("i8")] = bits["bits"].to_numpy("i8")
+    shorter = tuple(sorted({int(n) for lengths in bits["lengths"] for n in lengths} - {size}))
 
-    found = map_rows(docs.where("doc_id is not null").select("doc_id", "text"), lambda source: cut(source, seen), schema)
+    found = map_rows(docs.where("doc_id is not null").select("doc_id", "text"), lambda source: cut(source, seen, shorter), schema)
     found = found.select(F.col("id").alias("doc_id"), "window", F.col("at").alias("_at"), F.col("slots").alias("_slots"))
     matched = found.join(items, "window").withColumn("pairs", F.arrays_zip("slots", "_slots"))
     aligned = matched.groupBy("doc_id", F.col("id").alias("item_id"), "n_windows", (F.col("_at") - F.col("at")).alias("shift")).agg(

@@ -106,6 +106,15 @@ def test_leaks_with_other_values_are_found_and_inconsistent_ones_are_not(spark):
     assert set(found) == {1, 2} and found[1].n_changed == 0 < found[2].n_changed
 
 
+def test_leaks_of_short_questions_and_of_many_numbers_are_found(spark):
+    questions = ["Find the median of 12, 7, 3, 9, 4, 15 and 8.", "What is the capital of France?", "Solve for x: 3x + 7 = 22."]
+    items = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    table = spark.createDataFrame([(i, f"Some words before, then {q} And words after it.") for i, q in enumerate(questions)]
+                                  + [(3, "Find the mean of 1, 2, 3, 4, 5, 6 and 7. What is the price of France?")], SCHEMA)
+    found = decontamination.contaminated(table, items).collect()
+    assert {(r.doc_id, r.item_id, r.n_changed) for r in found} == {(0, 0, 0), (1, 1, 0), (2, 2, 0)}
+
+
 def test_license_phrases_and_changed_notices(spark):
     table = spark.createDataFrame([(1, "Under the MIT License! under the mit license"), (2, None), (3, "cc by"),
                                    (4, "Permission is hereby granted, free of any charge, to any person obtaining a copy of this software"), (None, "CC-BY-NC")], SCHEMA)
