@@ -2,13 +2,14 @@
 
 Texts are read as templates: numbers, quantities and names become typed
 placeholders.  Windows of template words are hash-joined with those of the
-benchmark.  A match stands only if its slots are consistent: one value of the
-question must have become the same value wherever it occurs.
+benchmark.  A matching window stands only if its slots are consistent: one value
+of the question must have become what it has become in most places.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -95,6 +96,22 @@ def windows(kinds: np.ndarray, values: np.ndarray, size: int) -> tuple[np.ndarra
     return found, written
 
 
+def consistent(found: list[tuple[int, list[int], list[int]]]) -> tuple[list[int], int]:
+    """Which windows of an item stand in a text in one alignment, and how many of its values differ there.
+
+    Each window has its place in the item, the item's slots and the text's.
+    Each value of the item belongs to the value it has become at most places;
+    of several, to itself, or else to the one in most windows.  Windows with
+    another value there are left out.
+    """
+    pairs = [[(at + i, pair) for i, pair in enumerate(zip(own, theirs)) if pair[0]] for at, own, theirs in found]
+    places = Counter(pair for _, pair in {p for window in pairs for p in window})
+    held = Counter(pair for window in pairs for pair in {pair for _, pair in window})
+    become = dict(sorted(places, key=lambda p: (places[p], p[0] == p[1], held[p], p[1])))
+    left = [at for (at, _, _), window in zip(found, pairs) if all(become[own] == theirs for _, (own, theirs) in window)]
+    return left, sum(own != theirs for own, theirs in places)
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 8, coverage: float = 0.5) -> DataFrame:
     """``doc_id, item_id, coverage, n_changed`` for each document and benchmark item found in it.
 
@@ -142,12 +159,17 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 8, coverage:
 
     found = map_rows(docs.where("doc_id is not null").select("doc_id", "text"), lambda source: cut(source, seen, shorter), schema)
     found = found.select(F.col("id").alias("doc_id"), "window", F.col("at").alias("_at"), F.col("slots").alias("_slots"))
-    matched = found.join(items, "window").withColumn("pairs", F.arrays_zip("slots", "_slots"))
-    aligned = matched.groupBy("doc_id", F.col("id").alias("item_id"), "n_windows", (F.col("_at") - F.col("at")).alias("shift")).agg(
-        F.collect_set("at").alias("places"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
-    aligned = aligned.where(F.size("pairs") == F.size(F.array_distinct("pairs.slots")))
-    changed = F.size(F.filter("pairs", lambda p: p["slots"] != p["_slots"]))
-    return aligned.groupBy("doc_id", "item_id", "n_windows").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("_found"), F.max(changed).cast("long").alias("n_changed"),
+    aligned = found.join(items, "window").groupBy("doc_id", F.col("id").alias("item_id"), "n_windows", (F.col("_at") - F.col("at")).alias("shift")).agg(
+        F.collect_set(F.struct("at", "slots", "_slots")).alias("found"))
+
+    def standing(source: Iterator[tuple]) -> Iterator[tuple]:
+        for doc_id, item_id, n_windows, matched in source:
+            places, changed = consistent([tuple(m.values()) for m in matched])
+            if places:
+                yield doc_id, item_id, n_windows, places, changed
+
+    left = map_rows(aligned.drop("shift"), standing, "doc_id long, item_id long, n_windows int, places array<int>, changed long")
+    return left.groupBy("doc_id", "item_id", "n_windows").agg(
+        F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("_found"), F.max("changed").alias("n_changed"),
     ).withColumn("coverage", F.col("_found") / F.col("n_windows")).where(F.col("coverage") >= coverage).select(
         "doc_id", "item_id", "coverage", "n_changed")

@@ -115,6 +115,15 @@ def test_leaks_of_short_questions_and_of_many_numbers_are_found(spark):
     assert {(r.doc_id, r.item_id, r.n_changed) for r in found} == {(0, 0, 0), (1, 1, 0), (2, 2, 0)}
 
 
+def test_one_inconsistent_value_does_not_hide_a_leak(spark):
+    item = ("Yesterday morning Maria bought 5 apples and 5 pears at the market near her house, and then she "
+            "walked all the way home with Maria and asked how many pieces of fruit there were in the basket.")
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    table = spark.createDataFrame([(1, item.replace("with Maria", "with Paula")), (2, item.replace("5 apples", "3 apples").replace("5 pears", "7 pears"))], SCHEMA)
+    found = {r.doc_id: r for r in decontamination.contaminated(table, items).collect()}
+    assert set(found) == {1, 2} and found[1].n_changed == 1 and found[2].n_changed == 2 and found[2].coverage < 1
+
+
 def test_license_phrases_and_changed_notices(spark):
     table = spark.createDataFrame([(1, "Under the MIT License! under the mit license"), (2, None), (3, "cc by"),
                                    (4, "Permission is hereby granted, free of any charge, to any person obtaining a copy of this software"), (None, "CC-BY-NC")], SCHEMA)
