@@ -90,7 +90,7 @@ class PieceEncoder:
     def _by_word(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         words = text.split(" ")
         if "" in words:  # runs of spaces stay with the word after them, those at the end with the last word
-            words = [w[1:] for w in re.findall(" +[^ ]+(?: +$)?| +$", " " + text)]
+            words = [w[1:] for w in re.findall(r" +[^ ]+(?: +\Z)?| +\Z", " " + text)]
         if new := list(set(words).difference(self.words)):
             self.held += sum(map(len, new))
             if self.held > CACHED_CHARACTERS:

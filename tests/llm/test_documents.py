@@ -46,6 +46,14 @@ def test_pieces_are_the_librarys_and_cover_the_text(docs):
         assert row.offsets[0] == 0 and row.offsets[-1] == len(text.encode()) and row.offsets == sorted(row.offsets)
 
 
+def test_pieces_keep_a_newline_after_the_last_space():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        encoder = pieces.PieceEncoder(f.read())
+    for text in (" a b \n", "a  b \n", "a b  \n", "  \n", "a  b \n\n", "a  b  "):
+        ids, offsets = encoder.encode(text)
+        assert ids.tolist() == encoder.library.encode(text) and offsets[-1] == len(text)
+
+
 def test_compiled_character_map_normalises_as_the_library():
     rules = sentencepiece.SentencePieceNormalizer(rule_name="nmt_nfkc")
     compiled = pieces.sentencepiece_model_pb2.ModelProto.FromString(rules.serialized_model_proto()).normalizer_spec.precompiled_charsmap
