@@ -33,12 +33,14 @@ class TokenEncoder:
     """Token ids as the library gives them, as bytes of little-endian unsigned 32-bit integers.
 
     Byte-level merges never reach over the start of a word, so each word is
-    encoded once and remembered.
+    encoded once and remembered.  Texts that hold an added token, such as the
+    one for the end of a text, are encoded whole.
     """
 
     def __init__(self, definition: str):
         self.library = tokenizers.Tokenizer.from_str(definition)
-        self.library.encode_special_tokens = True
+        added = [re.escape(t.content) for t in self.library.get_added_tokens_decoder().values()]
+        self.not_by_word = re.compile("|".join([r"\s ", *added]))
         self.by_word = (self.library.normalizer is None and isinstance(self.library.pre_tokenizer, tokenizers.pre_tokenizers.ByteLevel)
                         and isinstance(self.library.model, tokenizers.models.BPE)
                         and not self.library.pre_tokenizer.add_prefix_space)
@@ -60,7 +62,7 @@ class TokenEncoder:
         return np.array(ids, "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
-        if not self.by_word or re.search(r"\s ", text):
+        if not self.by_word or self.not_by_word.search(text):
             return self._whole(text)
         first, *words = text.split(" ")
         if new := set(words).difference(self.words):

@@ -78,6 +78,14 @@ def test_token_files_round_trip(spark, docs, tmp_path):
     assert token_files.read_token_files(spark, str(tmp_path / "tokens"), doc_id=7).count() == 1
 
 
+def test_added_tokens_are_encoded_as_the_library_does():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        definition = f.read()
+    library = tokenizers.Tokenizer.from_str(definition)
+    for text in ("a <|endoftext|> b", "a<|endoftext|>", "a <|endof text|> b"):
+        assert np.frombuffer(token_files.TokenEncoder(definition).encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_lines_stay_in_their_first_document(spark):
     table = spark.createDataFrame([(3, "A shared line\nown"), (1, " a SHARED line \na shared line"), (2, "short\nA shared line"),
                                    (4, "short"), (5, None), (None, "a shared line")], SCHEMA)
