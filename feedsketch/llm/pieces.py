@@ -69,8 +69,7 @@ class PieceEncoder:
         self.byte_ids = {i for i, p in enumerate(proto.pieces) if p.type == kind.BYTE}
         self.symbols = sorted((p.piece.encode() for p in proto.pieces if p.type == kind.USER_DEFINED), key=len, reverse=True)
         self.suffix = proto.trainer_spec.treat_whitespace_as_suffix
-        self.source_bytes = np.array([1 if i in self.byte_ids else len(p.piece.replace(SPACE, " ").encode())
-                                      for i, p in enumerate(proto.pieces)], "i4")
+        self.piece_bytes = np.array([1 if i in self.byte_ids else len(p.piece.encode()) for i, p in enumerate(proto.pieces)], "i4")
         # Where no piece reaches over the start of a word and the text stays as
         # it is, every word is encoded by itself: most words of a corpus recur.
         self.by_word = (
@@ -85,9 +84,18 @@ class PieceEncoder:
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         if not text:
             return np.zeros(0, "i4"), np.zeros(1, "i4")
-        return self._by_word(text) if self.by_word and SPACE not in text else self._aligned(text)
+        if self.by_word and SPACE not in text:
+            ids = self._by_word(text)
+            sizes = self.piece_bytes[ids]
+        else:
+            ids, pieces = np.array(self.library.encode(text), "i4"), self.library.encode(text, out_type=str)
+            sizes = [1 if i in self.byte_ids else len(p.encode()) for i, p in zip(ids.tolist(), pieces)]
+        _, source = self.normalised(text)
+        ends = np.zeros(len(ids) + 1, "i8")
+        np.cumsum(sizes, out=ends[1:])
+        return ids, np.asarray(source, "i4")[ends]
 
-    def _by_word(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+    def _by_word(self, text: str) -> np.ndarray:
         words = text.split(" ")
         if "" in words:  # runs of spaces stay with the word after them, those at the end with the last word
             words = [w[1:] for w in re.findall(r" +[^ ]+(?: +\Z)?| +\Z", " " + text)]
@@ -99,18 +107,21 @@ class PieceEncoder:
             for word, ids in zip(new, self.library.encode(new, num_threads=1)):
                 self.words[word] = np.array(ids, "i4").tobytes()
         known = self.words
-        ids = np.frombuffer(b"".join([known[w] for w in words]), "i4")
-        offsets = np.zeros(len(ids) + 1, "i4")
-        np.cumsum(self.source_bytes[ids], out=offsets[1:])
-        offsets[1:] -= 1  # the space put before the text
-        return ids, offsets
+        return np.frombuffer(b"".join([known[w] for w in words]), "i4")
 
-    def normalised(self, text: str) -> tuple[bytes, list[int]]:
+    def normalised(self, text: str) -> tuple[bytes, list[int] | np.ndarray]:
         """The text as the model reads it, and for each of its bytes (and its end) the offset in the original."""
         data, at = text.encode(), 0
         out, source = bytearray(), []
         space = SPACE.encode() if self.rules.escape_whitespaces else b" "
         squeeze = self.rules.remove_extra_whitespaces
+        if data and not (self.map.units or self.symbols or squeeze or self.suffix):  # only spaces change
+            before = b" " * self.rules.add_dummy_prefix
+            data = before + data
+            sizes = np.ones(len(data) + 1, "i4")
+            sizes[:-1][np.frombuffer(data, "u1") == 0x20] = len(space)
+            places = np.maximum(np.arange(len(data) + 1, dtype="i4") - len(before), 0)
+            return data.replace(b" ", space), np.repeat(places, sizes)
 
         def put(part: bytes, offset: int) -> None:
             part = part.replace(b" ", space)
@@ -144,13 +155,6 @@ class PieceEncoder:
             put(b" ", end)
         return bytes(out), [*source, end]
 
-    def _aligned(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        ids, pieces = self.library.encode(text), self.library.encode(text, out_type=str)
-        _, source = self.normalised(text)
-        sizes = [1 if i in self.byte_ids else len(p.encode()) for i, p in zip(ids, pieces)]
-        offsets = np.array(source, "i4")[np.concatenate([[0], np.cumsum(sizes, dtype="i8")]).astype("i8")]
-        return np.array(ids, "i4"), offsets
-
 
 def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
     """``doc_id, ids, offsets, decoded`` of every row of ``docs``.

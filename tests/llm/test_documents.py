@@ -54,6 +54,18 @@ def test_pieces_keep_a_newline_after_the_last_space():
         assert ids.tolist() == encoder.library.encode(text) and offsets[-1] == len(text)
 
 
+def test_offsets_come_from_the_normalised_text():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        encoder = pieces.PieceEncoder(f.read())
+    text = " a word  and another "
+    quick, source = encoder.normalised(text)
+    encoder.symbols = [b"not in the text"]  # every character is looked up
+    slow = encoder.normalised(text)
+    assert (quick, list(source)) == slow
+    encoder.normalised = lambda text: (b"", np.arange(100) + 7)
+    assert encoder.encode("a b")[1][0] == 7
+
+
 def test_compiled_character_map_normalises_as_the_library():
     rules = sentencepiece.SentencePieceNormalizer(rule_name="nmt_nfkc")
     compiled = pieces.sentencepiece_model_pb2.ModelProto.FromString(rules.serialized_model_proto()).normalizer_spec.precompiled_charsmap
