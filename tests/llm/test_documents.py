@@ -160,6 +160,14 @@ def test_license_phrases_and_changed_notices(spark):
     assert found[4].labels == "mit-notice" and found[4].n_base == 0 and found[None].base_labels == "cc-by-nc"
 
 
+def test_notices_of_other_licenses_are_told_apart(spark):
+    gpl, apache = "Licensed under the GNU General Public License version 3", "Licensed under the Apache License, Version 2.0"
+    texts = {gpl: "gpl-3-notice", gpl.replace("3", "2"): "", gpl.replace("License v", "Licence v"): "gpl-3-notice", gpl.replace("General", "Lesser General"): "",
+             f"It is {gpl}, 2007": "gpl-3-notice", gpl.replace("version 3", "v3"): "gpl-3-notice", apache: "apache-2,apache-2-notice", apache.replace("2.0", "1.1"): ""}
+    table = spark.createDataFrame(list(enumerate(texts)), SCHEMA)
+    assert [r.labels for r in license_scan.scan_licenses(table).orderBy("doc_id").collect()] == list(texts.values())
+
+
 def test_pseudonyms_keep_format_and_can_be_undone():
     key = b"a key made up for this test"
     text = "Card 4111 1111 1111 1111, on 2024-02-29 from 10.0.0.255; not 4111111111111112, 2023-02-30 or 1.2.3.999."
