@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedsketch.llm.decontamination import contaminated
 from feedsketch.llm.exact_dedup import exact_duplicates
+from feedsketch.llm.jaccard_join import similar_documents
 from feedsketch.llm.language_id import language_tables, predict_languages
 from feedsketch.llm.license_scan import scan_licenses
 from feedsketch.llm.line_dedup import drop_repeated_lines
@@ -100,6 +101,11 @@ def near_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(_table(spark, folder, "documents"), size=2)
 
 
+def shingle_join(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the group it is linked to by sharing nine tenths of its word triples."""
+    return similar_documents(_table(spark, folder, "documents"), size=3, share=(9, 10))
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that hold benchmark items, as written or with other values put in."""
     return contaminated(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
