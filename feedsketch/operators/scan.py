@@ -24,9 +24,12 @@ def prefix_scan(
     columns: Mapping[str, str],
     suffix: str = "_run",
     by: Sequence[str] = (),
+    exclusive: bool = False,
 ) -> DataFrame:
     """Add ``<col><suffix>``: the aggregate of ``col`` over all rows up to this one.
 
+    With ``exclusive``, this row is left out, and the first has null.
+
     ``columns`` maps column name to ``"sum"``, ``"max"`` or ``"min"``.  Rows
     are ordered by ``order``; ``block`` must be a non-decreasing function of
     it.  Rows with equal ``order`` values must be unique (pre-aggregate
@@ -43,7 +46,7 @@ def prefix_scan(
         *by, "_block",
         *[_COMBINE[how](name).over(before).alias(f"_off_{name}") for name, how in columns.items()],
     )
-    inside = Window.partitionBy(*by, "_block").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    inside = Window.partitionBy(*by, "_block").orderBy(order).rowsBetween(Window.unboundedPreceding, -1 if exclusive else 0)
     scanned = blocked
     for name, how in columns.items():
         scanned = scanned.withColumn(f"_in_{name}", _COMBINE[how](name).over(inside))
@@ -54,11 +57,10 @@ def prefix_scan(
     for name, how in columns.items():
         inner, off = F.col(f"_in_{name}"), F.col(f"_off_{name}")
         if how == "sum":
-            value = inner + F.coalesce(off, F.lit(0))
-        elif how == "max":
-            value = F.when(off.isNull(), inner).otherwise(F.greatest(inner, off))
+            value = F.coalesce(inner + off, inner, off)
         else:
-            value = F.when(off.isNull(), inner).otherwise(F.least(inner, off))
+            # Both skip nulls.
+            value = F.greatest(inner, off) if how == "max" else F.least(inner, off)
         joined = joined.withColumn(f"{name}{suffix}", value)
     return joined.drop("_block", *[f"_in_{n}" for n in columns], *[f"_off_{n}" for n in columns])
 

@@ -150,7 +150,12 @@ def audience_size(
     The batch estimate comes from the bucket's sketch; the running estimate
     from register changes over time (see ``distinct.running_hll``).
     """
-    rows = authors_by_bucket(feed(spark, root), length)
+    report = audience_from_authors(authors_by_bucket(feed(spark, root), length), length, lg_k)
+    return save_report(report, resolve_out(spark, out, "audience_size")) if out else report
+
+
+def audience_from_authors(rows: DataFrame, length=1, lg_k: int = 18) -> DataFrame:
+    """The audience report of ``bucket, user_id`` rows."""
     block = scan_block(length)
     batch = rows.groupBy("bucket").agg(
         F.countDistinct("user_id").cast("long").alias("exact_batch"),
@@ -160,6 +165,5 @@ def audience_size(
         "bucket", F.col("n_overall").alias("exact_overall"))
     approx_running = distinct.running_hll(rows, "user_id", "bucket", block, lg_k).select(
         "bucket", F.col("estimate").alias("approx_overall"))
-    report = batch.join(running, "bucket").join(approx_running, "bucket").select(
+    return batch.join(running, "bucket").join(approx_running, "bucket").select(
         "bucket", "exact_batch", "approx_batch", "exact_overall", "approx_overall")
-    return save_report(report, resolve_out(spark, out, "audience_size")) if out else report

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedsketch.functions.time import day_of, hour_of
 from feedsketch.operators import quantiles as qt
+from feedsketch.operators.strings import joined_in_order
 from feedsketch.plans.sql_fragments import DAY as SQL_DAY
 from feedsketch.plans.common import feed, save_report, resolve_out
 
@@ -101,25 +102,49 @@ def like_payload_summary(spark: SparkSession, root: str, level: int = 0) -> Data
     return summary.select("leaf", lower.alias("lower"), upper.alias("upper"), "n", "payload")
 
 
-def text_payload_summary(spark: SparkSession, root: str, level: int = 0, payload: str = "source") -> DataFrame:
+def text_payload_summary(spark: SparkSession, root: str, level: int = 0, payload: str = "source", joined: bool = False) -> DataFrame:
     """Like-count leaves with a string payload: the rows' ``payload`` strings in value order.
 
     The concatenation is kept in run-length form, one ``(value, text,
     repeat)`` entry per distinct value and string in ascending order, so a
     leaf holding most rows stays as small as its distinct strings; expand
-    the runs to get the concatenated string.  Null strings add nothing.
+    the runs to get the concatenated string.  With ``joined`` the payload is
+    that string.  Null strings add nothing.
     """
     rows = _likes(spark, root).select("like_count", F.col(payload).alias("_text"))
+    lower, upper = qt.edges(F.col("leaf"), level)
+    if joined:
+        strings = joined_in_order(rows.withColumn("leaf", qt.leaf_of(F.col("like_count"), level)), ["leaf"], ["like_count", "_text"], "_text")
+        return strings.select("leaf", lower.alias("lower"), upper.alias("upper"), "n", F.coalesce("joined", F.lit("")).alias("payload"))
     runs = rows.groupBy(qt.leaf_of(F.col("like_count"), level).alias("leaf"), "like_count", "_text").agg(
         F.count("*").cast("long").alias("repeat"))
     entry = F.struct(F.col("like_count").alias("value"), F.col("_text").alias("text"), "repeat")
     summary = runs.groupBy("leaf").agg(
         F.sum("repeat").cast("long").alias("n"),
         F.array_sort(F.collect_list(F.when(F.col("_text").isNotNull(), entry))).alias("payload"))
-    lower, upper = qt.edges(F.col("leaf"), level)
     return summary.select("leaf", lower.alias("lower"), upper.alias("upper"), "n", "payload")
 
 
+# Reference SQL: the texts of two ranges of like counts, joined in value and text order.
+LIKE_RANGE_TEXTS_SQL = """
+SELECT range_lower, range_upper, count(like_count) AS n, coalesce(string_agg(text, '' ORDER BY like_count, text), '') AS payload
+FROM (VALUES (1000::BIGINT, 100000::BIGINT), (100000, 4611686018427387904)) AS ranges(range_lower, range_upper)
+LEFT JOIN feed_posts ON like_count >= range_lower AND like_count < range_upper
+GROUP BY range_lower, range_upper
+"""
+
+
+def like_range_texts(spark: SparkSession, root: str, ranges: Sequence[tuple[int, int]] = DEFAULT_RANGES[-2:]) -> DataFrame:
+    """For each range ``[a, b)`` of like counts, its rows' number and their texts as one string in value order."""
+    wanted = spark.createDataFrame(list(dict.fromkeys(ranges)), "range_lower long, range_upper long")
+    lists = F.array(*(F.struct(F.lit(a).cast("long").alias("range_lower"), F.lit(b).cast("long").alias("range_upper")) for a, b in ranges))
+    held = F.filter(F.array_distinct(lists), lambda r: (F.col("like_count") >= r.range_lower) & (F.col("like_count") < r.range_upper))
+    rows = feed(spark, root).select(F.explode(held).alias("_"), "like_count", "text").select("_.*", "like_count", "text")
+    by = ["range_lower", "range_upper"]
+    return wanted.join(joined_in_order(rows, by, ["like_count", "text"], "text"), by, "left").select(
+        *by, F.coalesce("n", F.lit(0)).cast("long").alias("n"), F.coalesce("joined", F.lit("")).alias("payload"))
+
+
 def summary_extent(spark: SparkSession, root: str, level: int = 0) -> DataFrame:
     """Per day: value count and the smallest dyadic interval covering all like counts."""
     return qt.extent(_daily(spark, root, level), ["day"], level).select("day", "count", "lower", "upper")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -57,3 +58,17 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of job ``name``."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/feedsketch/{name}/{uuid.uuid4().hex}"
+
+
+def named_table(spark: SparkSession, name: str, columns: str, folder: str) -> str:
+    """The name of a Parquet table in ``folder``, made where the catalog or the folder lacks it.
+
+    The folder outlives the catalog of a session, and the next session finds its rows again.
+    """
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION '{folder}'")
+    return name
+
+
+def name_for(path: str) -> str:
+    """A short name for a path, fit to be part of a table's name."""
+    return hashlib.md5(path.rstrip("/").encode()).hexdigest()[:12]

@@ -94,26 +94,26 @@ def _shape(dtype: T.DataType):
     return dtype.simpleString()
 
 
-def check_schema(spark: SparkSession, path: str, declared: T.StructType) -> None:
+def check_schema(spark: SparkSession, path: str | list[str], declared: T.StructType) -> None:
     """Raise unless the footer schema of ``path`` matches ``declared``.
 
     Only Parquet footers are read; this costs one small metadata job.
     """
-    landed = spark.read.parquet(path).schema
+    landed = spark.read.format("parquet").load(path).schema
     if _shape(landed) != _shape(declared):
         raise SchemaMismatchError(
             f"{path}: expected {declared.simpleString()}, found {landed.simpleString()}"
         )
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType, verify: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, path: str | list[str], schema: T.StructType, verify: bool = True) -> DataFrame:
     """Read Parquet at ``path`` with a declared schema, optionally verified."""
     if verify:
         check_schema(spark, path, schema)
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).format("parquet").load(path)
 
 
-def read_feed(spark: SparkSession, path: str, verify: bool = True) -> DataFrame:
+def read_feed(spark: SparkSession, path: str | list[str], verify: bool = True) -> DataFrame:
     """The feed as landed, nested ``user`` struct included."""
     return read_table(spark, path, FEED_SCHEMA, verify)
 

@@ -9,12 +9,14 @@ batch.  Two state styles are used:
   the report is a running total: distinct authors, sketch cells, per-author
   and per-hour counts.
 * ``foreachBatch`` with ``BatchState`` tables where a report row depends on
-  a finished arrival bucket and on everything before it.  Rows land in
-  arrival order, so every bucket before the newest one of a batch is
-  complete; the newest is held back and prepended to the next batch.  When
-  a run ends (``finish=True``), the returned report includes the held-back
-  bucket as far as it has arrived; the state does not, so a later run that
-  brings more of its rows reports it whole.
+  its arrival bucket and on everything before it.  Files may come in any order
+  and split a bucket: each batch adds a summary of its rows to the state, and
+  the buckets it touched, with all later ones that depend on them, are
+  reported again.  The latest report of a bucket counts.
+
+A job ends when it has read what has landed.  With ``every`` (such as
+``"10 seconds"``) it keeps looking for new files until its query is stopped,
+for example by ``spark.streams.active[0].stop()`` in another thread.
 
 Every job returns the current report as a DataFrame.
 """
@@ -32,6 +34,8 @@ from feedsketch.operators.ranking import by_count_then_key, top_k
 from feedsketch.operators.windows import sliding_from_panes
 from feedsketch.plans import activity as activity_plans
 from feedsketch.plans import words as word_plans
+from feedsketch.plans.audience import audience_from_authors
+from feedsketch.plans.common import authors_by_bucket
 from feedsketch.session import new_run_dir
 from feedsketch.sources import read_feed_stream
 from feedsketch.streaming.state import BatchState
@@ -49,50 +53,41 @@ def _state(spark: SparkSession, run_dir: str | None, name: str) -> BatchState:
     return BatchState(spark, run_dir or new_run_dir(spark, name))
 
 
-def _run(stream: DataFrame, state: BatchState, name: str, handler, mode: str = "append",
-         available_now: bool = True) -> None:
+def run_query(stream: DataFrame, state: BatchState, name: str, handler, mode: str = "append", every: str | None = None) -> None:
+    """Run ``stream`` with its checkpoint in the state folder, over what has landed or until it is stopped."""
     writer = (
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", state.checkpoint(name))
         .foreachBatch(handler)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     query = writer.start()
     query.awaitTermination()
 
 
-class _HoldBack:
-    """Splits each batch into complete buckets and the held-back newest bucket."""
-
-    def __init__(self, state: BatchState, schema: T.StructType, process):
-        self.state, self.schema, self.process = state, schema, process
+def _summarised(state: BatchState, summarise, report):
+    """A batch handler that adds ``summarise(batch)`` to the state and calls ``report`` for the time it touched.
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        pending = self.state.latest("pending", self.schema, batch_id)
-        rows = batch.select(*self.schema.fieldNames()).unionByName(pending).persist()
-        newest = rows.agg(F.max("bucket")).collect()[0][0]
-        if newest is None:
-            self.state.write("pending", rows, batch_id)
-        else:
-            self.state.write("pending", rows.where(F.col("bucket") == F.lit(newest)), batch_id)
-            self.process(self.state, rows.where(F.col("bucket") < F.lit(newest)), batch_id, newest)
+    The summary has one row or more for each ``bucket``; ``report`` gets the
+    batch number and the first and last bucket, in microseconds.
+    """
+    def handler(batch: DataFrame, batch_id: int) -> None:
+        rows = summarise(batch).persist()
+        micros = F.unix_micros("bucket")
+        first, last = rows.agg(F.min(micros), F.max(micros)).first()
+        if first is not None:
+            state.write("summary", rows, batch_id, last)
+            report(batch_id, first, last)
         rows.unpersist()
 
-    def finish(self) -> BatchState:
-        """The state as it would be if the held-back bucket were complete, kept apart from the query's own."""
-        last = self.state.last_batch("pending")
-        if last is None:
-            return self.state
-        ahead = BatchState(self.state.spark, new_run_dir(self.state.spark, "held-back"), self.state)
-        self.process(ahead, self.state.latest("pending", self.schema), last + 1, None)
-        return ahead
+    return handler
 
 
 def _latest_report(state: BatchState, name: str, keys: list[str], schema: T.StructType) -> DataFrame:
     """The report rows of each key from the latest batch that wrote them."""
     rows = state.read(name, schema)
     w = Window.partitionBy(*keys).orderBy(F.col("batch").desc())
-    return rows.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "batch")
+    return rows.withColumn("_r", F.rank().over(w)).where("_r = 1").drop("_r", "batch")
 
 
 # -- running totals in Spark's own state ----------------------------------------------------------
@@ -101,7 +96,7 @@ RUNNING_DISTINCT_SCHEMA = T.StructType([T.StructField("exact", T.LongType()), T.
 
 
 def running_distinct_stream(spark: SparkSession, source_dir: str, run_dir: str | None = None, file_glob: str | None = FEED_FILES,
-                            max_files: int | None = None, lg_k: int = 18) -> DataFrame:
+                            max_files: int | None = None, every: str | None = None, lg_k: int = 18) -> DataFrame:
     """One running count of distinct authors, exact (deduplication state) and by HyperLogLog."""
     state = _state(spark, run_dir, "running_distinct_stream")
     authors = _source(spark, source_dir, file_glob, max_files).select(F.col("user.id").alias("user_id")).where(
@@ -112,7 +107,7 @@ def running_distinct_stream(spark: SparkSession, source_dir: str, run_dir: str |
     def handler(df: DataFrame, batch_id: int) -> None:
         state.write("result", df.select("exact", F.hll_sketch_estimate("sketch").cast("long").alias("estimate")), batch_id)
 
-    _run(totals, state, "running_distinct", handler, mode="complete")
+    run_query(totals, state, "running_distinct", handler, mode="complete", every=every)
     return state.latest("result", RUNNING_DISTINCT_SCHEMA)
 
 
@@ -121,7 +116,7 @@ CELL_SCHEMA = T.StructType([T.StructField(n, t) for n, t in
 
 
 def cms_state_stream(spark: SparkSession, source_dir: str, run_dir: str | None = None, file_glob: str | None = FEED_FILES,
-                     max_files: int | None = None, eps: float = 0.01, delta: float = 1e-10, seed: int = 1) -> DataFrame:
+                     max_files: int | None = None, every: str | None = None, eps: float = 0.01, delta: float = 1e-10, seed: int = 1) -> DataFrame:
     """The whole-feed Count-Min sketch of authors as streaming aggregation state.
 
     The state is one counter per cell (depth x width), so complete output
@@ -136,7 +131,7 @@ def cms_state_stream(spark: SparkSession, source_dir: str, run_dir: str | None =
     def handler(df: DataFrame, batch_id: int) -> None:
         state.write("result", df.select(F.col("row").cast("int"), F.col("col").cast("int"), "n"), batch_id)
 
-    _run(cells, state, "cms_state", handler, mode="complete")
+    run_query(cells, state, "cms_state", handler, mode="complete", every=every)
     return state.latest("result", CELL_SCHEMA)
 
 
@@ -144,7 +139,7 @@ TOP_SCHEMA = T.StructType([T.StructField("user_id", T.LongType()), T.StructField
 
 
 def user_counts_stream(spark: SparkSession, source_dir: str, run_dir: str | None = None, file_glob: str | None = FEED_FILES,
-                       max_files: int | None = None, k: int = 5) -> DataFrame:
+                       max_files: int | None = None, every: str | None = None, k: int = 5) -> DataFrame:
     """Per-author totals as streaming state, and the overall top k.
 
     Only authors whose totals changed leave the state each batch (update
@@ -162,7 +157,7 @@ def user_counts_stream(spark: SparkSession, source_dir: str, run_dir: str | None
         merged = previous.unionByName(changed.select("user_id", "n")).groupBy("user_id").agg(F.max("n").alias("n"))
         state.write("top", top_k(merged, [], by_count_then_key("n", "user_id"), k).select("user_id", "n"), batch_id)
 
-    _run(totals, state, "user_counts", handler, mode="update")
+    run_query(totals, state, "user_counts", handler, mode="update", every=every)
     top = state.latest("top", TOP_SCHEMA)
     return top_k(top, [], by_count_then_key("n", "user_id"), k).select("rank", "user_id", "n")
 
@@ -172,7 +167,7 @@ HOURLY_SCHEMA = T.StructType([T.StructField("bucket", T.TimestampType()), T.Stru
 
 
 def hashtag_counts_stream(spark: SparkSession, source_dir: str, run_dir: str | None = None, file_glob: str | None = FEED_FILES,
-                          max_files: int | None = None, length=3600) -> DataFrame:
+                          max_files: int | None = None, every: str | None = None, length=3600) -> DataFrame:
     """Hourly hashtag counts kept current; each batch writes the counts it changed.
 
     Buckets are arrival hours, so a row is never late for its own bucket and
@@ -188,72 +183,47 @@ def hashtag_counts_stream(spark: SparkSession, source_dir: str, run_dir: str | N
     def handler(changed: DataFrame, batch_id: int) -> None:
         state.write("changes", changed.select("bucket", "tag", "n"), batch_id)
 
-    _run(counts, state, "hashtag_counts", handler, mode="update")
+    run_query(counts, state, "hashtag_counts", handler, mode="update", every=every)
     return _latest_report(state, "changes", ["bucket", "tag"], HOURLY_SCHEMA).select("bucket", "tag", "n")
 
 
 # -- per-bucket reports with foreachBatch state ---------------------------------------------------
 
 AUTHOR_ROWS = T.StructType([T.StructField("bucket", T.TimestampType()), T.StructField("user_id", T.LongType())])
-USERS_SCHEMA = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("first_bucket", T.TimestampType())])
-TOTALS_SCHEMA = T.StructType([T.StructField("n_users", T.LongType()), T.StructField("sketch", T.BinaryType())])
 AUDIENCE_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
     ("bucket", T.TimestampType()), ("exact_batch", T.LongType()), ("approx_batch", T.LongType()),
     ("exact_overall", T.LongType()), ("approx_overall", T.LongType())]])
 
 
+def _first_buckets(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("user_id").agg(F.min("bucket").alias("bucket"))
+
+
 def audience_size_stream(spark: SparkSession, source_dir: str, run_dir: str | None = None, file_glob: str | None = FEED_FILES,
-                         max_files: int | None = None, length=1, lg_k: int = 18, finish: bool = True) -> DataFrame:
+                         max_files: int | None = None, every: str | None = None, length=1, lg_k: int = 18) -> DataFrame:
     """Distinct authors per arrival bucket and so far, exactly and by HyperLogLog, from a stream.
 
-    State: the set of authors seen (with the bucket each was first seen
-    in) and the overall sketch with its exact size, one partition per batch.
+    State: the authors of each bucket, and the bucket each author was first
+    seen in.  The authors from before a batch's first bucket count as one
+    earlier bucket, so its report costs what they and its own time hold.
     """
     state = _state(spark, run_dir, "audience_size_stream")
-    rows = _source(spark, source_dir, file_glob, max_files).select(
-        floor_time("received_at", length).alias("bucket"), F.col("user.id").alias("user_id")).where(
-        F.col("user_id").isNotNull())
-
-    def process(state: BatchState, done: DataFrame, batch_id: int, _newest) -> None:
-        if done.isEmpty():
-            # Nothing finished: carry the totals forward unchanged.
-            state.write("totals", state.latest("totals", TOTALS_SCHEMA, batch_id), batch_id)
-            return
-        pairs = done.select("bucket", "user_id").distinct()
-        seen = state.read("users", USERS_SCHEMA, batch_id).select("user_id")
-        new = pairs.groupBy("user_id").agg(F.min("bucket").alias("first_bucket")).join(seen, "user_id", "left_anti")
-        state.write("users", new, batch_id)
-        new = state.read("users", USERS_SCHEMA).where(F.col("batch") == batch_id).drop("batch")
-        prev = state.latest("totals", TOTALS_SCHEMA, batch_id).collect()
-        prev_n = prev[0]["n_users"] if prev else 0
-        prev_sketch = prev[0]["sketch"] if prev else None
-        per_bucket = pairs.groupBy("bucket").agg(
-            F.count("*").cast("long").alias("exact_batch"), F.hll_sketch_agg("user_id", lg_k).alias("_sk"))
-        fresh = new.groupBy(F.col("first_bucket").alias("bucket")).agg(F.count("*").alias("_new"))
-        # One row per bucket of this batch: a short window.
-        w = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
-        running = per_bucket.join(fresh, "bucket", "left").select(
-            "bucket", "exact_batch", F.hll_sketch_estimate("_sk").cast("long").alias("approx_batch"),
-            (F.lit(prev_n) + F.sum(F.coalesce("_new", F.lit(0))).over(w)).cast("long").alias("exact_overall"),
-            F.hll_union_agg("_sk").over(w).alias("_run"))
-        if prev_sketch is not None:
-            union = F.hll_union(F.col("_run"), F.lit(prev_sketch))
-        else:
-            union = F.col("_run")
-        report = running.select("bucket", "exact_batch", "approx_batch", "exact_overall",
-                                F.hll_sketch_estimate(union).cast("long").alias("approx_overall"))
-        state.write("report", report, batch_id)
-        sketches = per_bucket.select("_sk")
-        if prev_sketch is not None:
-            sketches = sketches.unionByName(spark.createDataFrame([(bytearray(prev_sketch),)], "_sk binary"))
-        total = sketches.agg(F.hll_union_agg("_sk").alias("sketch")).select(
-            (F.lit(prev_n) + F.lit(new.count())).cast("long").alias("n_users"), "sketch")
-        state.write("totals", total, batch_id)
-
-    handler = _HoldBack(state, AUTHOR_ROWS, process)
-    _run(rows, state, "audience_size", handler)
-    if finish:
-        state = handler.finish()
+    rows = authors_by_bucket(_source(spark, source_dir, file_glob, max_files), length)
+
+    def report(batch_id: int, first: int, last: int) -> None:
+        known = state.running("authors", AUTHOR_ROWS, _first_buckets, batch_id)
+        recent = state.read("summary", AUTHOR_ROWS, batch_id + 1, since=first)
+        own = _first_buckets(recent.where(F.col("batch") == batch_id))
+        fresh = own.join(known.withColumnRenamed("bucket", "_known"), "user_id", "left").where("_known is null or bucket < _known")
+        state.add_running("authors", AUTHOR_ROWS, _first_buckets, fresh.select("bucket", "user_id"), batch_id)
+        start = F.timestamp_micros(F.lit(first))
+        past = F.timestamp_micros(F.lit(first - bucket_seconds(length) * 1_000_000))
+        earlier = known.where(F.col("bucket") < start).select(past.alias("bucket"), "user_id")
+        found = audience_from_authors(recent.drop("batch").unionByName(earlier), length, lg_k)
+        state.write("report", found.where(F.col("bucket") >= start), batch_id)
+
+    handler = _summarised(state, lambda batch: batch.distinct(), report)
+    run_query(rows, state, "audience_size", handler, every=every)
     return _latest_report(state, "report", ["bucket"], AUDIENCE_SCHEMA)
 
 
@@ -265,72 +235,114 @@ WORD_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
 
 
 def word_watch_stream(spark: SparkSession, source_dir: str, run_dir: str | None = None, word: str = "politic",
-                      file_glob: str | None = FEED_FILES, max_files: int | None = None, length=120,
-                      fpp: float = 0.005, seed: int = 1, finish: bool = True) -> DataFrame:
-    """The batch word check on a stream: each finished bucket's filter is built from it alone."""
+                      file_glob: str | None = FEED_FILES, max_files: int | None = None, every: str | None = None, length=120,
+                      fpp: float = 0.005, seed: int = 1) -> DataFrame:
+    """The batch word check on a stream: each bucket's filter is built from all its texts and from them only.
+
+    A filter's size follows from its bucket's number of tokens, so the state
+    keeps the texts, and a bucket that gets more is filtered anew.
+    """
     state = _state(spark, run_dir, "word_watch_stream")
     rows = _source(spark, source_dir, file_glob, max_files).where(F.col("text").isNotNull()).select(
         floor_time("received_at", length).alias("bucket"), "text")
 
-    def process(state: BatchState, done: DataFrame, batch_id: int, _newest) -> None:
-        probed = word_plans.probe_bucket_rows(done.withColumn("toks", tokens("text")), fpp, seed, [word])
-        state.write("report", word_plans.word_watch_columns(probed), batch_id)
+    def report(batch_id: int, first: int, last: int) -> None:
+        recent = state.read("summary", TEXT_ROWS, batch_id + 1, since=first)
+        touched = recent.where(F.col("batch") == batch_id).select("bucket").distinct()
+        texts = recent.join(touched, "bucket", "left_semi").withColumn("toks", tokens("text"))
+        state.write("report", word_plans.word_watch_columns(word_plans.probe_bucket_rows(texts, fpp, seed, [word])), batch_id)
 
-    handler = _HoldBack(state, TEXT_ROWS, process)
-    _run(rows, state, "word_watch", handler)
-    if finish:
-        state = handler.finish()
+    run_query(rows, state, "word_watch", _summarised(state, lambda batch: batch, report), every=every)
     return _latest_report(state, "report", ["bucket", "word"], WORD_SCHEMA)
 
 
-PANE_ROWS = T.StructType([T.StructField("bucket", T.LongType()), T.StructField("tag", T.StringType())])
-PANES_SCHEMA = T.StructType([T.StructField("_pane", T.LongType()), T.StructField("tag", T.StringType()),
-                             T.StructField("_n", T.LongType())])
-PROGRESS_SCHEMA = T.StructType([T.StructField("reported_until", T.LongType())])
+TAG_COUNTS = T.StructType([T.StructField("bucket", T.TimestampType()), T.StructField("tag", T.StringType()),
+                           T.StructField("n", T.LongType())])
 TRENDING_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
     ("window_end", T.TimestampType()), ("rank", T.IntegerType()), ("tag", T.StringType()), ("n", T.LongType())]])
 
 
-def trending_hashtags_stream(spark: SparkSession, source_dir: str, run_dir: str | None = None, file_glob: str | None = FEED_FILES,
-                             max_files: int | None = None, window=300, slide=1, k: int = 10,
-                             finish: bool = True) -> DataFrame:
-    """Top k hashtags of every sliding arrival window, each window reported once it has closed.
+def _tag_counts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("bucket", "tag").agg(F.count("*").alias("n"))
+
 
-    State: hashtag counts per pane (slide interval) and the last window end
-    reported.  A window ending at E is closed once every row before E has
-    arrived, that is once a later pane has started.
+def trending_hashtags_stream(spark: SparkSession, source_dir: str, run_dir: str | None = None, file_glob: str | None = FEED_FILES,
+                             max_files: int | None = None, every: str | None = None, window=300, slide=1, k: int = 10,
+                             console: bool = True) -> DataFrame:
+    """Top k hashtags of every sliding arrival window, from a stream.
+
+    State: hashtag counts per pane (slide interval).  A batch ranks the
+    windows again that hold one of its panes, and reads no older ones than
+    they do.  With ``console``, each batch prints the ranking of the window
+    that ends with its newest pane.
     """
     state = _state(spark, run_dir, "trending_hashtags_stream")
-    s_us, w_us = bucket_seconds(slide) * 1_000_000, bucket_seconds(window) * 1_000_000
+    slide_us, window_us = bucket_seconds(slide) * 1_000_000, bucket_seconds(window) * 1_000_000
     rows = _source(spark, source_dir, file_glob, max_files).select(
-        F.unix_micros(floor_time("received_at", slide)).alias("bucket"), F.explode(hashtags("text")).alias("tag"))
-
-    def process(state: BatchState, done: DataFrame, batch_id: int, newest) -> None:
-        panes = done.groupBy(F.col("bucket").alias("_pane"), "tag").agg(F.count("*").alias("_n"))
-        state.write("panes", panes, batch_id)
-        progress = state.latest("progress", PROGRESS_SCHEMA, batch_id).collect()
-        last_end = progress[0]["reported_until"] if progress else None
-        every = state.read("panes", PANES_SCHEMA, batch_id + 1)
-        if newest is not None:
-            until = int(newest)
-        else:
-            top = every.agg(F.max("_pane")).collect()[0][0]
-            until = (top + s_us + w_us) if top is not None else last_end
-        if until is None:
-            return
-        lower = last_end if last_end is not None else -(2**62)
-        needed = every.where(F.col("_pane") >= F.lit(lower - w_us)).select("_pane", "tag", "_n")
-        counts = sliding_from_panes(needed, "tag", window, slide).where(
-            (F.unix_micros("window_end") > F.lit(lower)) & (F.unix_micros("window_end") <= F.lit(until)))
+        floor_time("received_at", slide).alias("bucket"), F.explode(hashtags("text")).alias("tag"))
+
+    def report(batch_id: int, first: int, last: int) -> None:
+        until = F.timestamp_micros(F.lit(last + window_us))
+        panes = state.read("summary", TAG_COUNTS, batch_id + 1, since=first - window_us).where(F.col("bucket") < until)
+        panes = panes.groupBy(F.unix_micros("bucket").alias("_pane"), "tag").agg(F.sum("n").alias("_n"))
+        counts = sliding_from_panes(panes, "tag", window, slide).where(
+            (F.col("window_end") > F.timestamp_micros(F.lit(first))) & (F.col("window_end") <= until))
         ranked = top_k(counts, ["window_end"], by_count_then_key("n", "tag"), k).select("window_end", "rank", "tag", "n")
         state.write("report", ranked, batch_id)
-        state.write("progress", spark.createDataFrame([(int(until),)], PROGRESS_SCHEMA), batch_id)
+        if console:
+            newest = state.latest("report", TRENDING_SCHEMA).where(F.col("window_end") == F.timestamp_micros(F.lit(last + slide_us)))
+            newest.orderBy("rank").show(k, truncate=False)
 
-    handler = _HoldBack(state, PANE_ROWS, process)
-    _run(rows, state, "trending", handler)
-    if finish:
-        state = handler.finish()
-    return _latest_report(state, "report", ["window_end", "rank"], TRENDING_SCHEMA)
+    run_query(rows, state, "trending", _summarised(state, _tag_counts, report), every=every)
+    return _latest_report(state, "report", ["window_end"], TRENDING_SCHEMA)
+
+
+RISING_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
+    ("window_start", T.TimestampType()), ("rank", T.IntegerType()), ("tag", T.StringType()), ("n", T.LongType()),
+    ("previous", T.LongType()), ("rise", T.LongType())]])
+
+
+def rising_tags(counts: DataFrame, length=300, k: int = 10) -> DataFrame:
+    """The k tags whose count rose most from each window to the next, from ``bucket, tag, n`` rows.
+
+    Every count stands for its own window and, as the earlier one, for the next.
+    """
+    following = F.timestamp_micros(F.unix_micros("bucket") + bucket_seconds(length) * 1_000_000)
+    own = counts.select(F.col("bucket").alias("window_start"), "tag", "n", F.lit(0).alias("previous"))
+    before = counts.select(following.alias("window_start"), "tag", F.lit(0).alias("n"), F.col("n").alias("previous"))
+    both = own.unionByName(before).groupBy("window_start", "tag").agg(F.sum("n").alias("n"), F.sum("previous").alias("previous"))
+    rose = both.withColumn("rise", F.col("n") - F.col("previous")).where("rise > 0")
+    return top_k(rose, ["window_start"], by_count_then_key("rise", "tag"), k).select("window_start", "rank", "tag", "n", "previous", "rise")
+
+
+def rising_hashtags_stream(spark: SparkSession, source_dir: str, run_dir: str | None = None, file_glob: str | None = FEED_FILES,
+                           max_files: int | None = None, every: str | None = None, length=300, k: int = 10,
+                           console: bool = True) -> DataFrame:
+    """The k hashtags whose use rose most from one arrival window to the next, from a stream.
+
+    State: hashtag counts per window.  A batch ranks the windows again that
+    it adds to, and the one after each.  With ``console``, it prints them.
+    """
+    state = _state(spark, run_dir, "rising_hashtags_stream")
+    step = bucket_seconds(length) * 1_000_000
+    rows = _source(spark, source_dir, file_glob, max_files).select(
+        floor_time("received_at", length).alias("bucket"), F.explode(hashtags("text")).alias("tag"))
+
+    def report(batch_id: int, first: int, last: int) -> None:
+        counts = state.read("summary", TAG_COUNTS, batch_id + 1, since=first - step).where(
+            F.col("bucket") <= F.timestamp_micros(F.lit(last + step)))
+        again = F.col("window_start").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last + step)))
+        ranked = rising_tags(counts, length, k).where(again)
+        # A window may lose its last riser when more of the earlier one comes in; rank 0 says it was looked at.
+        windows = F.array("bucket", F.timestamp_micros(F.unix_micros("bucket") + step))
+        looked_at = counts.select(F.explode(windows).alias("window_start"), F.lit(0).alias("rank")).distinct().where(again)
+        state.write("report", ranked.unionByName(looked_at, allowMissingColumns=True), batch_id)
+        if console:
+            shown = state.latest("report", RISING_SCHEMA).where("rank > 0").orderBy("window_start", "rank")
+            shown.show(k * ((last - first) // step + 2), truncate=False)
+
+    run_query(rows, state, "rising", _summarised(state, _tag_counts, report), every=every)
+    return _latest_report(state, "report", ["window_start"], RISING_SCHEMA).where("rank > 0")
 
 
 # -- event time with watermarks ------------------------------------------------------------------
@@ -341,7 +353,7 @@ EVENT_TRENDING_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
 
 
 def trending_hashtags_event_time(spark: SparkSession, source_dir: str, run_dir: str | None = None, file_glob: str | None = FEED_FILES,
-                                 max_files: int | None = None, window="300 seconds", slide="60 seconds",
+                                 max_files: int | None = None, every: str | None = None, window="300 seconds", slide="60 seconds",
                                  lateness="10 minutes", k: int = 10) -> DataFrame:
     """Top k hashtags per creation-time window; rows later than the watermark are dropped.
 
@@ -362,7 +374,7 @@ def trending_hashtags_event_time(spark: SparkSession, source_dir: str, run_dir:
         ranked = top_k(flat, ["window_start", "window_end"], by_count_then_key("n", "tag"), k)
         state.write("report", ranked.select("window_start", "window_end", "rank", "tag", "n"), batch_id)
 
-    _run(counts, state, "trending_event_time", handler, mode="append")
+    run_query(counts, state, "trending_event_time", handler, mode="append", every=every)
     return state.read("report", EVENT_TRENDING_SCHEMA).drop("batch")
 
 
@@ -372,7 +384,7 @@ EVENT_AUDIENCE_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
 
 
 def audience_size_event_time(spark: SparkSession, source_dir: str, run_dir: str | None = None, file_glob: str | None = FEED_FILES,
-                             max_files: int | None = None, length="1 minute", lateness="10 minutes",
+                             max_files: int | None = None, every: str | None = None, length="1 minute", lateness="10 minutes",
                              lg_k: int = 18) -> DataFrame:
     """Distinct authors per creation-time bucket (HyperLogLog), finalised by watermark, and overall.
 
@@ -409,53 +421,52 @@ def audience_size_event_time(spark: SparkSession, source_dir: str, run_dir: str
         merged = parts.agg(F.hll_union_agg("_sk").alias("sketch"))
         state.write("overall", merged, batch_id)
 
-    _run(sketches, state, "audience_event_time", handler, mode="append")
+    run_query(sketches, state, "audience_event_time", handler, mode="append", every=every)
     return state.read("report", EVENT_AUDIENCE_SCHEMA).drop("batch")
 
 
-COUNT_ROWS = T.StructType([T.StructField("bucket", T.TimestampType()), T.StructField("user_id", T.LongType())])
 COUNTS_SCHEMA = T.StructType([T.StructField("bucket", T.TimestampType()), T.StructField("user_id", T.LongType()),
                               T.StructField("n", T.LongType())])
-HEAVY_SCHEMA = T.StructType([T.StructField("user_id", T.LongType())])
 RANKING_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
     ("bucket", T.TimestampType()), ("method", T.StringType()), ("scope", T.StringType()), ("rank", T.IntegerType()),
     ("user_id", T.LongType()), ("n", T.LongType())]])
 
 
+def _total_counts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("user_id").agg(F.sum("n").cast("long").alias("n"))
+
+
 def most_active_users_stream(spark: SparkSession, source_dir: str, run_dir: str | None = None,
-                             file_glob: str | None = FEED_FILES, max_files: int | None = None, length=100,
+                             file_glob: str | None = FEED_FILES, max_files: int | None = None, every: str | None = None, length=100,
                              k: int = 5, share: float = 0.001, eps: float = 0.01, delta: float = 1e-10,
-                             seed: int = 1, finish: bool = True) -> DataFrame:
-    """Exact and Count-Min top authors per finished bucket and overall, from a stream.
-
-    State is this query's own: every author's total so far and the set of
-    authors heavy in some finished bucket, one partition per batch.  A batch
-    ranks its finished buckets against that summary of the past (see
-    ``most_active_from_counts``), so its cost follows the number of authors
-    seen, not the number of buckets behind it.
+                             seed: int = 1) -> DataFrame:
+    """Exact and Count-Min top authors per arrival bucket and overall, from a stream.
+
+    State is this query's own: every author's count per bucket and in total,
+    and the authors heavy in some bucket.  A batch ranks its buckets and all
+    later ones against a summary of the past (see ``most_active_from_counts``),
+    which is the totals less those buckets' counts.
     """
     state = _state(spark, run_dir, "most_active_users_stream")
-    rows = _source(spark, source_dir, file_glob, max_files).select(
-        floor_time("received_at", length).alias("bucket"), F.col("user.id").alias("user_id")).where(
-        F.col("user_id").isNotNull())
-
-    def process(state: BatchState, done: DataFrame, batch_id: int, _newest) -> None:
-        counts = done.groupBy("bucket", "user_id").agg(F.count("*").cast("long").alias("n")).persist()
-        history = state.read("totals", TOP_SCHEMA, batch_id).groupBy("user_id").agg(F.max("n").alias("n"))
-        heavy = state.read("heavy", HEAVY_SCHEMA, batch_id).select("user_id").distinct()
-        ranked = activity_plans.most_active_from_counts(counts, length, k, share, eps, delta, seed, history, heavy)
+    rows = authors_by_bucket(_source(spark, source_dir, file_glob, max_files), length)
+
+    def report(batch_id: int, first: int, last: int) -> None:
+        recent = state.read("summary", COUNTS_SCHEMA, batch_id + 1, since=first)
+        added = recent.where(F.col("batch") == batch_id)
+        state.add_running("totals", TOP_SCHEMA, _total_counts, _total_counts(added), batch_id)
+        counts = recent.groupBy("bucket", "user_id").agg(F.sum("n").cast("long").alias("n")).persist()
+        totals = state.running("totals", TOP_SCHEMA, _total_counts, batch_id + 1)
+        past = _total_counts(totals.unionByName(counts.select("user_id", (-F.col("n")).alias("n")))).where("n > 0")
+        heavy = state.read("heavy", AUTHOR_ROWS, batch_id).where(F.col("bucket") < F.timestamp_micros(F.lit(first)))
+        ranked = activity_plans.most_active_from_counts(
+            counts, length, k, share, eps, delta, seed, past, heavy.select("user_id").distinct())
         state.write("report", ranked, batch_id)
-        added = counts.groupBy("user_id").agg(F.sum("n").alias("_add"))
-        totals = added.join(history, "user_id", "left").select(
-            "user_id", (F.col("_add") + F.coalesce(F.col("n"), F.lit(0))).cast("long").alias("n"))
-        state.write("totals", totals, batch_id)
-        est = activity_plans.batch_estimates(counts, eps, delta, seed)
-        fresh = est.where(F.col("estimate") >= F.lit(share) * F.col("n_total")).select("user_id").distinct()
-        state.write("heavy", fresh.join(heavy, "user_id", "left_anti"), batch_id)
+        estimates = activity_plans.batch_estimates(counts, eps, delta, seed)
+        state.write("heavy", estimates.where(F.col("estimate") >= F.lit(share) * F.col("n_total")).select("bucket", "user_id"), batch_id)
         counts.unpersist()
 
-    handler = _HoldBack(state, COUNT_ROWS, process)
-    _run(rows, state, "most_active_users", handler)
-    if finish:
-        state = handler.finish()
-    return _latest_report(state, "report", ["bucket", "method", "scope", "rank"], RANKING_SCHEMA)
+    def summarise(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("bucket", "user_id").agg(F.count("*").alias("n"))
+
+    run_query(rows, state, "most_active_users", _summarised(state, summarise, report), every=every)
+    return _latest_report(state, "report", ["bucket"], RANKING_SCHEMA)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from feedsketch.plans import activity, audience, likes, similar, trends, words
+from feedsketch.plans import activity, arrivals, audience, likes, similar, trends, words
 from tests.helpers import rows, sql_rows
 
 CASES = {
@@ -28,6 +28,8 @@ CASES = {
     "quantile_bounds": (likes.quantile_bounds, likes.QUANTILE_BOUNDS_SQL),
     "range_bounds": (likes.range_bounds, likes.RANGE_BOUNDS_SQL),
     "range_summary_rollup": (likes.range_summary_rollup, likes.RANGE_SUMMARY_ROLLUP_SQL),
+    "like_range_texts": (likes.like_range_texts, likes.LIKE_RANGE_TEXTS_SQL),
+    "late_arrival_report": (arrivals.late_arrival_report, arrivals.LATE_ARRIVAL_REPORT_SQL),
     "audience_jaccard_exact": (similar.audience_jaccard_exact, similar.AUDIENCE_JACCARD_EXACT_SQL),
 }
 
@@ -41,3 +43,20 @@ def test_job_equals_reference_sql_on_odd_tables(spark, odd, name):
 def test_sliding_and_trending_equal_reference_sql(spark, small):
     assert rows(trends.sliding_hashtag_counts(spark, small)) == sql_rows(small, trends.SLIDING_HASHTAG_COUNTS_SQL)
     assert rows(trends.trending_hashtags(spark, small, out=None)) == sql_rows(small, trends.TRENDING_HASHTAGS_SQL)
+
+
+def test_texts_of_neighbouring_ranges_join_up(spark, odd):
+    found = {(r.range_lower, r.range_upper): r for r in likes.like_range_texts(spark, odd, [(0, 3), (3, 50), (0, 50), (5, 5)]).collect()}
+    assert found[0, 3].payload + found[3, 50].payload == found[0, 50].payload
+    assert found[0, 3].n + found[3, 50].n == found[0, 50].n
+    assert (found[5, 5].n, found[5, 5].payload) == (0, "")
+
+
+def test_text_payloads_as_strings_and_as_runs_agree(spark, odd):
+    runs = {r.leaf: "".join(e.text * e.repeat for e in r.payload) for r in likes.text_payload_summary(spark, odd, level=2).collect()}
+    assert runs == {r.leaf: r.payload for r in likes.text_payload_summary(spark, odd, level=2, joined=True).collect()}
+
+
+def test_a_longer_watermark_never_makes_more_rows_late(spark, odd):
+    short, long = ({r.hour: r.n_late for r in arrivals.late_arrival_report(spark, odd, w).collect()} for w in ("1 minute", "1 hour"))
+    assert all(long[hour] <= short[hour] for hour in short) and sum(long.values()) < sum(short.values())

@@ -3,25 +3,28 @@
 import glob
 import os
 import shutil
+import threading
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from feedsketch.plans import activity, audience, trends, words
 from feedsketch.streaming import jobs
-from tests.helpers import rows
+from feedsketch.streaming.posts import unique_posts_stream
+from tests.helpers import at, feed_rows, rows, sql_rows
 
 N_FILES = 4
 
 
-@pytest.fixture(scope="module")
-def landed(spark, small, tmp_path_factory):
-    """The small feed cut into arrival-ordered files (names sort in arrival order)."""
+@pytest.fixture(scope="module", params=["in order", "overlapping"])
+def landed(request, spark, small, tmp_path_factory):
+    """The small feed cut into files: one after the other in arrival time, or each with rows from the whole time."""
     staging = str(tmp_path_factory.mktemp("staging")) + "/feed"
     feed = spark.read.parquet(f"{small}/feed_posts.parquet")
-    feed.repartitionByRange(N_FILES, "received_at").sortWithinPartitions("received_at").write.parquet(staging)
-    parts = sorted(glob.glob(f"{staging}/part-*.parquet"))
-    return parts
+    parts = feed.repartitionByRange(N_FILES, "received_at") if request.param == "in order" else feed.repartition(N_FILES, F.xxhash64("post_id", "text"))
+    parts.sortWithinPartitions("received_at").write.parquet(staging)
+    return sorted(glob.glob(f"{staging}/part-*.parquet"))
 
 
 def _land(parts, folder, upto):
@@ -56,9 +59,67 @@ def test_word_watch_stream_equals_table(spark, small, landed, tmp_path):
     assert rows(got) == rows(words.word_watch(spark, small, out=None))
 
 
-def test_trending_stream_equals_table(spark, small, landed, tmp_path):
+def test_trending_stream_equals_table(spark, small, landed, tmp_path, capsys):
     got = _two_phase(spark, jobs.trending_hashtags_stream, landed, tmp_path)
     assert rows(got) == rows(trends.trending_hashtags(spark, small, out=None))
+    assert "window_end" in capsys.readouterr().out
+
+
+# Reference SQL: the ten hashtags that rose most from one five-minute window to the next.
+RISING_SQL = """
+WITH tags AS (SELECT epoch_us(received_at) // 300000000 AS w, unnest(string_split(text, ' ')) AS tag FROM feed_posts),
+counts AS (SELECT w, tag, count(*) AS n FROM tags WHERE starts_with(tag, '#') GROUP BY w, tag),
+rose AS (SELECT a.w, a.tag, a.n, coalesce(b.n, 0) AS previous FROM counts a LEFT JOIN counts b ON b.w = a.w - 1 AND b.tag = a.tag)
+SELECT make_timestamp(w * 300000000), CAST(row_number() OVER (PARTITION BY w ORDER BY n - previous DESC, tag) AS INTEGER) AS rank,
+       tag, n, previous, n - previous AS rise
+FROM rose WHERE n > previous QUALIFY rank <= 10
+"""
+
+
+def test_rising_stream_equals_sql(spark, small, landed, tmp_path, capsys):
+    got = _two_phase(spark, jobs.rising_hashtags_stream, landed, tmp_path)
+    assert rows(got) == sql_rows(small, RISING_SQL)
+    assert "previous" in capsys.readouterr().out
+
+
+def test_a_window_can_lose_its_last_riser(spark, tmp_path):
+    source, run = str(tmp_path / "source"), str(tmp_path / "run")
+    feed_rows(spark, [(1, 400, 1, "#a")]).coalesce(1).write.parquet(f"{source}/feed_posts-1.parquet")
+    assert jobs.rising_hashtags_stream(spark, source, run).count() == 1
+    feed_rows(spark, [(2, 100, 1, "#a")]).coalesce(1).write.parquet(f"{source}/feed_posts-2.parquet")
+    assert [(r.window_start, r.tag) for r in jobs.rising_hashtags_stream(spark, source, run).collect()] == [(at(0), "#a")]
+
+
+# Reference SQL: the earliest delivery of every post, of several at once the smallest author, then text.
+UNIQUE_SQL = """
+SELECT post_id, received_at, "user".id, text FROM feed_posts
+QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY received_at, "user".id NULLS LAST, text NULLS LAST) = 1
+"""
+
+
+def test_every_post_is_written_once(spark, odd, landed, tmp_path):
+    assert rows(unique_posts_stream(spark, odd)) == sql_rows(odd, UNIQUE_SQL)
+    got = _two_phase(spark, unique_posts_stream, landed, tmp_path)
+    assert got.count() == got.select("post_id").distinct().count()
+
+
+def test_a_job_runs_until_it_is_stopped(spark, tmp_path):
+    source = str(tmp_path / "source")
+    feed_rows(spark, [(1, 5, 7, "first"), (2, 6, None, "x")]).coalesce(1).write.parquet(f"{source}/feed_posts-1.parquet")
+
+    def land_and_stop():
+        while not (spark.streams.active and spark.streams.active[0].lastProgress):
+            time.sleep(0.1)
+        query = spark.streams.active[0]
+        feed_rows(spark, [(1, 4, 8, "earlier"), (3, 7, 9, None)]).coalesce(1).write.parquet(f"{source}/feed_posts-2.parquet")
+        query.processAllAvailable()
+        query.stop()
+
+    other = threading.Thread(target=land_and_stop)
+    other.start()
+    got = unique_posts_stream(spark, source, str(tmp_path / "run"), every="1 second")
+    other.join()
+    assert rows(got) == sorted([(1, at(4), 8, "earlier"), (2, at(6), None, "x"), (3, at(7), 9, None)], key=repr)
 
 
 def test_most_active_stream_equals_table(spark, small, landed, tmp_path):
