@@ -32,29 +32,37 @@ def line_key(line: bytes, least: int) -> bytes | None:
 
 
 class LineRuns:
-    """The sorted runs of one corpus, in a new folder under the checkpoint folder."""
+    """The sorted runs of one corpus, in a new folder under the checkpoint folder.
 
-    def __init__(self, spark: SparkSession, buckets: int = 32, fanout: int = 3):
-        self.spark, self.buckets, self.fanout = spark, buckets, fanout
+    Together they hold every key once, with the first document that has it.
+    A run has as many buckets as the session's shuffles have partitions, so
+    they meet without another shuffle of the run.
+    """
+
+    def __init__(self, spark: SparkSession, fanout: int = 3):
+        self.spark, self.fanout = spark, fanout
+        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.folder = new_run_dir(spark, "line-runs")
         self.levels: list[list[DataFrame]] = []
 
+    @property
+    def runs(self) -> list[DataFrame]:
+        return [run for level in self.levels for run in level]
+
     def _write(self, lines: DataFrame) -> DataFrame:
-        """Bucketed and sorted by key, so that later joins read it without shuffling it again."""
+        """Bucketed and sorted by key.  Only the files are kept, not the catalog's entry."""
         name = f"line_run_{uuid.uuid4().hex}"
         (lines.repartition(self.buckets, "key").write.bucketBy(self.buckets, "key").sortBy("key")
          .option("path", f"{self.folder}/{name}").saveAsTable(name))
-        return self.spark.table(name)
+        run = self.spark.table(name)
+        self.spark.sql(f"DROP TABLE {name}")
+        return run
 
-    def add(self, lines: DataFrame) -> DataFrame:
-        """Take in a batch's ``doc_id, key`` pairs; return those whose key stood in an earlier document."""
+    def add(self, lines: DataFrame) -> None:
+        """Take in a batch's ``doc_id, key`` pairs, whose ids are larger than those before."""
         firsts = lines.groupBy("key").agg(F.min("doc_id").alias("doc_id"))
-        new = reduce(lambda left, run: left.join(run.select("key"), "key", "left_anti"),
-                     [run for level in self.levels for run in level], firsts)
-        run = self._write(new)
-        repeated = lines.join(run, ["key", "doc_id"], "left_anti")
+        run = self._write(reduce(lambda left, run: left.join(run.select("key"), "key", "left_anti"), self.runs, firsts))
         self._place(run, 0)
-        return repeated
 
     def _place(self, run: DataFrame, level: int) -> None:
         if level == len(self.levels):
@@ -65,6 +73,11 @@ class LineRuns:
             self.levels[level] = []
             self._place(merged, level + 1)
 
+    def repeated(self, lines: DataFrame) -> DataFrame:
+        """The ``doc_id, key`` pairs of ``lines`` whose key stands in an earlier document."""
+        firsts = reduce(DataFrame.unionByName, self.runs).select("key", F.col("doc_id").alias("_first"))
+        return lines.join(firsts, "key").where("doc_id <> _first").select("doc_id", "key")
+
 
 def drop_repeated_lines(docs: DataFrame, least: int = 10, batches: int = 4) -> DataFrame:
     """``doc_id, text, n_lines, n_dropped``: every document without the lines that one with a smaller id has.
@@ -88,9 +101,9 @@ def drop_repeated_lines(docs: DataFrame, least: int = 10, batches: int = 4) -> D
     lines = stored(map_rows(named, keys, "doc_id long, key binary", batch=20000).withColumn("batch", batch), "lines")
 
     runs = LineRuns(docs.sparkSession)
-    repeated = reduce(DataFrame.unionByName,
-                      [runs.add(lines.where(F.col("batch") == b).select("doc_id", "key")) for b in range(batches)])
-    repeated = repeated.distinct().groupBy("doc_id").agg(F.collect_list("key").alias("repeated"))
+    for b in range(batches):
+        runs.add(lines.where(F.col("batch") == b))
+    repeated = runs.repeated(lines).groupBy("doc_id").agg(F.collect_set("key").alias("repeated"))
 
     def kept(source: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, text, gone in source:
