@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterable, Iterator
+from types import ModuleType
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,6 +27,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def kept(name: str, make: Callable[[], Any]) -> Any:
+    """What ``make`` returns, made once in the life of a Python worker and shared by its tasks.
+
+    The package's own modules travel with each task, so what is to last lies in a module of its own.
+    """
+    shared = sys.modules.setdefault("_kept_by_worker", ModuleType("_kept_by_worker"))
+    if not hasattr(shared, name):
+        setattr(shared, name, make())
+    return getattr(shared, name)
+
+
 def text_or_empty(column: str = "text"):
     """The text column with null read as the empty text."""
     return F.coalesce(F.col(column), F.lit(""))

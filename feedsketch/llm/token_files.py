@@ -21,12 +21,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedsketch.llm.tables import map_rows
+from feedsketch.llm.tables import kept, map_rows
 
 #: How this kind of tokenizer cuts a text before merging.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 LATIN = re.compile("[\n\x20-\x7e¡-ſ]+")
-CACHED_CHARACTERS = 16_000_000
+CACHED_CHARACTERS = 8_000_000
+#: Longer texts don't train the dictionary, which is there for short ones.
+SAMPLED_CHARACTERS = 10_000
 
 
 class TokenEncoder:
@@ -77,14 +79,14 @@ class TokenEncoder:
 
 
 def train_dictionary(docs: DataFrame, definition: str, sample: int, size: int) -> bytes:
-    """A zstandard dictionary from the id arrays of the first ``sample`` documents.
+    """A zstandard dictionary from the id arrays of ``sample`` documents of up to ``SAMPLED_CHARACTERS``.
 
-    The trainer needs its samples in one process, hence the bound.  The
+    The trainer needs its samples in one process, hence the bounds.  The
     dictionary only changes how small the frames get, never what they hold.
     Too few or too short documents give no dictionary, and an empty one is used.
     """
     encoder = TokenEncoder(definition)
-    texts = docs.where("text is not null").select("text").limit(sample).collect()
+    texts = docs.where(F.length("text") <= SAMPLED_CHARACTERS).select("text").limit(sample).collect()
     try:
         return zstandard.train_dictionary(size, [encoder.encode(r.text) for r in texts]).as_bytes()
     except (zstandard.ZstdError, ValueError):
@@ -102,12 +104,13 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
     dictionary = train_dictionary(docs, definition, dictionary_sample, dictionary_bytes)
-    name = xxhash.xxh3_128_hexdigest(dictionary)
+    name, tokenizer = xxhash.xxh3_128_hexdigest(dictionary), xxhash.xxh3_128_hexdigest(definition)
     spark = docs.sparkSession
     spark.createDataFrame([(name, bytearray(dictionary))], "dictionary_hash string, dictionary binary").coalesce(1).write.parquet(f"{path}/dictionary")
 
     def rows(source: Iterator[tuple]) -> Iterator[tuple]:
-        encoder = TokenEncoder(definition)
+        # Frequent words are encoded once in a worker, not once in each task.
+        encoder = kept(f"tokens_{tokenizer}", lambda: TokenEncoder(definition))
         shared = zstandard.ZstdCompressionDict(dictionary)
         compressor = zstandard.ZstdCompressor(level=1, dict_data=shared, write_content_size=True)
         end, shard, start = np.array([end_id], "<u4").tobytes(), TaskContext.get().partitionId(), 0
