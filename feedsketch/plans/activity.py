@@ -15,6 +15,7 @@ from feedsketch.operators import frequency as fq
 from feedsketch.operators.joins import join_on
 from feedsketch.operators.ranking import by_count_then_key, top_k
 from feedsketch.operators.scan import prefix_scan
+from feedsketch.session import new_run_dir
 from feedsketch.plans.sql_fragments import bucket as sql_bucket
 from feedsketch.plans.common import (
     authors_by_bucket,
@@ -184,8 +185,7 @@ def heavy_hitters(spark: SparkSession, root: str, length=100, share=SHARE, eps=E
     )
 
 
-def _approx_top_batch(counts: DataFrame, k: int, share, eps, delta, seed) -> DataFrame:
-    est = _batch_estimates(counts, eps, delta, seed)
+def _approx_top_batch(est: DataFrame, k: int, share) -> DataFrame:
     heavy = est.where(F.col("estimate") >= F.lit(share) * F.col("n_total"))
     return top_k(heavy, ["bucket"], by_count_then_key("estimate", "user_id"), k).select(
         "bucket", "rank", "user_id", "estimate")
@@ -194,28 +194,33 @@ def _approx_top_batch(counts: DataFrame, k: int, share, eps, delta, seed) -> Dat
 def approx_top_users(spark: SparkSession, root: str, length=100, k: int = 5, share=SHARE, eps=EPS,
                      delta=DELTA, seed=SEED) -> DataFrame:
     """Top k authors per bucket among the bucket sketch's heavy hitters, by estimate."""
-    return _approx_top_batch(_counts(spark, root, length), k, share, eps, delta, seed)
+    return _approx_top_batch(_batch_estimates(_counts(spark, root, length), eps, delta, seed), k, share)
+
 
+def _kept(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a table in the checkpoint folder, for results that several steps start from."""
+    return save_report(df, new_run_dir(df.sparkSession, name))
 
-def _approx_top_overall(counts: DataFrame, length, k: int, share, eps, delta, seed,
-                        block_buckets: int = 64, prior_heavy: DataFrame | None = None) -> DataFrame:
+
+def _approx_top_overall(counts: DataFrame, est: DataFrame, length, k: int, share, eps, delta, seed,
+                        fanout: int = 16, prior_heavy: DataFrame | None = None) -> DataFrame:
     """Top k by the merged sketch so far, among authors heavy in some bucket so far.
 
-    Estimates never decrease from one bucket to the next.  Buckets are cut
-    into blocks of ``block_buckets``; every candidate's estimate is looked up
-    at each block's last bucket only.  The k-th largest estimate at the end
-    of the previous block, among authors whose estimate then already meets
-    the threshold of this block's end, bounds the k-th estimate at every
-    bucket of this block from below; an author whose estimate at this
-    block's end is below that bound cannot be in the top k anywhere in the
-    block.  Only the remaining authors are evaluated bucket by bucket.
+    ``est`` is ``batch_estimates`` of ``counts``; both are read more than once.
+
+    Estimates never decrease from one bucket to the next, so the search goes
+    from long spans of buckets to ones ``fanout`` times shorter, down to
+    single buckets.  An author is looked up at the last bucket of each span it
+    is still in.  The k-th largest estimate at the end of the span before,
+    among authors that already meet the threshold of this span's end, bounds
+    the ranking from below everywhere in the span; authors that stay below it
+    are left out of the span as a whole.
     """
     block = scan_block(length)
-    g = block_buckets
     sizes = counts.groupBy("bucket").agg(F.sum("n").cast("long").alias("n_total"))
     sizes = prefix_scan(sizes, "bucket", block, {"n_total": "sum"}).select(
         "bucket", F.col("n_total_run").alias("n_so_far"))
-    est = _batch_estimates(counts, eps, delta, seed)
+    index = _kept(fq.bucket_index(counts.select("bucket"), "bucket", block).join(sizes, "bucket"), "bucket-index")
     heavy_rows = est.where(F.col("estimate") >= F.lit(share) * F.col("n_total")).select(
         "user_id", F.col("bucket").alias("first_heavy"))
     if prior_heavy is not None:
@@ -223,41 +228,33 @@ def _approx_top_overall(counts: DataFrame, length, k: int, share, eps, delta, se
         # authors are those heavy in some earlier bucket.
         marker = F.to_timestamp(F.lit(HISTORY_BUCKET))
         heavy_rows = heavy_rows.where(F.col("first_heavy") != marker).unionByName(prior_heavy)
-    first_heavy = heavy_rows.groupBy("user_id").agg(F.min("first_heavy").alias("first_heavy"))
-    index = fq.bucket_index(counts.select("bucket"), "bucket", block).join(sizes, "bucket").withColumn(
-        "_blk", F.floor(F.col("idx") / g))
-    ends = (
-        index.groupBy("_blk").agg(F.max("idx").alias("idx"))
-        .join(index.select("idx", F.col("bucket").alias("end_bucket"), F.col("n_so_far").alias("end_n")), "idx")
-        .select("_blk", F.col("idx").alias("end_idx"), "end_bucket", "end_n")
-    )
-    heavy = first_heavy.join(
-        index.select(F.col("bucket").alias("first_heavy"), F.col("idx").alias("fh_idx"), "last_idx"), "first_heavy")
-    at_ends = heavy.select(
-        "user_id", "fh_idx",
-        F.explode(F.sequence(F.floor(F.col("fh_idx") / g), F.floor(F.col("last_idx") / g))).alias("_blk"),
-    ).join(ends, "_blk")
+    first_heavy = heavy_rows.groupBy("user_id").agg(F.min("first_heavy").alias("bucket"))
+    left = _kept(first_heavy.join(index, "bucket").select("user_id", F.col("idx").alias("since"), F.lit(0).cast("long").alias("span")), "heavy-authors")
     cells = fq.cms_cells_from_counts(counts, "user_id", ["bucket"], eps, delta, seed)
-    cumulative = fq.cumulative_cells(cells, "bucket")
-    end_est = fq.cms_running_estimate(
-        cumulative, at_ends.select(F.col("end_bucket").alias("bucket"), "user_id"), "user_id", "bucket",
-        eps, delta, seed,
-    ).withColumnRenamed("bucket", "end_bucket").join(at_ends, ["end_bucket", "user_id"])
-    # Lower bound for block b from the end of block b - 1.
-    previous = end_est.select("user_id", "estimate", (F.col("_blk") + 1).alias("_blk")).join(
-        ends.select("_blk", "end_n"), "_blk").where(F.col("estimate") >= F.lit(share) * F.col("end_n"))
-    bound = (
-        top_k(previous, ["_blk"], by_count_then_key("estimate", "user_id"), k)
-        .where(F.col("rank") == k).select("_blk", F.col("estimate").alias("_bound"))
-    )
-    survivors = end_est.join(bound, "_blk", "left").where(
-        F.col("estimate") >= F.coalesce(F.col("_bound"), F.lit(0)))
-    per_bucket = survivors.select(
-        "user_id",
-        F.explode(F.sequence(F.greatest(F.col("fh_idx"), F.col("_blk") * g), F.col("end_idx"))).alias("idx"),
-    ).join(index.select("idx", "bucket"), "idx").select("bucket", "user_id")
-    overall = fq.cms_running_estimate(cumulative, per_bucket, "user_id", "bucket", eps, delta, seed)
-    scored = overall.join(sizes, "bucket").where(F.col("estimate") >= F.lit(share) * F.col("n_so_far"))
+    cumulative = _kept(fq.cumulative_cells(cells, "bucket"), "running-cells")
+
+    last = index.agg(F.max("idx")).first()[0] or 0
+    width = fanout
+    while width <= last:
+        width *= fanout
+    while True:
+        width //= fanout
+        ends = index.where((F.col("idx") % width == width - 1) | (F.col("idx") == last)).select(
+            F.floor(F.col("idx") / width).alias("span"), "bucket", "n_so_far")
+        first = F.greatest(F.col("span") * fanout, F.floor(F.col("since") / width))
+        final = F.least(F.col("span") * fanout + fanout - 1, F.lit(last // width))
+        asked = left.where(first <= final).select("user_id", "since", F.explode(F.sequence(first, final)).alias("span")).join(ends, "span")
+        found = fq.cms_running_estimate(cumulative, asked.select("bucket", "user_id"), "user_id", "bucket", eps, delta, seed)
+        found = found.join(asked, ["bucket", "user_id"])
+        if width == 1:
+            break
+        found = _kept(found, "looked-up-authors")
+        before = found.select("user_id", "estimate", (F.col("span") + 1).alias("span")).join(ends, "span").where(
+            F.col("estimate") >= F.lit(share) * F.col("n_so_far"))
+        bound = top_k(before, ["span"], by_count_then_key("estimate", "user_id"), k).where(F.col("rank") == k).select(
+            "span", F.col("estimate").alias("_bound"))
+        left = found.join(bound, "span", "left").where(F.col("estimate") >= F.coalesce("_bound", F.lit(0))).select("user_id", "since", "span")
+    scored = found.where(F.col("estimate") >= F.lit(share) * F.col("n_so_far"))
     return top_k(scored, ["bucket"], by_count_then_key("estimate", "user_id"), k).select(
         "bucket", "rank", "user_id", "estimate")
 
@@ -265,7 +262,8 @@ def _approx_top_overall(counts: DataFrame, length, k: int, share, eps, delta, se
 def approx_top_users_overall(spark: SparkSession, root: str, length=100, k: int = 5, share=SHARE, eps=EPS,
                              delta=DELTA, seed=SEED) -> DataFrame:
     """After each bucket, top k authors by the merged sketch's estimates so far."""
-    return _approx_top_overall(_counts(spark, root, length), length, k, share, eps, delta, seed)
+    counts = _kept(_counts(spark, root, length), "author-counts")
+    return _approx_top_overall(counts, _batch_estimates(counts, eps, delta, seed), length, k, share, eps, delta, seed)
 
 
 def most_active_users(spark: SparkSession, root: str, length=100, k: int = 5, share=SHARE, eps=EPS,
@@ -303,14 +301,16 @@ def most_active_from_counts(counts: DataFrame, length=100, k: int = 5, share=SHA
 
 
 def _four_rankings(counts: DataFrame, length, k, share, eps, delta, seed, prior_heavy) -> DataFrame:
+    counts = _kept(counts, "author-counts")
+    est = _kept(_batch_estimates(counts, eps, delta, seed), "batch-estimates")
     exact_batch = top_k(counts, ["bucket"], by_count_then_key("n", "user_id"), k).select(
         "bucket", F.lit("exact").alias("method"), F.lit("batch").alias("scope"), "rank", "user_id", "n")
     exact_overall = _top_overall(counts, length, k).select(
         "bucket", F.lit("exact").alias("method"), F.lit("overall").alias("scope"), "rank", "user_id", "n")
-    cms_batch = _approx_top_batch(counts, k, share, eps, delta, seed).select(
+    cms_batch = _approx_top_batch(est, k, share).select(
         "bucket", F.lit("cms").alias("method"), F.lit("batch").alias("scope"), "rank", "user_id",
         F.col("estimate").alias("n"))
-    cms_overall_rank = _approx_top_overall(counts, length, k, share, eps, delta, seed,
+    cms_overall_rank = _approx_top_overall(counts, est, length, k, share, eps, delta, seed,
                                            prior_heavy=prior_heavy).select(
         "bucket", F.lit("cms").alias("method"), F.lit("overall").alias("scope"), "rank", "user_id",
         F.col("estimate").alias("n"))

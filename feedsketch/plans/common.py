@@ -67,19 +67,3 @@ def save_report(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path).select(*df.columns)
-
-
-MAX_WATCH_ENTRIES = 10_000
-
-
-def small_list(df: DataFrame, column: str, limit: int = MAX_WATCH_ENTRIES) -> list:
-    """The distinct non-null values of a small lookup table's ``column``, checked to be small.
-
-    Watch lists are short, fixed tables.  Their values are inlined into the
-    plan (every task then checks every word) rather than joined, and the
-    size check refuses a list that has grown beyond ``limit``.
-    """
-    values = df.where(F.col(column).isNotNull()).select(column).distinct().limit(limit + 1).collect()
-    if len(values) > limit:
-        raise ValueError(f"{column}: more than {limit} distinct values; split the list")
-    return sorted(row[0] for row in values)

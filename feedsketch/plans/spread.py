@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedsketch.functions.text import hashtags
-from feedsketch.functions.time import hour_of
+from feedsketch.functions.time import day_of, hour_of
 from feedsketch.operators import frequency as fq
 from feedsketch.operators.distinct import hll_sketches
 from feedsketch.plans.common import feed, follows
@@ -32,7 +32,7 @@ def hashtag_reach(spark: SparkSession, root: str, lg_k: int = 18) -> DataFrame:
     for each hashtag, so no follower is repeated for every hashtag.
     """
     used = feed(spark, root).select(
-        F.to_date("received_at").alias("day"), F.explode(hashtags("text")).alias("tag"), F.col("user.id").alias("followee_id"))
+        day_of("received_at").alias("day"), F.explode(hashtags("text")).alias("tag"), F.col("user.id").alias("followee_id"))
     used = used.where("followee_id is not null").distinct()
     used = used.select(F.explode(F.array_distinct(F.array("day", F.lit(None)))).alias("day"), "tag", "followee_id").distinct()
     audiences = hll_sketches(follows(spark, root), "follower_id", ["followee_id"], lg_k).select("followee_id", "sketch")
