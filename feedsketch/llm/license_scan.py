@@ -3,14 +3,14 @@
 Every rolling word trigram of every text is joined to the places where
 templates have it.  A place in the text less the place in the template is a
 diagonal: a faithful copy puts all its votes on one, a copy with words added
-or left out on a few neighbouring ones.  For notices these are candidates only:
-the words there are then compared with the template's.  Everything is built-in
-column functions.
+or left out on a few neighbouring ones.  For notices neighbouring diagonals are
+merged, and the words where most votes stand are compared with the template's.
+Everything is built-in column functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -113,10 +113,17 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
         grams.join(places, "gram").withColumn("near", near)
         .groupBy(*document, "template", "label", "base", "size", "_template", start.alias("start"))
         .agg(F.countDistinct("place").alias("votes"), F.first("near").alias("near")))
+    # A word more or less moves the rest of a notice to a neighbouring diagonal.  Those within
+    # reach of each other are one place, which is read where most votes stand.
+    along = Window.partitionBy(*document, "template").orderBy("start")
+    apart = F.coalesce(F.col("start") - F.lag("start").over(along) > drift, F.lit(True)).cast("int")
+    merged = diagonals.where("not base").withColumn("apart", apart).withColumn("part", F.sum("apart").over(along)).groupBy(
+        *document, "template", "label", "base", "_template", "part").agg(
+        F.max_by(F.struct("start", "near"), F.struct("votes", -F.col("start"))).alias("_best"))
 
     exact = diagonals.where("base and votes = size").withColumn("share", F.lit(1.0))
     own = F.col("_template")
-    verified = diagonals.where("not base").withColumn(
+    verified = merged.select(*document, "label", "base", "_template", "_best.*").withColumn(
         "share", likeness(letters(F.col("near"), own), letters(own, own), drift)).where(F.col("share") >= coverage)
 
     columns = [*document, "label", "base", "start", "share"]
