@@ -167,3 +167,29 @@ def audience_from_authors(rows: DataFrame, length=1, lg_k: int = 18) -> DataFram
         "bucket", F.col("estimate").alias("approx_overall"))
     return batch.join(running, "bucket").join(approx_running, "bucket").select(
         "bucket", "exact_batch", "approx_batch", "exact_overall", "approx_overall")
+
+
+# Reference SQL: rows and distinct authors for every subset of day, language and client.
+AUDIENCE_CUBE_SQL = """
+WITH r AS (SELECT CAST(make_timestamp(epoch_us(received_at)) AS DATE) AS day, lang, source, "user".id AS uid FROM feed_posts)
+SELECT grouping(day) = 0 AS by_day, grouping(lang) = 0 AS by_lang, grouping(source) = 0 AS by_source, day, lang, source,
+       count(*) AS n_rows, count(DISTINCT uid) AS authors
+FROM r GROUP BY CUBE (day, lang, source)
+"""
+
+
+def audience_cube(spark: SparkSession, root: str, lg_k: int = 18) -> DataFrame:
+    """Rows and distinct authors for every combination of arrival day, language and client, with all subtotals.
+
+    ``by_day``, ``by_lang`` and ``by_source`` tell which columns a row is
+    grouped by; the others are null and stand for all values.
+    """
+    by = ["day", "lang", "source"]
+    # An author's rows are counted first, so that subtotals start from authors, not from posts.
+    authors = feed(spark, root).select(day_of("received_at").alias("day"), "lang", "source", F.col("user.id").alias("user_id"))
+    authors = authors.groupBy(*by, "user_id").agg(F.count("*").alias("n"))
+    return authors.cube(*by).agg(
+        *((F.grouping(column) == 0).alias(f"by_{column}") for column in by), F.sum("n").alias("n_rows"),
+        F.count_distinct("user_id").alias("authors"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)), F.lit(0)).alias("authors_estimate"),
+    ).select("by_day", "by_lang", "by_source", *by, "n_rows", "authors", "authors_estimate")

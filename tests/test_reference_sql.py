@@ -60,3 +60,9 @@ def test_text_payloads_as_strings_and_as_runs_agree(spark, odd):
 def test_a_longer_watermark_never_makes_more_rows_late(spark, odd):
     short, long = ({r.hour: r.n_late for r in arrivals.late_arrival_report(spark, odd, w).collect()} for w in ("1 minute", "1 hour"))
     assert all(long[hour] <= short[hour] for hour in short) and sum(long.values()) < sum(short.values())
+
+
+def test_subtotals_of_every_kind(spark, odd):
+    cube = audience.audience_cube(spark, odd)
+    assert rows(cube.drop("authors_estimate")) == sql_rows(odd, audience.AUDIENCE_CUBE_SQL)
+    assert cube.where("abs(authors_estimate - authors) > greatest(2, 0.01 * authors)").isEmpty()
