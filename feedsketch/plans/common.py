@@ -13,6 +13,8 @@ from feedsketch.operators.scan import block_of, default_block_seconds
 from feedsketch.sources import (
     read_feed,
     read_follows,
+    read_post_deletions,
+    read_unfollows,
     read_watch_accounts,
     read_watch_words,
     table_path,
@@ -28,6 +30,14 @@ def follows(spark: SparkSession, root: str) -> DataFrame:
     return read_follows(spark, table_path(root, "follows"))
 
 
+def unfollows(spark: SparkSession, root: str) -> DataFrame:
+    return read_unfollows(spark, table_path(root, "unfollows"))
+
+
+def post_deletions(spark: SparkSession, root: str) -> DataFrame:
+    return read_post_deletions(spark, table_path(root, "post_deletions"))
+
+
 def watch_words(spark: SparkSession, root: str) -> DataFrame:
     return read_watch_words(spark, table_path(root, "watch_words"))
 

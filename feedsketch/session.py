@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -60,6 +60,13 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/feedsketch/{name}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder under the checkpoint root and read it back: later steps start from there."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def named_table(spark: SparkSession, name: str, columns: str, folder: str) -> str:
     """The name of a Parquet table in ``folder``, made where the catalog or the folder lacks it.
 

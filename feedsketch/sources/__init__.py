@@ -3,6 +3,8 @@
 from feedsketch.sources.feed import (
     FEED_SCHEMA,
     FOLLOWS_SCHEMA,
+    POST_DELETIONS_SCHEMA,
+    UNFOLLOWS_SCHEMA,
     WATCH_ACCOUNTS_SCHEMA,
     WATCH_WORDS_SCHEMA,
     SchemaMismatchError,
@@ -10,7 +12,9 @@ from feedsketch.sources.feed import (
     read_feed,
     read_feed_stream,
     read_follows,
+    read_post_deletions,
     read_table,
+    read_unfollows,
     read_watch_accounts,
     read_watch_words,
     table_path,
@@ -19,6 +23,8 @@ from feedsketch.sources.feed import (
 __all__ = [
     "FEED_SCHEMA",
     "FOLLOWS_SCHEMA",
+    "POST_DELETIONS_SCHEMA",
+    "UNFOLLOWS_SCHEMA",
     "WATCH_ACCOUNTS_SCHEMA",
     "WATCH_WORDS_SCHEMA",
     "SchemaMismatchError",
@@ -26,7 +32,9 @@ __all__ = [
     "read_feed",
     "read_feed_stream",
     "read_follows",
+    "read_post_deletions",
     "read_table",
+    "read_unfollows",
     "read_watch_accounts",
     "read_watch_words",
     "table_path",

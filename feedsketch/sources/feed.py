@@ -47,6 +47,21 @@ FOLLOWS_SCHEMA = T.StructType(
     ]
 )
 
+UNFOLLOWS_SCHEMA = T.StructType(
+    [
+        T.StructField("follower_id", T.LongType()),
+        T.StructField("followee_id", T.LongType()),
+        T.StructField("unfollowed_at", T.TimestampType()),
+    ]
+)
+
+POST_DELETIONS_SCHEMA = T.StructType(
+    [
+        T.StructField("post_id", T.LongType()),
+        T.StructField("received_at", T.TimestampType()),
+    ]
+)
+
 WATCH_WORDS_SCHEMA = T.StructType(
     [
         T.StructField("word_id", T.LongType()),
@@ -67,6 +82,8 @@ WATCH_ACCOUNTS_SCHEMA = T.StructType(
 _SCHEMAS = {
     "feed_posts": FEED_SCHEMA,
     "follows": FOLLOWS_SCHEMA,
+    "unfollows": UNFOLLOWS_SCHEMA,
+    "post_deletions": POST_DELETIONS_SCHEMA,
     "watch_words": WATCH_WORDS_SCHEMA,
     "watch_accounts": WATCH_ACCOUNTS_SCHEMA,
 }
@@ -122,6 +139,14 @@ def read_follows(spark: SparkSession, path: str, verify: bool = True) -> DataFra
     return read_table(spark, path, FOLLOWS_SCHEMA, verify)
 
 
+def read_unfollows(spark: SparkSession, path: str, verify: bool = True) -> DataFrame:
+    return read_table(spark, path, UNFOLLOWS_SCHEMA, verify)
+
+
+def read_post_deletions(spark: SparkSession, path: str, verify: bool = True) -> DataFrame:
+    return read_table(spark, path, POST_DELETIONS_SCHEMA, verify)
+
+
 def read_watch_words(spark: SparkSession, path: str, verify: bool = True) -> DataFrame:
     return read_table(spark, path, WATCH_WORDS_SCHEMA, verify)
 

@@ -51,6 +51,6 @@ def rows(df):
 def sql_rows(folder, sql):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in ["feed_posts", "follows", "watch_words", "watch_accounts"]:
+    for t in ["feed_posts", "follows", "unfollows", "post_deletions", "watch_words", "watch_accounts"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return sorted((tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()), key=repr)
