@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedsketch.functions.text import hashtags, tokens
-from feedsketch.functions.time import bucket_seconds, day_of, floor_time
+from feedsketch.functions.time import bucket_seconds, day_of, floor_time, hour_of
 from feedsketch.operators.ranking import by_count_then_key, top_k
 from feedsketch.operators.windows import sliding_counts
 from feedsketch.plans.sql_fragments import DAY as SQL_DAY
@@ -76,6 +76,16 @@ SELECT day, CAST(rank AS INTEGER) AS rank, tag, CAST(n AS BIGINT) AS n FROM (
 WHERE rank <= 10
 """
 
+# Reference SQL: stays in the ranking of sliding windows, neighbours at most 300 seconds apart.
+TREND_EPISODES_SQL = f"""
+WITH ranked AS ({TRENDING_HASHTAGS_SQL}),
+starts AS (SELECT *, coalesce(epoch_us(window_end) - lag(epoch_us(window_end)) OVER (PARTITION BY tag ORDER BY window_end) > 300000000, true) AS new FROM ranked),
+episodes AS (SELECT *, count(*) FILTER (new) OVER (PARTITION BY tag ORDER BY window_end) AS episode FROM starts)
+SELECT tag, min(window_end) AS first_end, max(window_end) AS last_end, count(*) AS seconds_ranked, min(rank) AS best_rank,
+       max(n) AS peak_n, arg_max(window_end, n * 10000000000 - epoch(window_end)) AS peak_end
+FROM episodes GROUP BY tag, episode
+"""
+
 
 def read_posts(spark: SparkSession, root: str) -> DataFrame:
     """The feed in flat post form (post_id, ts, user_id, text), nothing dropped."""
@@ -158,6 +168,27 @@ def trending_hashtags_at(
     return top_k(counts, [], by_count_then_key("n", "tag"), k).select("rank", "tag", "n")
 
 
+def trend_episodes(spark: SparkSession, root: str, window=300, slide=1, k: int = 10, gap=300) -> DataFrame:
+    """When each hashtag trended: its stays among the k most frequent, and the rank and count at their height.
+
+    A stay lasts while the hashtag is ranked again within ``gap``.  Stays are
+    joined up within each hour first and then across hours, so a hashtag
+    that always trends is never sorted whole in one task.
+    """
+    ranked = trending_hashtags(spark, root, window, slide, k, out=None)
+    stays = ranked.select("tag", F.col("window_end").alias("first_end"), F.col("window_end").alias("last_end"), F.lit(1).alias("seconds_ranked"),
+                          F.col("rank").alias("best_rank"), F.struct("n", (-F.unix_micros("window_end")).alias("at")).alias("peak"))
+    for by in (["tag", hour_of("first_end")], ["tag"]):
+        order = Window.partitionBy(*by).orderBy("first_end")
+        pause = F.unix_micros("first_end") - F.unix_micros(F.lag("last_end").over(order))
+        stays = stays.withColumn("_new", F.when(pause <= bucket_seconds(gap) * 1_000_000, 0).otherwise(1))
+        stays = stays.withColumn("_stay", F.sum("_new").over(order)).groupBy(*by, "_stay").agg(
+            F.min("first_end").alias("first_end"), F.max("last_end").alias("last_end"), F.sum("seconds_ranked").alias("seconds_ranked"),
+            F.min("best_rank").alias("best_rank"), F.max("peak").alias("peak"))
+    return stays.select("tag", "first_end", "last_end", "seconds_ranked", "best_rank", F.col("peak.n").alias("peak_n"),
+                        F.timestamp_micros(-F.col("peak.at")).alias("peak_end"))
+
+
 def top_hashtags_daily(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The k most used hashtags of each arrival day, and of the whole feed (day null)."""
     per_day = _tags(spark, root).groupBy(day_of("received_at").alias("day"), "tag").agg(

@@ -2,7 +2,7 @@
 
 import pytest
 
-from feedsketch.plans import activity, arrivals, audience, likes, similar, trends, words
+from feedsketch.plans import activity, arrivals, audience, deletions, likes, similar, trends, words
 from tests.helpers import rows, sql_rows
 
 CASES = {
@@ -30,6 +30,7 @@ CASES = {
     "range_summary_rollup": (likes.range_summary_rollup, likes.RANGE_SUMMARY_ROLLUP_SQL),
     "like_range_texts": (likes.like_range_texts, likes.LIKE_RANGE_TEXTS_SQL),
     "late_arrival_report": (arrivals.late_arrival_report, arrivals.LATE_ARRIVAL_REPORT_SQL),
+    "totals_after_deletions": (deletions.totals_after_deletions, deletions.TOTALS_AFTER_DELETIONS_SQL),
     "audience_jaccard_exact": (similar.audience_jaccard_exact, similar.AUDIENCE_JACCARD_EXACT_SQL),
 }
 
@@ -43,6 +44,7 @@ def test_job_equals_reference_sql_on_odd_tables(spark, odd, name):
 def test_sliding_and_trending_equal_reference_sql(spark, small):
     assert rows(trends.sliding_hashtag_counts(spark, small)) == sql_rows(small, trends.SLIDING_HASHTAG_COUNTS_SQL)
     assert rows(trends.trending_hashtags(spark, small, out=None)) == sql_rows(small, trends.TRENDING_HASHTAGS_SQL)
+    assert rows(trends.trend_episodes(spark, small)) == sql_rows(small, trends.TREND_EPISODES_SQL)
 
 
 def test_texts_of_neighbouring_ranges_join_up(spark, odd):
