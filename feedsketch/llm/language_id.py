@@ -1,15 +1,20 @@
-"""Language identification by known words, and by character n-grams for the others."""
+"""Language identification by known words, and by character n-grams for the others.
+
+The most frequent words are sent to every task and scored where the text is
+read.  The texts' other words are joined to the rest of the vocabulary, and
+those that no learned text holds are scored by their n-grams, each once.
+"""
 
 from __future__ import annotations
 
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import islice
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedsketch.llm.tables import map_rows, stored
@@ -18,6 +23,19 @@ WORD = re.compile(r"[^\W\d_]+")
 LONGEST, HELD = 4, 400_000
 
 
+@dataclass
+class Languages:
+    """What was learned: per language, in the order of ``names``, the log frequency of words and n-grams."""
+
+    names: list[str]
+    #: The most frequent words.
+    words: dict[str, list[float]]
+    #: For n from 1 to ``LONGEST``, the codes of the known n-grams.
+    grams: list[dict[int, list[float]]]
+    #: All other words: ``word, scores``.
+    vocabulary: DataFrame
+
+
 def word_ngrams(words: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
     """For n from 1 to ``LONGEST``: codes of the words' character n-grams, ends marked, and which word each is from."""
     letters = np.frombuffer("".join([f"^{w}$" for w in words]).encode("utf-32-le"), "<u4").astype("u8")
@@ -30,15 +48,15 @@ def word_ngrams(words: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
     return found
 
 
-def language_tables(docs: DataFrame, least_share: float = 2e-5) -> tuple[list[str], dict[str, list[float]], list[dict[int, list[float]]]]:
-    """Learn from ``text`` and ``lang``: the languages, and the log frequency in each of every word and, by length, every n-gram.
+def learn_languages(docs: DataFrame, least_share: float = 2e-5) -> Languages:
+    """Learn from ``text`` and ``lang`` how often each language uses every word and n-gram.
 
-    All words of all documents are counted.  A word is known if it makes up at
-    least ``least_share`` of some language's words, and an n-gram if it does
-    so among the n-grams of its length; there can be at most
-    ``1 / least_share`` such entries for each language and length, so the
-    tables stay small enough to send to every task.  N-grams are counted over
-    the different words, as they serve for words not seen before.
+    All words of all documents are counted and kept.  ``least_share`` only
+    says which of them travel to every task: those whose share, as the mean
+    over the languages, is at least a quarter of it, so ``4 / least_share`` at
+    most.  An n-gram is known if it makes up ``least_share`` of some
+    language's n-grams of its length.  N-grams are counted over the different
+    words, as they serve for words not seen before.
     """
     def words(source: Iterator[tuple]) -> Iterator[tuple]:
         counts: dict[str, Counter] = {}
@@ -56,95 +74,91 @@ def language_tables(docs: DataFrame, least_share: float = 2e-5) -> tuple[list[st
                 for n, (codes, _) in enumerate(word_ngrams([w for own, w in held if own == lang]), 1):
                     yield from ((lang, n, int(c), int(k)) for c, k in zip(*np.unique(codes, return_counts=True)))
 
-    def frequent(counts: DataFrame) -> pd.DataFrame:
-        whole = counts.groupBy("lang", "length").agg(F.sum("n").alias("whole"))
-        shares = counts.join(whole, ["lang", "length"]).withColumn("share", F.col("n") / F.col("whole"))
-        best = F.max("share").over(Window.partitionBy("length", "item"))
-        return shares.withColumn("best", best).where(F.col("best") >= least_share).select("lang", "length", "item", "share").toPandas()
-
     learned = docs.where("text is not null and lang is not null").select("lang", "text")
     counted = map_rows(learned, words, "lang string, item string, n long", batch=20000)
-    vocabulary = stored(counted.groupBy("lang", "item").agg(F.sum("n").alias("n")), "vocabulary")
-    by_gram = map_rows(vocabulary.select("lang", "item"), grams, "lang string, length int, item long, n long", batch=50000)
+    counted = stored(counted.groupBy("lang", "item").agg(F.sum("n").alias("n")), "word-counts")
+    wholes = dict(counted.groupBy("lang").agg(F.sum("n")).collect())
+    names = sorted(wholes)
+
+    def score(share: Column, floor: float) -> Column:
+        return F.log(F.greatest(F.coalesce(share, F.lit(0.0)), F.lit(floor)))
+
+    # A word that a language lacks counts as half a word of the largest one.
+    absent = 0.5 / max(wholes.values(), default=1)
+    shares = [F.sum(F.when(F.col("lang") == lang, F.col("n") / wholes[lang])) for lang in names]
+    mean = sum((F.coalesce(share, F.lit(0.0)) for share in shares), F.lit(0.0)) / max(len(names), 1)
+    scored = F.array(*(score(share, absent) for share in shares)).cast("array<double>")
+    vocabulary = stored(counted.groupBy(F.col("item").alias("word")).agg(scored.alias("scores"), mean.alias("mean")), "vocabulary")
+    frequent = F.col("mean") >= least_share / 4
+    known = {word: scores for word, scores in vocabulary.where(frequent).select("word", "scores").collect()}
+
+    by_gram = map_rows(counted.select("lang", "item"), grams, "lang string, length int, item long, n long", batch=50000)
     by_gram = by_gram.groupBy("lang", "length", "item").agg(F.sum("n").alias("n"))
-    known, known_grams = frequent(vocabulary.withColumn("length", F.lit(0))), frequent(by_gram)
-    languages = sorted(set(known.lang))
-    place, floor = {lang: i for i, lang in enumerate(languages)}, least_share / 20
-
-    def table(rows: pd.DataFrame) -> dict:
-        found: dict = {}
-        for lang, item, share in zip(rows.lang, rows["item"], rows.share):
-            found.setdefault(item, [float(np.log(floor))] * len(languages))[place[lang]] = float(np.log(max(share, floor)))
-        return found
-
-    return languages, table(known), [table(known_grams[known_grams.length == n]) for n in range(1, LONGEST + 1)]
-
-
-class LanguageScorer:
-    """Sums word scores; the score of a word not seen before is worked out once."""
-
-    def __init__(self, languages: list[str], words: dict[str, list[float]], grams: list[dict[int, list[float]]]):
-        self.languages = languages
-        self.grams = [(np.array(sorted(g), "i8"), np.array([g[c] for c in sorted(g)], "f8")) for g in grams]
-        self.base = {w: i for i, w in enumerate(words)}
-        self.places = dict(self.base)
-        self.scores = np.zeros((len(words) + HELD, len(languages)), "f4")
-        if words:
-            self.scores[:len(words)] = list(words.values())
-
-    def learn(self, words: list[str]) -> None:
-        """Give words not seen before the mean score of their longest n-grams of which any is known."""
-        scores, open_ = np.zeros((len(words), len(self.languages))), np.ones(len(words), bool)
-        for (codes, owner), (known, values) in reversed(list(zip(word_ngrams(words), self.grams))):
-            if not len(known):
-                continue
-            at = np.minimum(np.searchsorted(known, codes), len(known) - 1)
-            hit = (known[at] == codes) & open_[owner]
-            at, owner = at[hit], owner[hit]
-            count = np.bincount(owner, minlength=len(words))
-            for i in range(len(self.languages)):
-                scores[:, i] += np.bincount(owner, values[at, i], len(words)) / np.maximum(count, 1)
-            open_ &= count == 0
-        start = len(self.places)
-        self.scores[start:start + len(words)] = scores
-        self.places.update(zip(words, range(start, start + len(words))))
-
-    def meet(self, words: set[str]) -> None:
-        """Make sure that each of the words has a score."""
-        new = words.difference(self.places)
-        if len(self.places) + len(new) > len(self.scores):
-            self.places = dict(self.base)
-            new = words.difference(self.places)
-        if new:
-            self.learn(list(new))
-
-    def predict(self, words: list[str]) -> tuple[str, float]:
-        if not self.languages or not any(any(map(str.isalpha, w)) for w in words):
-            return "und", 0.0
-        total = np.zeros(len(self.languages))
-        for start in range(0, len(words), HELD):
-            part = words[start:start + HELD]
-            self.meet(set(part))
-            places = self.places
-            total += self.scores[[places[w] for w in part]].sum(axis=0, dtype="f8")
-        odds = np.exp(total - total.max())
-        best = int(total.argmax())
-        return self.languages[best], float(odds[best] / odds.sum())
-
-
-def predict_languages(docs: DataFrame, learned: tuple) -> DataFrame:
+    whole = by_gram.groupBy("lang", "length").agg(F.sum("n").alias("whole"))
+    by_gram = by_gram.join(whole, ["lang", "length"]).withColumn("share", F.col("n") / F.col("whole"))
+    best = F.max("share").over(Window.partitionBy("length", "item"))
+    tables: list[dict] = [{} for _ in range(LONGEST)]
+    place, floor = {lang: i for i, lang in enumerate(names)}, least_share / 20
+    for lang, length, item, share in by_gram.withColumn("best", best).where(F.col("best") >= least_share).select("lang", "length", "item", "share").toLocalIterator():
+        tables[length - 1].setdefault(item, [float(np.log(floor))] * len(names))[place[lang]] = float(np.log(max(share, floor)))
+    return Languages(names, known, tables, vocabulary.where(~frequent).select("word", "scores"))
+
+
+def ngram_scores(words: list[str], grams: list[tuple[np.ndarray, np.ndarray]], languages: int) -> np.ndarray:
+    """The mean score of each word's longest n-grams of which any is known; 0 where none is."""
+    scores, open_ = np.zeros((len(words), languages)), np.ones(len(words), bool)
+    for (codes, owner), (known, values) in reversed(list(zip(word_ngrams(words), grams))):
+        if not len(known):
+            continue
+        at = np.minimum(np.searchsorted(known, codes), len(known) - 1)
+        hit = (known[at] == codes) & open_[owner]
+        at, owner = at[hit], owner[hit]
+        count = np.bincount(owner, minlength=len(words))
+        for i in range(languages):
+            scores[:, i] += np.bincount(owner, values[at, i], len(words)) / np.maximum(count, 1)
+        open_ &= count == 0
+    return scores
+
+
+def predict_languages(docs: DataFrame, learned: Languages) -> DataFrame:
     """``doc_id, lang_pred, score`` of every row.
 
     The score is the language's share of the likelihood.  A text that is null
     or has no letters is ``und`` with score 0, as is every text if nothing was
     learned.  Ties go to the language first in the alphabet.
     """
-    def rows(source: Iterator[tuple]) -> Iterator[tuple]:
-        scorer = LanguageScorer(*learned)
-        while held := list(islice(source, 50)):
-            words = [WORD.findall((text or "").lower()) for _, text in held]
-            if sum(map(len, words)) < HELD:  # what is new to any of them is scored at once
-                scorer.meet(set().union(*words))
-            yield from ((doc_id, *scorer.predict(own)) for (doc_id, _), own in zip(held, words))
-
-    return map_rows(docs.select("doc_id", "text"), rows, "doc_id long, lang_pred string, score double", batch=5000)
+    names, known, tables = learned.names, learned.words, learned.grams
+    if not names:
+        return docs.select("doc_id", F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
+
+    def frequent(source: Iterator[tuple]) -> Iterator[tuple]:
+        places = {w: i for i, w in enumerate(known)}
+        scores = np.array([*known.values(), [0.0] * len(names)])  # the last row is for all other words
+        for row, doc_id, text in source:
+            words = WORD.findall((text or "").lower())
+            found = [places.get(w, -1) for w in words]
+            others = Counter(w for w, i in zip(words, found) if i < 0)
+            at, counts = np.unique(np.array(found, "i8"), return_counts=True)
+            letters = any(any(map(str.isalpha, w)) for w in words)
+            yield row, doc_id, letters, (counts @ scores[at]).tolist(), list(others.items())
+
+    def unseen(source: Iterator[tuple]) -> Iterator[tuple]:
+        grams = [(np.array(sorted(g), "i8"), np.array([g[c] for c in sorted(g)], "f8")) for g in tables]
+        while held := [word for word, in islice(source, 50_000)]:
+            yield from zip(held, ngram_scores(held, grams, len(names)).tolist())
+
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    texts = stored(map_rows(texts, frequent, "row long, doc_id long, letters boolean, scores array<double>, others array<struct<word: string, n: long>>", batch=1000), "frequent-word-scores")
+    others = texts.select("row", F.inline("others"))
+    asked = others.select("word").distinct().join(learned.vocabulary, "word", "left")
+    asked = stored(asked, "other-words")
+    new = map_rows(asked.where("scores is null").select("word"), unseen, "word string, scores array<double>", batch=20000)
+    scores = asked.where("scores is not null").union(new)
+    rest = others.join(scores, "word").groupBy("row").agg(F.array(*(F.sum(F.col("n") * F.col("scores")[i]) for i in range(len(names)))).alias("rest"))
+
+    whole = F.when(F.col("rest").isNull(), F.col("scores")).otherwise(F.zip_with("scores", "rest", lambda a, b: a + b))
+    best = F.array_max("whole")
+    odds = F.aggregate("whole", F.lit(0.0), lambda total, x: total + F.exp(x - best))
+    language = F.element_at(F.array(*map(F.lit, names)), F.array_position("whole", best).cast("int"))
+    return texts.drop("others").join(rest, "row", "left").withColumn("whole", whole).select(
+        "doc_id", F.when(F.col("letters"), language).otherwise("und").alias("lang_pred"), F.when(F.col("letters"), 1 / odds).otherwise(0.0).alias("score"))

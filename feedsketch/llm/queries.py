@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedsketch.llm.decontamination import contaminated
 from feedsketch.llm.exact_dedup import exact_duplicates
 from feedsketch.llm.jaccard_join import similar_documents
-from feedsketch.llm.language_id import language_tables, predict_languages
+from feedsketch.llm.language_id import learn_languages, predict_languages
 from feedsketch.llm.license_scan import scan_licenses
 from feedsketch.llm.line_dedup import drop_repeated_lines
 from feedsketch.llm.near_dedup import near_duplicates
@@ -77,7 +77,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, its language; learned on three quarters of the documents."""
     docs = _table(spark, folder, "documents")
-    learned = language_tables(docs.where(_fold(4) != 2))
+    learned = learn_languages(docs.where(_fold(4) != 2))
     return predict_languages(docs, learned).select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score")
 
 

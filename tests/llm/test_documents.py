@@ -208,9 +208,16 @@ def test_classifiers_learn_and_score_odd_rows(spark, docs):
     assert all((r.score > 0.5) == (r.doc_id % 2 == 1) for r in quality.score_quality(table, model).collect())
     assert all(0 <= r.score <= 1 for r in quality.score_quality(docs, model).collect())
     spoken = spark.createDataFrame([("en", "the house and the garden"), ("de", "das Haus und der Garten"), (None, "x"), ("en", None)], "lang string, text string")
-    tables = language_id.language_tables(spoken)
+    tables = language_id.learn_languages(spoken)
     asked = spark.createDataFrame([(1, "the gardens"), (2, "Gartenhaus und"), (3, "12 !"), (4, None)], SCHEMA)
     assert [r.lang_pred for r in language_id.predict_languages(asked, tables).orderBy("doc_id").collect()] == ["en", "de", "und", "und"]
+    # With no word or n-gram frequent enough to be sent to the tasks, known words are still found in the vocabulary.
+    rare = language_id.learn_languages(spoken, least_share=4)
+    asked = spark.createDataFrame([(1, "zzz garden"), (2, "Haus"), (2, "Haus the the"), (None, "Garten")], SCHEMA)
+    assert not rare.words and not any(rare.grams)
+    assert sorted(r.lang_pred for r in language_id.predict_languages(asked, rare).collect()) == ["de", "de", "en", "en"]
+    nothing = language_id.learn_languages(spoken.where("lang = 'fr'"))
+    assert {tuple(r)[1:] for r in language_id.predict_languages(asked, nothing).collect()} == {("und", 0.0)}
 
 
 def test_pipeline_filters_keep_columns_and_rows_without_id(spark, docs):
