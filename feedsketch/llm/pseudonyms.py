@@ -9,6 +9,7 @@ different ones, and only the key can undo it.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, insort
 from collections.abc import Callable, Iterator
 from datetime import date, timedelta
 from hashlib import blake2b
@@ -202,15 +203,16 @@ def pseudonymise(text: str, key: bytes, undo: bool = False) -> tuple[str, dict[s
     numbers = NUMBER.search(text)
     if not numbers and not any(sign in text for sign in ("@", "=", "AKIA")):
         return text, found
-    taken: list[tuple[int, int, str]] = []
+    taken: list[tuple[int, int, str]] = []  # in order, without overlaps
 
     def free(start: int, end: int) -> bool:
-        return not any(start < e and s < end for s, e, _ in taken)
+        before = bisect_left(taken, (end,))
+        return not before or taken[before - 1][1] <= start
 
     for kind, (sign, pattern, change) in KINDS.items():
         for m in pattern.finditer(text) if sign in text and (sign or numbers) else ():
             if free(*m.span()) and (new := change(m, key, undo)) is not None:
-                taken.append((*m.span(), new))
+                insort(taken, (*m.span(), new))
                 found[kind] = found.get(kind, 0) + 1
     for run in CARD_RUN.finditer(text) if numbers else ():
         together: list[list[re.Match]] = [[]]
@@ -222,10 +224,11 @@ def pseudonymise(text: str, key: bytes, undo: bool = False) -> tuple[str, dict[s
         for groups in together:
             new, count = replace_cards([g[0] for g in groups], key, undo)
             if count:
-                taken += [(*g.span(), digits) for g, digits in zip(groups, new)]
+                for g, digits in zip(groups, new):
+                    insort(taken, (*g.span(), digits))
                 found["card"] = found.get("card", 0) + count
     out, at = [], 0
-    for start, end, new in sorted(taken):
+    for start, end, new in taken:
         out += [text[at:start], new]
         at = end
     return "".join([*out, text[at:]]), found

@@ -223,3 +223,13 @@ def test_classifiers_learn_and_score_odd_rows(spark, docs):
 def test_pipeline_filters_keep_columns_and_rows_without_id(spark, docs):
     left = corpus_pipeline.drop_copies(spark, docs, "")
     assert left.columns == docs.columns and left.where("doc_id is null").count() == 1 and left.where("doc_id = 1").count() == 0
+
+
+def test_pseudonyms_of_a_table_can_be_undone(spark, docs):
+    # The addresses and the card number are made up for this test.
+    many = " ".join(f"user{i}@example.com" for i in range(5000))
+    table = docs.select("doc_id", "text").union(spark.createDataFrame([(20, many), (21, "card 4111 1111 1111 1111")], SCHEMA))
+    hidden = pseudonyms.pseudonymise_documents(table, "a key made up for this test")
+    counts = {r.doc_id: r.n_replaced for r in hidden.collect()}
+    assert (counts[20], counts[21], counts[3], counts[4]) == (5000, 1, 0, 0)
+    assert rows(pseudonyms.pseudonymise_documents(hidden, "a key made up for this test", undo=True).select("doc_id", "text")) == rows(table)
