@@ -13,6 +13,10 @@ by posting its nodes again, now under their rarest shingles, which no similar
 pair escapes.  Parity bits of the shingle sets, which bound their difference
 from below, turn most of these pairs away within the join.  All links are
 confirmed on the full shingle sets.
+
+Every table here grows with the corpus, so all joins are merge joins: files
+are much smaller than their rows in memory, and a table that looks small
+enough to broadcast may not fit into the driver.
 """
 
 from __future__ import annotations
@@ -85,7 +89,7 @@ def rarest(tokens: DataFrame, token: list[str], allowed: Column) -> DataFrame:
     shared = tokens.groupBy(*token).agg(F.count("*").alias("_n")).where("_n > 1")
     place = Window.partitionBy("node").orderBy("_n", *token)
     own = Window.partitionBy("node")
-    found = tokens.join(shared, token).withColumn("_alone", F.col("size") - F.count("*").over(own))
+    found = tokens.join(shared.hint("merge"), token).withColumn("_alone", F.col("size") - F.count("*").over(own))
     found = found.withColumn("_place", F.row_number().over(place) + F.col("_alone"))
     return found.where(F.col("_place") <= allowed).select("node", *token)
 
@@ -102,8 +106,8 @@ def linked(pairs: DataFrame, texts: DataFrame, size: int, share: tuple[int, int]
             if both * share[1] >= share[0] * (len(left) + len(right) - both):
                 yield src, dst
 
-    found = pairs.join(texts.select(F.col("node").alias("src"), "text"), "src")
-    found = found.join(texts.select(F.col("node").alias("dst"), F.col("text").alias("other")), "dst")
+    found = pairs.join(texts.select(F.col("node").alias("src"), "text").hint("merge"), "src")
+    found = found.join(texts.select(F.col("node").alias("dst"), F.col("text").alias("other")).hint("merge"), "dst")
     return map_rows(found.select("src", "dst", "text", "other"), confirmed, "src long, dst long", batch=20000)
 
 
@@ -134,10 +138,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, share: tuple[int, int] = (4,
     posted = stored(rarest(tokens, ["coordinate", "value"], F.lit(COORDINATES - least + 1)), "posted-coordinates")
     posted_lists = posted.groupBy("coordinate", "value")
     leaders = posted_lists.agg(F.min("node").alias("dst"), F.count("*").alias("_n")).where("_n > 1").drop("_n")
-    pairs = posted.join(leaders, ["coordinate", "value"]).where("node <> dst").select(F.col("node").alias("src"), "dst").distinct()
+    pairs = posted.join(leaders.hint("merge"), ["coordinate", "value"]).where("node <> dst").select(F.col("node").alias("src"), "dst").distinct()
 
     def of(column: str) -> DataFrame:
-        return nodes.select(F.col("node").alias(column), F.col("signature").alias(f"_{column}"))
+        return nodes.select(F.col("node").alias(column), F.col("signature").alias(f"_{column}")).hint("merge")
 
     matches = F.expr("aggregate(zip_with(_src, _dst, (a, b) -> if(a = b, 1, 0)), 0, (n, x) -> n + x)")
 
@@ -156,13 +160,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, share: tuple[int, int] = (4,
         left, right = (posts.select(F.col("node").alias(node), F.struct("label", "parity", "n_shingles").alias(f"_{node}"), *token) for node in ("src", "dst"))
         differing = " + ".join(f"bit_count(_src.parity[{i}] ^ _dst.parity[{i}])" for i in range(PARITY_WORDS))
         near = f"({differing}) * {share[1] + share[0]} <= (_src.n_shingles + _dst.n_shingles) * {share[1] - share[0]}"
-        return left.join(right, token).where(f"src < dst and _src.label <> _dst.label and {near}").select("src", "dst").distinct()
+        return left.join(right.hint("merge"), token).where(f"src < dst and _src.label <> _dst.label and {near}").select("src", "dst").distinct()
 
     coordinate = ["coordinate", "value"]
-    groups = groups.join(nodes.select("node", "parity", "n_shingles"), "node")
-    grouped = posted.join(groups, "node")
+    groups = groups.join(nodes.select("node", "parity", "n_shingles").hint("merge"), "node")
+    grouped = posted.join(groups.hint("merge"), "node")
     mixed = grouped.groupBy(*coordinate).agg(F.min("label").alias("_a"), F.max("label").alias("_b"), F.count("*").alias("_n"))
-    grouped = stored(grouped.join(mixed.where("_a <> _b").select(*coordinate, "_n"), coordinate), "mixed-lists")
+    grouped = stored(grouped.join(mixed.where("_a <> _b").select(*coordinate, "_n").hint("merge"), coordinate), "mixed-lists")
     short = agreeing(across(grouped.where(F.col("_n") <= SHORT_LIST), coordinate))
     rest = grouped.where(F.col("_n") > SHORT_LIST).select("node", "label", "parity", "n_shingles").distinct()
 
@@ -171,16 +175,16 @@ def near_duplicates(docs: DataFrame, size: int = 5, share: tuple[int, int] = (4,
             found = shingles(text, size)
             yield from ((node, len(found), s) for s in found.view("i8").tolist())
 
-    again = map_rows(texts.join(rest.select("node"), "node").select("node", "text"), exploded, "node long, size long, shingle long", batch=50000)
+    again = map_rows(texts.join(rest.select("node").hint("merge"), "node").select("node", "text"), exploded, "node long, size long, shingle long", batch=50000)
     allowed = F.col("size") - F.ceil(F.col("size") * share[0] / share[1]) + 1
-    again = stored(rarest(stored(again, "rest-shingles"), ["shingle"], allowed).join(rest, "node"), "posted-shingles")
+    again = stored(rarest(stored(again, "rest-shingles"), ["shingle"], allowed).join(rest.hint("merge"), "node"), "posted-shingles")
     more = stored(linked(short.union(across(again, ["shingle"])).distinct(), texts, size, share), "further-links")
 
     groups = connected_components(wanted, links.unionByName(more))
     # Equal sets share a node; the texts of a repeated id may have several.
-    same = known.join(nodes.select("content", "node"), "content").select("doc_id", "node")
-    labelled = same.join(groups, "node", "left").select("doc_id", F.coalesce("label", "node").alias("component_id"))
+    same = known.join(nodes.select("content", "node").hint("merge"), "content").select("doc_id", "node")
+    labelled = same.join(groups.hint("merge"), "node", "left").select("doc_id", F.coalesce("label", "node").alias("component_id"))
     labelled = labelled.groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
-    return rows.join(labelled, "doc_id", "left").select(
+    return rows.join(labelled.hint("merge"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
         F.coalesce(F.col("component_id") == F.col("doc_id"), F.lit(True)).alias("kept"))

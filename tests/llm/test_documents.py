@@ -123,6 +123,13 @@ def test_near_copies_match_brute_force(spark):
     assert {r.doc_id: r.n_shingles for r in found} == {i: len(s) for i, s in enumerate(sets)}
 
 
+def test_near_copies_broadcast_no_table_that_grows_with_the_corpus(spark, capsys):
+    table = spark.createDataFrame([(i, f"one two three {i % 3}") for i in range(9)], "doc_id long, text string")
+    near_dedup.near_duplicates(table, size=2).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_leaks_with_other_values_are_found_and_inconsistent_ones_are_not(spark):
     item = "Yesterday morning Maria bought 12 apples and gave Tom 5 km of rope before Maria went home with 12 bags."
     table = spark.createDataFrame([
