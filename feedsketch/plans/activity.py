@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from feedsketch.functions.text import hashtags
 from feedsketch.functions.time import floor_time
 from feedsketch.operators import frequency as fq
+from feedsketch.operators.dense_sketches import counted_estimates, top_estimates_so_far
 from feedsketch.operators.joins import join_on
 from feedsketch.operators.ranking import by_count_then_key, top_k
 from feedsketch.operators.scan import prefix_scan
@@ -169,10 +170,7 @@ def batch_estimates(counts: DataFrame, eps=EPS, delta=DELTA, seed=SEED) -> DataF
 
 def _batch_estimates(counts: DataFrame, eps, delta, seed) -> DataFrame:
     """Per bucket and active author: exact count, sketch estimate and bucket size N."""
-    cells = fq.cms_cells_from_counts(counts, "user_id", ["bucket"], eps, delta, seed)
-    est = fq.cms_estimate(cells, counts.select("bucket", "user_id"), "user_id", ["bucket"], eps, delta, seed)
-    sizes = counts.groupBy("bucket").agg(F.sum("n").cast("long").alias("n_total"))
-    return counts.join(est, ["bucket", "user_id"]).join(sizes, "bucket")
+    return counted_estimates(counts.select("bucket", "user_id", "n"), "user_id", "bucket", eps, delta, seed)
 
 
 def heavy_hitters(spark: SparkSession, root: str, length=100, share=SHARE, eps=EPS, delta=DELTA, seed=SEED) -> DataFrame:
@@ -203,24 +201,11 @@ def _kept(df: DataFrame, name: str) -> DataFrame:
 
 
 def _approx_top_overall(counts: DataFrame, est: DataFrame, length, k: int, share, eps, delta, seed,
-                        fanout: int = 16, prior_heavy: DataFrame | None = None) -> DataFrame:
+                        prior_heavy: DataFrame | None = None) -> DataFrame:
     """Top k by the merged sketch so far, among authors heavy in some bucket so far.
 
-    ``est`` is ``batch_estimates`` of ``counts``; both are read more than once.
-
-    Estimates never decrease from one bucket to the next, so the search goes
-    from long spans of buckets to ones ``fanout`` times shorter, down to
-    single buckets.  An author is looked up at the last bucket of each span it
-    is still in.  The k-th largest estimate at the end of the span before,
-    among authors that already meet the threshold of this span's end, bounds
-    the ranking from below everywhere in the span; authors that stay below it
-    are left out of the span as a whole.
+    ``est`` is ``batch_estimates`` of ``counts``, which is read more than once.
     """
-    block = scan_block(length)
-    sizes = counts.groupBy("bucket").agg(F.sum("n").cast("long").alias("n_total"))
-    sizes = prefix_scan(sizes, "bucket", block, {"n_total": "sum"}).select(
-        "bucket", F.col("n_total_run").alias("n_so_far"))
-    index = _kept(fq.bucket_index(counts.select("bucket"), "bucket", block).join(sizes, "bucket"), "bucket-index")
     heavy_rows = est.where(F.col("estimate") >= F.lit(share) * F.col("n_total")).select(
         "user_id", F.col("bucket").alias("first_heavy"))
     if prior_heavy is not None:
@@ -229,34 +214,7 @@ def _approx_top_overall(counts: DataFrame, est: DataFrame, length, k: int, share
         marker = F.to_timestamp(F.lit(HISTORY_BUCKET))
         heavy_rows = heavy_rows.where(F.col("first_heavy") != marker).unionByName(prior_heavy)
     first_heavy = heavy_rows.groupBy("user_id").agg(F.min("first_heavy").alias("bucket"))
-    left = _kept(first_heavy.join(index, "bucket").select("user_id", F.col("idx").alias("since"), F.lit(0).cast("long").alias("span")), "heavy-authors")
-    cells = fq.cms_cells_from_counts(counts, "user_id", ["bucket"], eps, delta, seed)
-    cumulative = _kept(fq.cumulative_cells(cells, "bucket"), "running-cells")
-
-    last = index.agg(F.max("idx")).first()[0] or 0
-    width = fanout
-    while width <= last:
-        width *= fanout
-    while True:
-        width //= fanout
-        ends = index.where((F.col("idx") % width == width - 1) | (F.col("idx") == last)).select(
-            F.floor(F.col("idx") / width).alias("span"), "bucket", "n_so_far")
-        first = F.greatest(F.col("span") * fanout, F.floor(F.col("since") / width))
-        final = F.least(F.col("span") * fanout + fanout - 1, F.lit(last // width))
-        asked = left.where(first <= final).select("user_id", "since", F.explode(F.sequence(first, final)).alias("span")).join(ends, "span")
-        found = fq.cms_running_estimate(cumulative, asked.select("bucket", "user_id"), "user_id", "bucket", eps, delta, seed)
-        found = found.join(asked, ["bucket", "user_id"])
-        if width == 1:
-            break
-        found = _kept(found, "looked-up-authors")
-        before = found.select("user_id", "estimate", (F.col("span") + 1).alias("span")).join(ends, "span").where(
-            F.col("estimate") >= F.lit(share) * F.col("n_so_far"))
-        bound = top_k(before, ["span"], by_count_then_key("estimate", "user_id"), k).where(F.col("rank") == k).select(
-            "span", F.col("estimate").alias("_bound"))
-        left = found.join(bound, "span", "left").where(F.col("estimate") >= F.coalesce("_bound", F.lit(0))).select("user_id", "since", "span")
-    scored = found.where(F.col("estimate") >= F.lit(share) * F.col("n_so_far"))
-    return top_k(scored, ["bucket"], by_count_then_key("estimate", "user_id"), k).select(
-        "bucket", "rank", "user_id", "estimate")
+    return top_estimates_so_far(counts, first_heavy, "user_id", "bucket", k, share, scan_block(length), eps, delta, seed)
 
 
 def approx_top_users_overall(spark: SparkSession, root: str, length=100, k: int = 5, share=SHARE, eps=EPS,
@@ -330,11 +288,8 @@ def hashtag_heavy_hitters(spark: SparkSession, root: str, length=3600, share: fl
     tags = feed(spark, root).select(
         floor_time("received_at", length).alias("bucket"), F.explode(hashtags("text")).alias("tag"))
     counts = tags.groupBy("bucket", "tag").agg(F.count("*").alias("n"))
-    cells = fq.cms_cells_from_counts(counts, "tag", ["bucket"], eps, delta, seed)
-    est = fq.cms_estimate(cells, counts.select("bucket", "tag"), "tag", ["bucket"], eps, delta, seed)
-    sizes = counts.groupBy("bucket").agg(F.sum("n").cast("long").alias("n_total"))
     return (
-        counts.join(est, ["bucket", "tag"]).join(sizes, "bucket")
+        counted_estimates(counts, "tag", "bucket", eps, delta, seed)
         .where(F.col("estimate") >= F.lit(share) * F.col("n_total"))
         .select("bucket", "tag", "estimate", F.col("n").cast("long").alias("exact"), "n_total")
     )
