@@ -6,6 +6,7 @@ from collections import Counter
 from feedsketch.functions.hashing import python_key_hashes
 from feedsketch.operators import dense_sketches, frequency as fq
 from feedsketch.operators.scan import block_of
+from feedsketch.plans import activity
 
 from tests.helpers import at
 
@@ -45,3 +46,12 @@ def test_bucket_estimates_equal_looking_up_every_key(spark):
     found = dense_sketches.counted_estimates(counts, "tag", "hour", EPS, DELTA).collect()
     want = [(at(b), key, n, estimate(key, own), sum(own.values())) for b, own in groups.items() for key, n in own.items()]
     assert sorted((r.hour.replace(tzinfo=None), *r[1:]) for r in found) == sorted(want)
+
+
+def _plan(df, capsys):
+    df.explain()
+    return capsys.readouterr().out
+
+
+def test_authors_are_not_repeated_for_each_row_of_the_sketch(spark, small, capsys):
+    assert "Generate" not in _plan(activity.heavy_hitters(spark, small), capsys)
