@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedsketch.functions.text import hashtags
 from feedsketch.functions.time import day_of, hour_of
-from feedsketch.operators import frequency as fq
+from feedsketch.operators.dense_sketches import counted_estimates
 from feedsketch.operators.distinct import hll_sketches
 from feedsketch.plans.common import feed, follows
 
@@ -20,9 +20,7 @@ def hashtag_cooccurrence(spark: SparkSession, root: str, eps: float = 0.001, del
     counts = pairs.groupBy("hour", "tag_a", "tag_b").agg(F.count("*").cast("long").alias("n"))
     # Tags hold no spaces, so a space between two of them makes one key.
     counts = counts.withColumn("pair", F.concat_ws(" ", "tag_a", "tag_b"))
-    cells = fq.cms_cells_from_counts(counts, "pair", ["hour"], eps, delta, seed)
-    estimates = fq.cms_estimate(cells, counts, "pair", ["hour"], eps, delta, seed)
-    return counts.join(estimates, ["hour", "pair"]).select("hour", "tag_a", "tag_b", "n", "estimate")
+    return counted_estimates(counts, "pair", "hour", eps, delta, seed).select("hour", "tag_a", "tag_b", "n", "estimate")
 
 
 def hashtag_reach(spark: SparkSession, root: str, lg_k: int = 18) -> DataFrame:

@@ -54,4 +54,5 @@ def _plan(df, capsys):
 
 
 def test_authors_are_not_repeated_for_each_row_of_the_sketch(spark, small, capsys):
-    assert "Generate" not in _plan(activity.heavy_hitters(spark, small), capsys)
+    for report in (activity.heavy_hitters, activity.approx_top_users):
+        assert "Generate" not in _plan(report(spark, small), capsys)
