@@ -6,7 +6,7 @@ from collections import Counter
 from feedsketch.functions.hashing import python_key_hashes
 from feedsketch.operators import dense_sketches, frequency as fq
 from feedsketch.operators.scan import block_of
-from feedsketch.plans import activity
+from feedsketch.plans import activity, spread
 
 from tests.helpers import at
 
@@ -56,3 +56,8 @@ def _plan(df, capsys):
 def test_authors_are_not_repeated_for_each_row_of_the_sketch(spark, small, capsys):
     for report in (activity.heavy_hitters, activity.approx_top_users):
         assert "Generate" not in _plan(report(spark, small), capsys)
+
+
+def test_pairs_are_not_repeated_for_each_row_of_the_sketch(spark, small, capsys):
+    # The tags of a post are exploded twice to make its pairs.
+    assert _plan(spread.hashtag_cooccurrence(spark, small), capsys).count("Generate ") <= 4
