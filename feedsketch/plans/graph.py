@@ -67,6 +67,9 @@ def account_influence(spark: SparkSession, root: str, damping: float = 0.85, tol
     than ``tolerance`` in a round, none is further from its final value than
     that share of it: what is still to come is at most ``tolerance`` times
     what all rounds together have given.
+
+    There is a value for each account, too many to broadcast in every round,
+    so they are merge-joined.
     """
     edges = _following(follow_events(spark, root)).where("follower_id <> followee_id")
     ends = edges.select(F.col("follower_id").alias("account_id"), F.lit(0).alias("in"), F.lit(1).alias("out")).union(
@@ -77,13 +80,13 @@ def account_influence(spark: SparkSession, root: str, damping: float = 0.85, tol
     rise = 1.0
     while rise > tolerance:
         # What rose in the last round is passed on; the values are its sum.
-        given = edges.join(values.where("followees > 0").select(F.col("account_id").alias("follower_id"), (F.col("rise") / F.col("followees")).alias("part")), "follower_id")
+        given = edges.join(values.where("followees > 0").select(F.col("account_id").alias("follower_id"), (F.col("rise") / F.col("followees")).alias("part")).hint("merge"), "follower_id")
         given = given.groupBy(F.col("followee_id").alias("account_id")).agg((damping * F.sum("part")).alias("new"))
         new = F.coalesce("new", F.lit(0.0))
-        values = stored(values.join(given, "account_id", "left").select("account_id", "followees", (F.col("value") + new).alias("value"), new.alias("rise")), "influence")
+        values = stored(values.join(given.hint("merge"), "account_id", "left").select("account_id", "followees", (F.col("value") + new).alias("value"), new.alias("rise")), "influence")
         rise = values.agg(F.max("rise")).first()[0] or 0.0
     whole = values.agg(F.sum("value")).first()[0]
-    return accounts.join(values.select("account_id", "value"), "account_id").select(
+    return accounts.join(values.select("account_id", "value").hint("merge"), "account_id").select(
         "account_id", "followers", "followees", (F.col("value") / F.lit(whole)).alias("influence"))
 
 

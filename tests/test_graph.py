@@ -59,3 +59,9 @@ def test_suggestions_equal_a_comparison_of_all_audiences(spark, odd, pairs):
                     expected[u, b] = max(expected.get((u, b), (0, 0)), (share, -a))
     found = {(r.account_id, r.suggested_id): (r.similarity, -r.because_of) for r in graph.follow_suggestions(spark, odd).collect()}
     assert expected and found == expected
+
+
+def test_influence_broadcasts_no_table_of_accounts(spark, small, capsys):
+    graph.account_influence(spark, small).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
