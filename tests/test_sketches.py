@@ -1,4 +1,5 @@
 import random
+import time
 
 from pyspark.sql import functions as F
 
@@ -102,3 +103,15 @@ def test_register_estimator_is_accurate_across_ranges(spark):
     df = spark.createDataFrame(rows, "n long, low double, zeros long, maxed long")
     for r in df.select("n", hll_estimate_column(F.col("low"), F.col("zeros"), F.col("maxed"), lg_k).alias("e")).collect():
         assert abs(r["e"] - r["n"]) <= max(2, 4 * 1.04 / 64 * r["n"])
+
+
+def test_large_filters_are_assembled_in_one_pass(spark):
+    n_words = 2**18
+    words = spark.range(1, n_words - 1).where("id % 3 <> 0").select(
+        F.col("id").alias("slot"), F.pmod(F.col("id") * 2654435761, F.lit(2**32)).alias("bits"), F.lit(32 * n_words - 5).alias("num_bits"))
+    started = time.monotonic()
+    found = bf.assemble(words, [], "num_bits").collect()[0]["filter"]
+    # Looking every word up among all the others takes minutes.
+    assert time.monotonic() - started < 60
+    assert bytes(found) == b"".join(
+        (i * 2654435761 % 2**32 if i % 3 and i < n_words - 1 else 0).to_bytes(4, "big") for i in range(n_words))
