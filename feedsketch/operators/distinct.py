@@ -69,7 +69,7 @@ def running_distinct(df: DataFrame, key: str, bucket: str, block: Column) -> Dat
     return scanned.select(bucket, "n_new", F.col("n_new_run").cast("long").alias("n_overall"))
 
 
-def _register_and_rank(key: Column, lg_k: int) -> tuple[Column, Column]:
+def register_and_rank(key: Column, lg_k: int) -> tuple[Column, Column]:
     """HyperLogLog register index and rank (leading zeros + 1) of a 64-bit hash."""
     h = F.xxhash64(key)
     index = F.shiftrightunsigned(h, 64 - lg_k)
@@ -122,7 +122,7 @@ def running_hll(df: DataFrame, key: str, bucket: str, block: Column, lg_k: int =
     keyed = df.where(F.col(key).isNotNull())
     buckets = keyed.select(bucket).distinct()
     first = keyed.groupBy(key).agg(F.min(bucket).alias(bucket))
-    reg, rank = _register_and_rank(F.col(key), lg_k)
+    reg, rank = register_and_rank(F.col(key), lg_k)
     cells = first.select(bucket, reg.alias("reg"), rank.alias("rho"))
     # Highest rank per register and bucket, then the register's running max.
     cells = cells.groupBy("reg", bucket).agg(F.max("rho").alias("rho"))

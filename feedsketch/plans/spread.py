@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from feedsketch.functions.text import hashtags
 from feedsketch.functions.time import day_of, hour_of
+from feedsketch.operators.audience_unions import union_sizes
 from feedsketch.operators.dense_sketches import counted_estimates
-from feedsketch.operators.distinct import hll_sketches
 from feedsketch.plans.common import feed, follows
 
 
@@ -26,17 +26,19 @@ def hashtag_cooccurrence(spark: SparkSession, root: str, eps: float = 0.001, del
 def hashtag_reach(spark: SparkSession, root: str, lg_k: int = 18) -> DataFrame:
     """Per arrival day, and with a null day over all days, each hashtag's authors and about how many accounts follow any of them.
 
-    Followers are sketched once for each author, and the sketches are merged
-    for each hashtag, so no follower is repeated for every hashtag.
+    Followers are hashed once for each author they follow, and no sketch is
+    repeated for every hashtag.
     """
     used = feed(spark, root).select(
         day_of("received_at").alias("day"), F.explode(hashtags("text")).alias("tag"), F.col("user.id").alias("followee_id"))
     used = used.where("followee_id is not null").distinct()
     used = used.select(F.explode(F.array_distinct(F.array("day", F.lit(None)))).alias("day"), "tag", "followee_id").distinct()
-    audiences = hll_sketches(follows(spark, root), "follower_id", ["followee_id"], lg_k).select("followee_id", "sketch")
-    return used.join(audiences, "followee_id", "left").groupBy("day", "tag").agg(
-        F.count("*").cast("long").alias("authors"),
-        F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("sketch")), F.lit(0)).cast("long").alias("reach"))
+    # Days and tags as numbers; tags are hashed as followers are.
+    numbers = {"_day": F.coalesce(F.unix_date("day"), F.lit(-2**31)).cast("long"), "_tag": F.xxhash64("tag")}
+    reached = union_sizes(used.withColumns(numbers), follows(spark, root), ["_tag", "_day"], "followee_id", "follower_id", lg_k)
+    authors = used.groupBy("day", "tag").agg(F.count("*").cast("long").alias("authors")).withColumns(numbers)
+    return authors.join(reached, ["_tag", "_day"], "left").select(
+        "day", "tag", "authors", F.coalesce("estimate", F.lit(0)).cast("long").alias("reach"))
 
 
 def repost_cascades(spark: SparkSession, root: str, lg_k: int = 18) -> DataFrame:

@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from feedsketch.operators.audience_unions import union_sizes
 from feedsketch.plans import similar, spread
 from feedsketch.plans.common import feed, follows
 from tests.helpers import write_feed
@@ -52,6 +53,23 @@ def test_reach_of_hashtags(spark, odd, posts):
         assert abs(found[key].reach - exact) <= max(2, 0.01 * exact)
 
 
+def test_reach_repeats_no_sketch_for_each_hashtag(spark, odd, capsys):
+    spread.hashtag_reach(spark, odd).explain()
+    assert "sketch" not in capsys.readouterr().out
+
+
+def test_reach_of_sets_small_and_large(spark):
+    sizes = {1: 0, 2: 3, 3: 40_000, 4: 90_000}
+    members = spark.createDataFrame([(k, n) for k, n in sizes.items() if n], "key long, n long").selectExpr("key", "explode(sequence(key, n * key, key)) as member")
+    groups = {10: [1], 20: [1, 2], 30: [2, 3, 4], 40: [4]}
+    asked = spark.createDataFrame([(g, k) for g, keys in groups.items() for k in keys], "g long, key long")
+    found = {r.g: r.estimate for r in union_sizes(asked, members, ["g"], "key", "member").collect()}
+    assert set(found) == {20, 30, 40}
+    for g, estimate in found.items():
+        exact = len({k * i for k in groups[g] for i in range(1, sizes[k] + 1)})
+        assert abs(estimate - exact) <= max(2, 0.01 * exact)
+
+
 def test_reposts_over_time(spark, odd, posts):
     reposts = defaultdict(list)
     for p in posts:
