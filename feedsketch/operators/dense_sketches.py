@@ -19,7 +19,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedsketch.functions.hashing import MERSENNE_PRIME, hash_coefficients, key_digest_parts
@@ -165,6 +165,25 @@ class Leaders:
         self.keys, self.found = keys[best], found[best]
 
 
+def running_sketches(counts: DataFrame, key: str, bucket: str, block: Column, eps: float, delta: float, seed: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The numbered buckets, their sketches by blocks of ``BLOCK`` buckets, and the sum of all sketches before each block."""
+    index = stored(bucket_index(counts.select(bucket), bucket, block), "bucket-index")
+    numbered = index.select(F.unix_micros(bucket).alias("_at"), "idx", F.floor(F.col("idx") / BLOCK).alias("_block"))
+    sketches = stored(bucket_sketches(counts, key, bucket, eps, delta, seed).join(numbered.hint("merge"), "_at").select("_block", "idx", "_cells"), "bucket-sketches")
+    sums = sketches.select("_block", "_cells").repartition("_block").sortWithinPartitions("_block").mapInArrow(_summed, "_block long, _cells binary")
+    # One row per block: a short scan.
+    before = sums.repartition(1).sortWithinPartitions("_block").mapInArrow(_before, "_block long, _cells binary")
+    return index, sketches, before
+
+
+def asked_by_block(keys: DataFrame, sketches: DataFrame, before: DataFrame, key: str, parts: int) -> DataFrame:
+    """One sorted stream of sketches and the ``keys`` to look up in them, each block's keys dealt to ``parts`` tasks."""
+    each_part = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))).alias("_part")
+    own = sketches.unionByName(before.withColumn("idx", F.lit(-1).cast("long"))).select("_block", "idx", "_cells", each_part, F.lit(0).alias("_is_key"))
+    asked = keys.withColumns({"_part": F.pmod(F.xxhash64(key), F.lit(parts)), "_is_key": F.lit(1)})
+    return asked.unionByName(own, allowMissingColumns=True).repartition("_block", "_part").sortWithinPartitions("_block", "_part", "_is_key", "idx")
+
+
 def top_estimates_so_far(counts: DataFrame, since: DataFrame, key: str, bucket: str, k: int, share: float, block: Column,
                          eps: float = 0.01, delta: float = 1e-10, seed: int = 1) -> DataFrame:
     """``bucket, rank, key, estimate``: after each bucket, the ``k`` keys with the largest estimates in the merged sketch so far.
@@ -179,12 +198,7 @@ def top_estimates_so_far(counts: DataFrame, since: DataFrame, key: str, bucket:
     among the best are looked up in every bucket.
     """
     depth, width, cells = cell_finder(eps, delta, seed)
-    index = stored(bucket_index(counts.select(bucket), bucket, block), "bucket-index")
-    numbered = index.select(F.unix_micros(bucket).alias("_at"), "idx", F.floor(F.col("idx") / BLOCK).alias("_block"))
-    sketches = stored(bucket_sketches(counts, key, bucket, eps, delta, seed).join(numbered.hint("merge"), "_at").select("_block", "idx", "_cells"), "bucket-sketches")
-    sums = sketches.select("_block", "_cells").repartition("_block").sortWithinPartitions("_block").mapInArrow(_summed, "_block long, _cells binary")
-    # One row per block: a short scan.
-    before = sums.repartition(1).sortWithinPartitions("_block").mapInArrow(_before, "_block long, _cells binary")
+    index, sketches, before = running_sketches(counts, key, bucket, block, eps, delta, seed)
     candidates = stored(digested(since.join(index, bucket), key, seed).select(key, "_u", "_v", F.col("idx").alias("_since"), "last_idx"), "candidates")
     parts = 1 + candidates.count() // KEYS_PER_TASK
 
@@ -219,11 +233,66 @@ def top_estimates_so_far(counts: DataFrame, since: DataFrame, key: str, bucket:
         if leaders:
             yield from ranked()
 
-    each_part = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))).alias("_part")
-    own = sketches.unionByName(before.withColumn("idx", F.lit(-1).cast("long"))).select("_block", "idx", "_cells", each_part, F.lit(0).alias("_is_key"))
     blocks = F.sequence(F.floor(F.col("_since") / BLOCK), F.floor(F.col("last_idx") / BLOCK))
-    asked = candidates.select(key, "_u", "_v", "_since", F.explode(blocks).alias("_block"), F.pmod(F.xxhash64(key), F.lit(parts)).alias("_part"), F.lit(1).alias("_is_key"))
-    stream = asked.unionByName(own, allowMissingColumns=True).repartition("_block", "_part")
-    found = stream.sortWithinPartitions("_block", "_part", "_is_key", "idx").mapInArrow(run, f"idx long, {key} long, estimate long")
+    asked = candidates.select(key, "_u", "_v", "_since", F.explode(blocks).alias("_block"))
+    found = asked_by_block(asked, sketches, before, key, parts).mapInArrow(run, f"idx long, {key} long, estimate long")
     best = top_k(found, ["idx"], by_count_then_key("estimate", key), k)
     return best.join(index.select(bucket, "idx"), "idx").select(bucket, "rank", key, "estimate")
+
+
+def estimates_so_far(counts: DataFrame, since: DataFrame, key: str, bucket: str, share: float, block: Column,
+                     eps: float = 0.01, delta: float = 1e-10, seed: int = 1) -> DataFrame:
+    """``bucket, key, estimate, exact``: after each bucket, all keys whose estimate in the merged sketch so far is at least ``share`` of all rows so far.
+
+    Arguments are those of ``top_estimates_so_far``.  A key is sent once for
+    each block, with its count before the block and its counts within, and
+    becomes rows only where they are returned.
+    """
+    depth, width, cells = cell_finder(eps, delta, seed)
+    index, sketches, before = running_sketches(counts, key, bucket, block, eps, delta, seed)
+    first = since.join(index, bucket).select(key, F.col("idx").alias("_since"))
+    held = counts.join(index, bucket).groupBy(key, F.floor(F.col("idx") / BLOCK).alias("_block"), "last_idx").agg(
+        F.sum("n").alias("_sum"), F.collect_list(F.pmod("idx", F.lit(BLOCK)).cast("int")).alias("_places"), F.collect_list(F.col("n").cast("long")).alias("_counts"))
+    of_key = Window.partitionBy(key).orderBy("_block")
+    total = F.sum("_sum").over(of_key.rowsBetween(Window.unboundedPreceding, 0))
+    held = held.withColumn("_total", total).withColumn(
+        "_until", F.coalesce(F.lead("_block").over(of_key) - 1, F.floor(F.col("last_idx") / BLOCK)))
+    # A key has rows for the blocks in which it is idle, too.
+    held = digested(held.join(first.hint("merge"), key), key, seed).withColumn("_first", F.col("_block")).withColumn("_block", F.explode(F.sequence("_block", "_until")))
+    active = F.col("_block") == F.col("_first")
+    held = held.where((F.col("_block") + 1) * BLOCK > F.col("_since")).select(
+        key, "_u", "_v", "_since", "_block", F.when(active, F.col("_total") - F.col("_sum")).otherwise(F.col("_total")).cast("long").alias("_before"),
+        *(F.when(active, F.col(name)).otherwise(F.array()).alias(name) for name in ("_places", "_counts")))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, running, enough = None, None, np.zeros(0)
+        columns: list[np.ndarray] = []
+        for (number, part, is_key), rows in stretches(batches, "_block", "_part", "_is_key"):
+            if (number, part) != last:
+                last, columns, running = (number, part), [], None
+            if not is_key:
+                columns += [unpack(x.as_py()) for x in rows["_cells"]]
+                continue
+            if running is None:
+                running = np.ascontiguousarray(np.cumsum(columns, axis=0)[1:].T)
+                enough = share * running[:width].sum(axis=0)
+            places = cells(rows)
+            found = running[places[:, 0]]
+            for i in range(1, depth):
+                np.minimum(found, running[places[:, i]], out=found)
+            exact = np.zeros((rows.num_rows, BLOCK), "i8")
+            exact[:, 0] = rows["_before"].to_numpy()
+            owner = np.repeat(np.arange(rows.num_rows), rows["_places"].value_lengths().to_numpy())
+            np.add.at(exact, (owner, rows["_places"].flatten().to_numpy()), rows["_counts"].flatten().to_numpy())
+            exact = np.cumsum(exact, axis=1)
+            at = number * BLOCK + np.arange(found.shape[1])
+            row, place = np.nonzero((found >= enough) & (at >= rows["_since"].to_numpy()[:, None]))
+            for i in range(0, len(row), 100_000):
+                r, p = row[i:i + 100_000], place[i:i + 100_000]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(at[p]), pa.array(rows[key].to_numpy()[r]), pa.array(found[r, p]), pa.array(exact[r, p])], ["idx", key, "estimate", "exact"])
+
+    parts = 1 + since.count() // KEYS_PER_TASK
+    stream = asked_by_block(held, sketches, before, key, parts)
+    found = stream.mapInArrow(run, f"idx long, {key} long, estimate long, exact long")
+    return found.join(index.select(bucket, "idx"), "idx").select(bucket, key, "estimate", "exact")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from feedsketch.functions.text import hashtags
 from feedsketch.functions.time import floor_time
 from feedsketch.operators import frequency as fq
-from feedsketch.operators.dense_sketches import counted_estimates, top_estimates_so_far
+from feedsketch.operators.dense_sketches import counted_estimates, estimates_so_far, top_estimates_so_far
 from feedsketch.operators.joins import join_on
 from feedsketch.operators.ranking import by_count_then_key, top_k
 from feedsketch.operators.scan import prefix_scan
@@ -300,30 +300,12 @@ def heavy_hitters_overall(spark: SparkSession, root: str, length=100, share=SHAR
     """After each bucket, authors whose merged-sketch estimate reaches ``share`` of all rows so far.
 
     Candidates are the authors reported heavy in some bucket so far (an
-    author heavy overall is heavy in at least one bucket), each carried to
-    every later bucket; its estimate and exact count so far are looked up
-    as of that bucket.
+    author heavy overall is heavy in at least one bucket), each looked up in
+    every later bucket's merged sketch.
     """
-    counts = _counts(spark, root, length)
-    block = scan_block(length)
-    sizes = counts.groupBy("bucket").agg(F.sum("n").cast("long").alias("n_total"))
-    sizes = prefix_scan(sizes, "bucket", block, {"n_total": "sum"}).select(
-        "bucket", F.col("n_total_run").alias("n_so_far"))
+    counts = _kept(_counts(spark, root, length), "author-counts")
     est = _batch_estimates(counts, eps, delta, seed)
-    first_heavy = (
+    first_heavy = _kept(
         est.where(F.col("estimate") >= F.lit(share) * F.col("n_total"))
-        .groupBy("user_id").agg(F.min("bucket").alias("bucket"))
-    )
-    index = fq.bucket_index(counts.select("bucket"), "bucket", block)
-    candidates = fq.carry_forward(first_heavy, ["user_id"], "bucket", index)
-    cells = fq.cms_cells_from_counts(counts, "user_id", ["bucket"], eps, delta, seed)
-    overall = fq.cms_running_estimate(fq.cumulative_cells(cells, "bucket"), candidates, "user_id", "bucket",
-                                      eps, delta, seed)
-    running = fq.running_counts(counts, "user_id", "bucket").select("bucket", "user_id", "n_overall")
-    exact = fq.carry_forward(running, ["user_id"], "bucket", index)
-    return (
-        overall.join(sizes, "bucket")
-        .where(F.col("estimate") >= F.lit(share) * F.col("n_so_far"))
-        .join(exact, ["bucket", "user_id"])
-        .select("bucket", "user_id", "estimate", F.col("n_overall").cast("long").alias("exact"))
-    )
+        .groupBy("user_id").agg(F.min("bucket").alias("bucket")), "first-heavy")
+    return estimates_so_far(counts, first_heavy, "user_id", "bucket", share, scan_block(length), eps, delta, seed)

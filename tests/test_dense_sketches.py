@@ -61,3 +61,20 @@ def test_authors_are_not_repeated_for_each_row_of_the_sketch(spark, small, capsy
 def test_pairs_are_not_repeated_for_each_row_of_the_sketch(spark, small, capsys):
     # The tags of a post are exploded twice to make its pairs.
     assert _plan(spread.hashtag_cooccurrence(spark, small), capsys).count("Generate ") <= 4
+
+
+def test_estimates_so_far_of_busy_and_idle_keys(spark):
+    draw = random.Random(5)
+    # After the 150th second only one key goes on; the others stay in the report.
+    rows = Counter((b, draw.randrange(30) if b < 150 else 7) for b in range(200) for _ in range(4) if b % 11)
+    counts = spark.createDataFrame([(at(b), key, n) for (b, key), n in rows.items()], "bucket timestamp, user_id long, n long")
+    first = {key: min(b for b, other in rows if other == key) for _, key in rows}
+    since = spark.createDataFrame([(key, at(b)) for key, b in first.items()], "user_id long, bucket timestamp")
+    found = dense_sketches.estimates_so_far(counts, since, "user_id", "bucket", 0.05, block_of("bucket", 50), EPS, DELTA)
+
+    so_far, want = Counter(), []
+    for b in sorted({b for b, _ in rows}):
+        so_far.update({key: n for (other, key), n in rows.items() if other == b})
+        found_here = [(at(b), key, estimate(key, so_far), so_far[key]) for key in so_far]
+        want += [row for row in found_here if row[2] >= 0.05 * so_far.total()]
+    assert sorted((r.bucket.replace(tzinfo=None), *r[1:]) for r in found.collect()) == sorted(want)
