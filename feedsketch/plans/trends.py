@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedsketch.functions.text import hashtags, tokens
 from feedsketch.functions.time import bucket_seconds, day_of, floor_time, hour_of
 from feedsketch.operators.ranking import by_count_then_key, top_k
-from feedsketch.operators.windows import sliding_counts
+from feedsketch.operators.windows import pane_counts, sliding_counts, top_of_windows
 from feedsketch.plans.sql_fragments import DAY as SQL_DAY
 from feedsketch.plans.sql_fragments import TOKENS as SQL_TOKENS
 from feedsketch.plans.sql_fragments import bucket as sql_bucket
@@ -135,9 +135,7 @@ def trending_hashtags(
     spark: SparkSession, root: str, window=300, slide=1, k: int = 10, out: str | None = "checkpoint"
 ) -> DataFrame:
     """The k most frequent hashtags of every sliding arrival window."""
-    counts = sliding_counts(_tags(spark, root), "received_at", "tag", window, slide)
-    ranked = top_k(counts, ["window_end"], by_count_then_key("n", "tag"), k).select(
-        "window_end", "rank", "tag", "n")
+    ranked = top_of_windows(pane_counts(_tags(spark, root), "received_at", "tag", slide), "tag", window, slide, k)
     if not out:
         return ranked
     # Clustered by window end so a reader of one window touches few files.
