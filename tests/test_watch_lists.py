@@ -71,3 +71,11 @@ def test_days_of_reach_are_utc_whatever_the_session_zone(spark, odd):
         assert spread.hashtag_reach(spark, odd).count() == want
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_few_words_are_searched_without_cutting_up_the_texts(spark):
+    texts = feed_rows(spark, [(1, 0, 1, "abcabc"), (2, 0, 1, None), (3, 0, 1, "a")]).select("post_id", "text")
+    listed = spark.createDataFrame([("abc",), ("ca",), ("",), (None,)], "word string")
+    found = containing(texts, listed)
+    assert sorted((r.post_id, r.word) for r in found.collect()) == [(1, ""), (1, "abc"), (1, "ca"), (3, "")]
+    assert "regexp_extract_all" not in found._jdf.queryExecution().executedPlan().toString()
