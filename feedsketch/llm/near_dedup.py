@@ -22,6 +22,7 @@ enough to broadcast may not fit into the driver.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import accumulate
 from math import comb
 
@@ -150,9 +151,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, share: tuple[int, int] = (4,
 
     pairs = stored(agreeing(pairs), "leader-pairs")
 
+    def texts_of(*wanted: DataFrame) -> DataFrame:
+        """The texts of some nodes: few are compared in full, and only theirs are sent from one step to the next."""
+        chosen = reduce(DataFrame.union, wanted).toDF("node").distinct()
+        return stored(docs.select(F.col("doc_id").alias("node"), "text").join(chosen.hint("merge"), "node"), "candidate-texts")
+
     wanted = posted.select("node").distinct()
-    texts = stored(docs.select(F.col("doc_id").alias("node"), "text").join(wanted.hint("merge"), "node"), "candidate-texts")
-    links = stored(linked(pairs, texts, size, share), "leader-links")
+    links = stored(linked(pairs, texts_of(pairs.select("src"), pairs.select("dst")), size, share), "leader-links")
     groups = connected_components(wanted, links)
 
     def across(posts: DataFrame, token: list[str]) -> DataFrame:
@@ -167,7 +172,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, share: tuple[int, int] = (4,
     grouped = posted.join(groups.hint("merge"), "node")
     mixed = grouped.groupBy(*coordinate).agg(F.min("label").alias("_a"), F.max("label").alias("_b"), F.count("*").alias("_n"))
     grouped = stored(grouped.join(mixed.where("_a <> _b").select(*coordinate, "_n").hint("merge"), coordinate), "mixed-lists")
-    short = agreeing(across(grouped.where(F.col("_n") <= SHORT_LIST), coordinate))
+    short = stored(agreeing(across(grouped.where(F.col("_n") <= SHORT_LIST), coordinate)), "short-list-pairs")
     rest = grouped.where(F.col("_n") > SHORT_LIST).select("node", "label", "parity", "n_shingles").distinct()
 
     def exploded(source: Iterator[tuple]) -> Iterator[tuple]:
@@ -175,6 +180,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, share: tuple[int, int] = (4,
             found = shingles(text, size)
             yield from ((node, len(found), s) for s in found.view("i8").tolist())
 
+    texts = texts_of(rest.select("node"), short.select("src"), short.select("dst"))
     again = map_rows(texts.join(rest.select("node").hint("merge"), "node").select("node", "text"), exploded, "node long, size long, shingle long", batch=50000)
     allowed = F.col("size") - F.ceil(F.col("size") * share[0] / share[1]) + 1
     again = stored(rarest(stored(again, "rest-shingles"), ["shingle"], allowed).join(rest.hint("merge"), "node"), "posted-shingles")
