@@ -10,6 +10,7 @@ from feedsketch.operators import quantiles as qt
 from feedsketch.operators import similarity as sim
 from feedsketch.operators.scan import block_of, prefix_scan
 from feedsketch.operators.windows import sliding_counts
+from feedsketch.session import stored
 
 
 def test_sliding_counts_equal_brute_force(spark):
@@ -128,6 +129,29 @@ def test_connected_components_follow_chains(spark):
     assert labels == {1: 1, 2: 2, 3: 2, 4: 2, 5: 2, 6: 6, 7: 7, 8: 7}
 
 
+def test_connected_components_join_each_edge_about_once(spark, monkeypatch):
+    chance = random.Random(3)
+    edges = [(chance.randrange(600), chance.randrange(600)) for _ in range(500)]
+    # One dense group, in which nearly every edge lies inside what the first round connects.
+    edges += [(a, b) for a in range(1000, 1060) for b in range(1000, a)]
+    want = {node: node for edge in edges for node in edge}
+    while any(want[a] != want[b] for a, b in edges):
+        for a, b in edges:
+            want[a] = want[b] = min(want[a], want[b])
+    left = []
+
+    def counted(df, name):
+        table = stored(df, name)
+        if name == "component-edges":
+            left.append(table.count())
+        return table
+
+    monkeypatch.setattr(sim, "stored", counted)
+    got = sim.connected_components(spark.createDataFrame([(n,) for n in want], "node long"), spark.createDataFrame(edges, "src long, dst long"))
+    assert {r["node"]: r["label"] for r in got.collect()} == want
+    assert left[-1] == 0 and sum(left) < 1.2 * left[0]
+
+
 def test_cms_overall_ranking_equals_evaluating_every_candidate(spark, small):
     from feedsketch.plans import activity
     from feedsketch.plans.common import scan_block
