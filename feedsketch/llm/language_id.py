@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from itertools import islice
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -75,9 +76,12 @@ def learn_languages(docs: DataFrame, least_share: float = 2e-5) -> Languages:
                     yield from ((lang, n, int(c), int(k)) for c, k in zip(*np.unique(codes, return_counts=True)))
 
     learned = docs.where("text is not null and lang is not null").select("lang", "text")
-    counted = map_rows(learned, words, "lang string, item string, n long", batch=20000)
-    counted = stored(counted.groupBy("lang", "item").agg(F.sum("n").alias("n")), "word-counts")
-    wholes = dict(counted.groupBy("lang").agg(F.sum("n")).collect())
+    # Each task has counted its words already, so they are dealt out by word once, for both groupings.
+    counted = map_rows(learned, words, "lang string, item string, n long", batch=20000).repartition("item")
+    counted = counted.groupBy("lang", "item").agg(F.sum("n").alias("n"))
+    counted = stored(counted.groupBy(F.col("item").alias("word")).agg(F.collect_list(F.struct("lang", "n")).alias("uses")), "word-counts")
+    by_language = counted.select("word", F.inline("uses"))
+    wholes = dict(by_language.groupBy("lang").agg(F.sum("n")).collect())
     names = sorted(wholes)
 
     def score(share: Column, floor: float) -> Column:
@@ -85,14 +89,15 @@ def learn_languages(docs: DataFrame, least_share: float = 2e-5) -> Languages:
 
     # A word that a language lacks counts as half a word of the largest one.
     absent = 0.5 / max(wholes.values(), default=1)
-    shares = [F.sum(F.when(F.col("lang") == lang, F.col("n") / wholes[lang])) for lang in names]
+    uses = F.map_from_entries("uses")
+    shares = [F.try_element_at(uses, F.lit(lang)) / wholes[lang] for lang in names]
     mean = sum((F.coalesce(share, F.lit(0.0)) for share in shares), F.lit(0.0)) / max(len(names), 1)
     scored = F.array(*(score(share, absent) for share in shares)).cast("array<double>")
-    vocabulary = stored(counted.groupBy(F.col("item").alias("word")).agg(scored.alias("scores"), mean.alias("mean")), "vocabulary")
+    vocabulary = counted.select("word", scored.alias("scores"), mean.alias("mean"))
     frequent = F.col("mean") >= least_share / 4
     known = {word: scores for word, scores in vocabulary.where(frequent).select("word", "scores").collect()}
 
-    by_gram = map_rows(counted.select("lang", "item"), grams, "lang string, length int, item long, n long", batch=50000)
+    by_gram = map_rows(by_language.select("lang", "word"), grams, "lang string, length int, item long, n long", batch=50000)
     by_gram = by_gram.groupBy("lang", "length", "item").agg(F.sum("n").alias("n"))
     whole = by_gram.groupBy("lang", "length").agg(F.sum("n").alias("whole"))
     by_gram = by_gram.join(whole, ["lang", "length"]).withColumn("share", F.col("n") / F.col("whole"))
@@ -142,19 +147,24 @@ def predict_languages(docs: DataFrame, learned: Languages) -> DataFrame:
             letters = any(any(map(str.isalpha, w)) for w in words)
             yield row, doc_id, letters, (counts @ scores[at]).tolist(), list(others.items())
 
-    def unseen(source: Iterator[tuple]) -> Iterator[tuple]:
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams = [(np.array(sorted(g), "i8"), np.array([g[c] for c in sorted(g)], "f8")) for g in tables]
-        while held := [word for word, in islice(source, 50_000)]:
-            yield from zip(held, ngram_scores(held, grams, len(names)).tolist())
+        for batch in batches:
+            scores, new = np.zeros((batch.num_rows, len(names))), batch["scores"].is_null().to_numpy(zero_copy_only=False)
+            scores[~new] = batch["scores"].flatten().to_numpy().reshape(-1, len(names))
+            unseen = batch["word"].filter(pa.array(new)).dictionary_encode()
+            if len(unseen):
+                scores[new] = ngram_scores(unseen.dictionary.to_pylist(), grams, len(names))[unseen.indices.to_numpy()]
+            scores *= batch["n"].to_numpy()[:, None]
+            ends = pa.array(np.arange(batch.num_rows + 1) * len(names), pa.int32())
+            yield pa.RecordBatch.from_arrays([batch["row"], pa.ListArray.from_arrays(ends, pa.array(scores.ravel()))], ["row", "scores"])
 
     texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
     texts = stored(map_rows(texts, frequent, "row long, doc_id long, letters boolean, scores array<double>, others array<struct<word: string, n: long>>", batch=1000), "frequent-word-scores")
-    others = texts.select("row", F.inline("others"))
-    asked = others.select("word").distinct().join(learned.vocabulary, "word", "left")
-    asked = stored(asked, "other-words")
-    new = map_rows(asked.where("scores is null").select("word"), unseen, "word string, scores array<double>", batch=20000)
-    scores = asked.where("scores is not null").union(new)
-    rest = others.join(scores, "word").groupBy("row").agg(F.array(*(F.sum(F.col("n") * F.col("scores")[i]) for i in range(len(names)))).alias("rest"))
+    # The words are sent once, to where the vocabulary is; what it lacks is scored there.
+    others = texts.select("row", F.inline("others")).join(learned.vocabulary.hint("merge"), "word", "left").select("row", "word", "n", "scores")
+    rest = others.mapInArrow(rare, "row long, scores array<double>").groupBy("row").agg(
+        F.array(*(F.sum(F.col("scores")[i]) for i in range(len(names)))).alias("rest"))
 
     whole = F.when(F.col("rest").isNull(), F.col("scores")).otherwise(F.zip_with("scores", "rest", lambda a, b: a + b))
     best = F.array_max("whole")

@@ -240,3 +240,20 @@ def test_pseudonyms_of_a_table_can_be_undone(spark, docs):
     counts = {r.doc_id: r.n_replaced for r in hidden.collect()}
     assert (counts[20], counts[21], counts[3], counts[4]) == (5000, 1, 0, 0)
     assert rows(pseudonyms.pseudonymise_documents(hidden, "a key made up for this test", undo=True).select("doc_id", "text")) == rows(table)
+
+
+def test_texts_with_unseen_words_are_stored_once(spark, monkeypatch):
+    spoken = spark.createDataFrame([("en", "the house and the garden"), ("de", "das haus und der garten")], "lang string, text string")
+    learned = language_id.learn_languages(spoken, least_share=4)
+    rows, store = [], language_id.stored
+
+    def counted(df, name):
+        table = store(df, name)
+        rows.append(table.count())
+        return table
+
+    monkeypatch.setattr(language_id, "stored", counted)
+    asked = spark.createDataFrame([(1, "the gardens houses"), (2, "der gartens hauses hauses"), (3, None), (3, "und")], "doc_id long, text string")
+    found = language_id.predict_languages(asked, learned).collect()
+    assert sorted((r.doc_id, r.lang_pred) for r in found) == [(1, "en"), (2, "de"), (3, "de"), (3, "und")]
+    assert sum(rows) == 4
