audience_jaccard_exact: count overlaps only of pairs that can be similar

Symptom: exact audience pairs shuffled 366 MB for 10 MB of follows, and ten times the rows cost fifteen times the shuffle.
Evidence: any two accounts with one rare follower in common were compared in full, which made 31.5 million rows of joined followers; the distinct pairs were also computed several times over.
Fix: count the rare followers two accounts share and drop pairs that cannot reach the threshold even if all their other followers match; carry set sizes along instead of searching the candidates again, and let joins share one distinct pass.
Effect: at 1 GB of input CPU 873 -> 268 s, shuffle 4.40 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.12 GB, longest task 13 -> 3 s, peak JVM execution memory of a task 411 -> 269 MB; at 6 GB of input CPU 3330 -> 800 s, shuffle 26.29 -> 5.90 GB, spill 0.01 -> 0.01 GB, read 1.07 -> 0.71 GB, longest task 82 -> 12 s, peak JVM execution memory of a task 1108 -> 1108 MB; with hot keys, at 1 GB of input CPU 426 -> 242 s, shuffle 2.12 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.11 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 454 -> 202 MB.

@@ -105,44 +105,63 @@ def _ratio(threshold: float) -> tuple[int, int]:
     return frac.numerator, frac.denominator
 
 
-def exact_similar_pairs(sets: DataFrame, threshold: float) -> DataFrame:
-    """Every pair ``a < b`` of sets with exact Jaccard similarity >= ``threshold``.
+def similar_candidates(sets: DataFrame, threshold: float) -> DataFrame:
+    """``a, b, n_both``: the pairs of sets that may be ``threshold`` similar, with the sum of their sizes.
 
     Prefix filtering (Chaudhuri et al. 2006; Bayardo et al. 2007): order
     elements by how many sets hold them, rarest first.  Two sets reaching
     the threshold share an element among the first ``|x| - ceil(t |x|) + 1``
     of each, so only sets sharing such a prefix element, and of compatible
-    sizes, are compared; their overlaps are then counted exactly.  Returns
-    ``a, b, n_shared, n_union, jaccard``.
+    sizes, are considered.  One of their prefixes ends first in the common
+    order.  What its set shares with the other lies in both prefixes or past
+    its end, where ``ceil(t |x|) - 1`` elements are left.  Pairs that share too
+    few prefix elements for that to suffice are left out.
     """
     num, den = _ratio(threshold)
-    freq = sets.groupBy("element").agg(F.count("*").alias("_df"))
     sizes = sets.groupBy("set_id").agg(F.count("*").alias("_size"))
+    # A null element counts in its set's size but is shared with no other set.
+    sets = sets.where("set_id is not null and element is not null")
+    freq = sets.groupBy("element").agg(F.count("*").alias("_df"))
     ranked = sets.join(freq, "element").join(sizes, "set_id")
     w = Window.partitionBy("set_id").orderBy("_df", "element")
-    need = F.floor((F.lit(num) * F.col("_size") + F.lit(den - 1)) / F.lit(den))  # ceil(t * size)
+
+    def need(size):  # ceil(t * size)
+        return F.floor((F.lit(num) * size + F.lit(den - 1)) / F.lit(den))
+
     prefix = (
         ranked.withColumn("_pos", F.row_number().over(w) - 1)
-        .where(F.col("_pos") < F.col("_size") - need + 1)
+        .where(F.col("_pos") < F.col("_size") - need(F.col("_size")) + 1)
         .select("set_id", "element", "_size")
     )
     left = prefix.select(F.col("set_id").alias("a"), "element", F.col("_size").alias("_sa"))
     right = prefix.select(F.col("set_id").alias("b"), "element", F.col("_size").alias("_sb"))
     # Size filter: t |a| <= |b| <= |a| / t.
-    candidates = (
+    met = (
         left.join(right, "element")
         .where((F.col("a") < F.col("b"))
                & (F.col("_sb") * den >= F.col("_sa") * num) & (F.col("_sa") * den >= F.col("_sb") * num))
-        .select("a", "b", "_sa", "_sb").distinct()
+        .groupBy("a", "b", "_sa", "_sb").agg(F.count("*").alias("_met"))
     )
-    members_a = sets.select(F.col("set_id").alias("a"), "element")
-    members_b = sets.select(F.col("set_id").alias("b"), "element")
-    shared = (
-        candidates.select("a", "b").join(members_a, "a").join(members_b, ["b", "element"])
-        .groupBy("a", "b").agg(F.count("*").alias("n_shared"))
+    most_shared = F.col("_met") + need(F.greatest("_sa", "_sb")) - 1
+    return met.withColumn("n_both", F.col("_sa") + F.col("_sb")).where(
+        most_shared * (num + den) >= F.col("n_both") * num).select("a", "b", "n_both")
+
+
+def exact_similar_pairs(sets: DataFrame, threshold: float) -> DataFrame:
+    """Every pair ``a < b`` of sets with exact Jaccard similarity >= ``threshold``.
+
+    ``sets`` has distinct rows.  Only the elements of candidate pairs are
+    joined and counted.  Returns ``a, b, n_shared, n_union, jaccard``.
+    """
+    num, den = _ratio(threshold)
+    known = sets.where("set_id is not null and element is not null")
+    members_a = known.select(F.col("set_id").alias("a"), "element")
+    members_b = known.select(F.col("set_id").alias("b"), "element")
+    scored = (
+        similar_candidates(sets, threshold).join(members_a, "a").join(members_b, ["b", "element"])
+        .groupBy("a", "b", "n_both").agg(F.count("*").alias("n_shared"))
+        .withColumn("n_union", F.col("n_both") - F.col("n_shared"))
     )
-    scored = shared.join(candidates, ["a", "b"]).withColumn(
-        "n_union", F.col("_sa") + F.col("_sb") - F.col("n_shared"))
     return scored.where(F.col("n_shared") * den >= F.col("n_union") * num).select(
         "a", "b", F.col("n_shared").cast("long"), F.col("n_union").cast("long"),
         (F.col("n_shared") / F.col("n_union")).cast("double").alias("jaccard"))

@@ -101,6 +101,19 @@ def test_exact_similar_pairs_equal_brute_force(spark):
         assert got == want
 
 
+def test_sets_that_share_few_rare_elements_are_not_compared(spark):
+    # Both hold 0 and 1, which are as rare as their own elements; 3 and 4 differ in one element.
+    sets = {1: [0, 1, *range(10, 40)], 2: [0, 1, *range(40, 70)], 3: [*range(100, 130)], 4: [*range(101, 131)]}
+    df = spark.createDataFrame([(i, e) for i, s in sets.items() for e in s], "set_id long, element long")
+    assert [(r.a, r.b, r.n_both) for r in sim.similar_candidates(df, 0.5).collect()] == [(3, 4, 60)]
+
+
+def test_null_elements_count_in_sizes_but_are_not_shared(spark):
+    rows = [(1, 5), (1, 6), (1, 7), (1, None), (2, 5), (2, 6), (2, 7), (2, None), (3, None), (4, None), (None, 5), (None, 6)]
+    df = spark.createDataFrame(rows, "set_id long, element long")
+    assert [tuple(r) for r in sim.exact_similar_pairs(df, 0.5).collect()] == [(1, 2, 3, 5, 0.6)]
+
+
 def test_minhash_estimates_known_similarities(spark):
     def pair(j, unshared, shared):
         rows = [("x", f"s{i}") for i in range(shared)] + [("y", f"s{i}") for i in range(shared)]
