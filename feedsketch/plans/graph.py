follow_suggestions: compare fewer audiences and look past events up as they are

Symptom: suggestions shuffled 314 MB for about 20 MB of follows and unfollows, and ten times the rows cost fifteen times the shuffle.
Evidence: 219 MB of it were followers of account pairs that cannot be similar, compared by the shared search for similar sets; the last step also removed repeated events before an anti join, which does not need that.
Fix: the search for similar sets now drops such pairs before it joins their followers (previous commit); this one removes the needless distinct over all events.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 635 -> 363 s, shuffle 3.74 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.67 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 374 -> 235 MB; at 6 GB of input CPU 2613 -> 999 s, shuffle 22.34 -> 6.82 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 4.53 GB, longest task 70 -> 11 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 514 -> 306 s, shuffle 1.93 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.58 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 411 -> 202 MB.

@@ -110,6 +110,6 @@ def follow_suggestions(spark: SparkSession, root: str, threshold: float = 0.5) -
     found = pairs.join(sets.select(F.col("set_id").alias("a"), F.col("element").alias("account_id")), "a")
     best = found.groupBy("account_id", "b").agg(F.max(F.struct("jaccard", -F.col("a"))).alias("best"))
     suggested = best.join(accounts.select(F.col("first").alias("b"), F.col("followee_id").alias("suggested_id")), "b")
-    known = events.select(F.col("follower_id").alias("account_id"), F.col("followee_id").alias("suggested_id")).distinct()
+    known = events.select(F.col("follower_id").alias("account_id"), F.col("followee_id").alias("suggested_id"))
     return suggested.where("account_id <> suggested_id").join(known, ["account_id", "suggested_id"], "left_anti").select(
         "account_id", "suggested_id", F.col("best.jaccard").alias("similarity"), (-F.col("best")["col2"]).alias("because_of"))

@@ -65,3 +65,10 @@ def test_influence_broadcasts_no_table_of_accounts(spark, small, capsys):
     graph.account_influence(spark, small).explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_suggestions_look_events_up_as_they_are(spark, small, capsys):
+    graph.follow_suggestions(spark, small).explain()
+    # The events stand last in the plan; an anti join needs no distinct ones.
+    events = capsys.readouterr().out.rsplit("Exchange", 1)[-1]
+    assert "Union" in events and "Aggregate" not in events
