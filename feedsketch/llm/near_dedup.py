@@ -149,7 +149,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, share: tuple[int, int] = (4,
     def agreeing(found: DataFrame) -> DataFrame:
         return found.join(of("src"), "src").join(of("dst"), "dst").where(matches >= least).select("src", "dst")
 
-    pairs = stored(agreeing(pairs), "leader-pairs")
+    def of_like_size(found: DataFrame) -> DataFrame:
+        """The pairs whose sizes allow them to be similar; only these need their signatures."""
+        for column in ("src", "dst"):
+            found = found.join(nodes.select(F.col("node").alias(column), F.col("n_shingles").alias(f"_{column}")).hint("merge"), column)
+        return found.where(F.least("_src", "_dst") * share[1] >= F.greatest("_src", "_dst") * share[0]).select("src", "dst").distinct()
+
+    pairs = stored(agreeing(of_like_size(pairs)), "leader-pairs")
 
     def texts_of(*wanted: DataFrame) -> DataFrame:
         """The texts of some nodes: few are compared in full, and only theirs are sent from one step to the next."""
